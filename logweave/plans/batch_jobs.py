@@ -41,21 +41,19 @@ def ingest_log_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def publish_lines(lines: DataFrame, sink, partitions: int = 8) -> DataFrame:
+def replay_records(lines: DataFrame, partitions: int = 8) -> DataFrame:
     """Records to publish for collected lines: key = first token, value = the line.
 
     Each physical line is published once. All lines of one file go to the same
-    topic partition (chosen by hashing the path) in line order, so a consumer
-    replays each file in order. ``sink`` is a callable taking the records
-    (with a ``partition`` column); see :mod:`logweave.sources.kafka`.
+    topic partition (chosen by hashing the path) and are written by one task
+    in line order, so a consumer replays each file in order; different files
+    are published in parallel.
     """
     physical = physical_lines(lines)
-    records = (keyed_records(physical, keep=("path", "line_no"))
-               .withColumn("partition", F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int"))
-               .repartition(partitions, "partition")
-               .sortWithinPartitions("partition", "path", "line_no"))
-    sink(records)
-    return records
+    return (keyed_records(physical, keep=("path", "line_no"))
+            .withColumn("partition", F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int"))
+            .repartition("path")
+            .sortWithinPartitions("path", "line_no"))
 
 
 def read_table_back(spark: SparkSession, path: str) -> DataFrame:

@@ -259,3 +259,231 @@ def point_count_status(spark, data_dir):
 def point_dashboard_refresh(spark, data_dir):
     start, end = point_range(spark, data_dir)
     return PD.point_dashboard_refresh(_points(spark, data_dir), start, end, SERIES_INTERVAL)
+
+
+# ---- sinks and stores ----------------------------------------------------------
+
+def _valid_measurements(spark, data_dir):
+    from ..operators.shaping import split_measurements
+    return split_measurements(_measured(spark, data_dir))[0]
+
+
+def jdbc_round_trip(spark, data_dir, url: str | None = None, table: str = "MEASUREMENTS"):
+    """Append valid measurement rows over JDBC and read back what was stored.
+
+    Without ``url`` an embedded in-memory Derby database private to this JVM
+    is used (a local run; on a cluster pass a shared database's URL).
+    """
+    import uuid
+
+    from ..sources import jdbc
+    url = url or f"jdbc:derby:memory:logweave_{uuid.uuid4().hex[:8]};create=true"
+    jdbc.load_measurements_jdbc(_valid_measurements(spark, data_dir), url, table)
+    return jdbc.read_measurements_jdbc(spark, url, table)
+
+
+def measurement_table_round_trip(spark, data_dir):
+    """Store valid measurement rows partitioned by event_date and read them back."""
+    from ..session import fresh_dir
+    from ..sources.measurements import read_measurements, write_measurements
+    location = fresh_dir(spark, "measurements")
+    write_measurements(_valid_measurements(spark, data_dir), location, mode="overwrite")
+    return read_measurements(spark, location).select("event_time", "page", "method", "duration", "event_date")
+
+
+RANGE_SCAN_DAYS = 2
+
+
+def range_scan_bounds(spark, data_dir):
+    """The last two days of stored measurements."""
+    rows = T.page_measurements(spark, data_dir)
+    end = _to_utc(newest_time(rows, "event_time"))
+    return end - _dt.timedelta(days=RANGE_SCAN_DAYS), end
+
+
+def measurement_range_scan(spark, data_dir):
+    """Scan the measurement table for a range, reading only the dates it touches."""
+    start, end = range_scan_bounds(spark, data_dir)
+    return D.range_scan(_measured(spark, data_dir), start, end)
+
+
+def point_store_merge(spark, data_dir, batches: int = 4):
+    """Maintain a stored point table by merging consecutive batches of writes.
+
+    The first batch is applied twice to show that replays change nothing.
+    """
+    from ..session import fresh_dir
+    from . import point_store
+    store = fresh_dir(spark, "point_store")
+    parts = point_store.write_seq_batches(_points(spark, data_dir), batches)
+    for i, part in enumerate(parts):
+        point_store.merge_point_batch(spark, store, part, f"batch-{i}")
+        if i == 0:
+            point_store.merge_point_batch(spark, store, part, f"batch-{i}")
+    return point_store.read_store(spark, store)
+
+
+def log_file_ingest_job(spark, data_dir):
+    """Load collected lines into events, requests and rejects tables; return events."""
+    from ..session import fresh_dir
+    from .batch_jobs import ingest_log_files
+    paths = ingest_log_files(_lines(spark, data_dir), fresh_dir(spark, "ingest"))
+    return spark.read.parquet(paths["events"])
+
+
+def log_replay_backfill(spark, data_dir, partitions: int = 8):
+    """Publish collected lines to a (folder-backed) topic; read the records back."""
+    from ..session import fresh_dir
+    from ..sources.kafka import write_topic_folder
+    from .batch_jobs import replay_records
+    topic_dir = fresh_dir(spark, "replay_topic")
+    write_topic_folder(replay_records(_lines(spark, data_dir), partitions), topic_dir, "shop.app.logs",
+                       headers=("path", "line_no"))
+    return spark.read.parquet(topic_dir).select("path", "line_no", "key", "value")
+
+
+# ---- streaming jobs on the log topic ------------------------------------------------
+
+TOPIC_TABLE = "log_records.parquet"
+
+
+def topic_stream(spark, data_dir):
+    """A function returning a fresh stream of the topic's records (from the earliest)."""
+    from ..sources.kafka import read_topic_folder
+    use_utc(spark)
+    return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE)
+
+
+def read_topic_lines(spark, data_dir):
+    """Each topic record's value as a line, one row per record."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "topic_lines")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   topic_jobs.topic_line_writer(f"{out}/lines"))
+    return spark.read.parquet(f"{out}/lines")
+
+
+def raw_topic_archive(spark, data_dir):
+    """Every topic record landed once in an archive partitioned by record date."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "archive")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   topic_jobs.archive_writer(f"{out}/records"))
+    return spark.read.parquet(f"{out}/records").select(
+        "topic", "partition", "offset", "key", "value", "timestamp", "record_date")
+
+
+def error_event_routing(spark, data_dir):
+    """ERROR events of the topic routed to an alert topic, once per source record."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "error_routing")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   topic_jobs.error_router(f"{out}/alerts"))
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def measurement_load_job(spark, data_dir):
+    """Topic -> checked measurement rows appended to the date-partitioned table."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "measurement_load")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   topic_jobs.measurement_loader(f"{out}/measurements", f"{out}/rejects"))
+    return spark.read.parquet(f"{out}/measurements").select(
+        "event_time", "page", "method", "duration", "event_date")
+
+
+def point_export_job(spark, data_dir):
+    """Topic -> points exported as protocol lines; the store content they produce."""
+    from ..session import fresh_dir
+    from ..sources.points import store_content
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "point_export")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   topic_jobs.point_exporter(f"{out}/export"))
+    content = store_content(spark, f"{out}/export")
+    return content.select("time", F.col("tags")["method"].alias("method"),
+                          F.coalesce(F.col("tags")["page"], F.lit("")).alias("page"),
+                          F.col("fields")["duration"].alias("duration"))
+
+
+def _summaries(spark, data_dir, **kw):
+    from ..session import fresh_dir
+    from ..streaming.summaries import run_summaries
+    out = fresh_dir(spark, "summaries")
+    report = run_summaries(topic_stream(spark, data_dir), out, **kw)
+    return out, report
+
+
+def windowed_summaries_job(spark, data_dir):
+    """Both 5-minute summaries from one streaming read of the topic (closed windows)."""
+    out, _ = _summaries(spark, data_dir)
+    return spark.read.parquet(f"{out}/summaries").drop("page_key")
+
+
+def stream_log_volume(spark, data_dir):
+    """Log volume per closed 5-minute window, computed on the topic stream."""
+    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    return (spark.read.parquet(f"{out}/summaries").filter(F.col("summary") == "log_volume")
+            .select("window_start", "window_end", "event_count", "min_log_time", "max_log_time"))
+
+
+def stream_page_latency(spark, data_dir):
+    """Page latency per closed 5-minute window and page, computed on the topic stream."""
+    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    return (spark.read.parquet(f"{out}/summaries").filter(F.col("summary") == "page_latency")
+            .select("window_start", "window_end", "page", F.col("event_count").alias("request_count"),
+                    "min_duration", "max_duration"))
+
+
+def late_rows_dropped(spark, data_dir):
+    """Per micro-batch of the summaries job: watermark and events dropped as late."""
+    _, report = _summaries(spark, data_dir, with_rejects=False)
+    schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
+    return spark.createDataFrame([tuple(r.values()) for r in report["late"]], schema)
+
+
+def summary_lines(spark, data_dir):
+    """Each closed window of both streaming summaries as one console line."""
+    from ..streaming.summaries import summary_lines as render
+    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    return render(spark.read.parquet(f"{out}/summaries"))
+
+
+def console_taps(spark, data_dir):
+    """Console lines for the topic's log events and page requests (kept in a table)."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    from ..streaming.console import console_writer
+    out = fresh_dir(spark, "console")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
+                   console_writer(f"{out}/taps", show_rows=5))
+    return spark.read.parquet(f"{out}/taps")
+
+
+def latency_anomaly_alerts(spark, data_dir):
+    """5-minute page windows whose mean latency departs from the page's recent windows."""
+    out, _ = _summaries(spark, data_dir, with_rejects=False, alerts=True)
+    from ..sources.tables import path_exists
+    path = f"{out}/latency_alerts"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "window_end timestamp, page string, event_count bigint, "
+                                         "mean_duration double, baseline_mean double, baseline_std double, "
+                                         "baseline_windows bigint, alert string")
+    return spark.read.parquet(path)
+
+
+def error_spike_alerts(spark, data_dir):
+    """5-minute windows whose ERROR or WARN count spikes above the recent baseline."""
+    from ..session import fresh_dir
+    from ..sources.tables import path_exists
+    from ..streaming.alerts import run_error_spikes
+    path = run_error_spikes(topic_stream(spark, data_dir), fresh_dir(spark, "error_spikes"))
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "window_end timestamp, level string, event_count bigint, "
+                                         "baseline_mean double, baseline_std double, baseline_windows bigint, "
+                                         "alert string")
+    return spark.read.parquet(path)

@@ -20,20 +20,20 @@ LOG_LINE_RE2 = (
 )
 REQUEST_RE2 = "Method: (.*) Resource: (.*) Duration: (.*)"
 
-_PARSED = f"""
+def _parse_cte(source: str) -> str:
+    """CTEs parsing the ``value`` column of ``source``; other columns pass through."""
+    return f"""
 parsed_raw AS (
-  SELECT host, path, line_no, value, read_at,
-         regexp_matches(value, '{LOG_LINE_RE2}') AS is_match,
+  SELECT *, regexp_matches(value, '{LOG_LINE_RE2}') AS is_match,
          regexp_extract(value, '{LOG_LINE_RE2}',
                         ['lt', 'et', 'level', 'pid', 'thread', 'class_name', 'msg']) AS g
-  FROM log_lines
+  FROM {source}
 ), parsed AS (
-  SELECT host, path, line_no, value, read_at, is_match, g,
-         try_strptime(g.lt, '%Y-%m-%dT%H:%M:%S.%gZ') AS lt_ts,
+  SELECT *, try_strptime(g.lt, '%Y-%m-%dT%H:%M:%S.%gZ') AS lt_ts,
          try_strptime(g.et, '%Y-%m-%d %H:%M:%S.%g') AS et_ts
   FROM parsed_raw
 ), lines_parsed AS (
-  SELECT host, path, line_no, value, read_at,
+  SELECT * EXCLUDE (is_match, g, lt_ts, et_ts),
          CASE WHEN NOT is_match THEN 'line does not match the log layout'
               WHEN lt_ts IS NULL THEN 'log time is not a valid UTC time with a dot before milliseconds'
               WHEN et_ts IS NULL THEN 'event time is not a valid time with a dot before milliseconds'
@@ -42,8 +42,7 @@ parsed_raw AS (
          g.thread AS thread, g.class_name AS class_name, g.msg AS msg
   FROM parsed
 ), events AS (
-  SELECT host, path, line_no, log_time, event_time, level, pid, thread, class_name, msg, read_at
-  FROM lines_parsed WHERE reject_reason IS NULL
+  SELECT * EXCLUDE (reject_reason) FROM lines_parsed WHERE reject_reason IS NULL
 ), req_events AS (
   SELECT * FROM events WHERE regexp_full_match(msg, 'Method: .*Resource: .*Duration: .*')
 ), req_raw AS (
@@ -54,16 +53,32 @@ parsed_raw AS (
   SELECT *, CASE WHEN regexp_full_match(r.d, '[+-]?[0-9]+') THEN try_cast(r.d AS BIGINT) END AS dur
   FROM req_raw
 ), requests_all AS (
-  SELECT host, path, line_no, log_time, event_time, msg,
-         CASE WHEN NOT req_match THEN 'message does not match ''Method: .. Resource: .. Duration: ..'''
+  SELECT * EXCLUDE (req_match, r, dur),
+         CASE WHEN NOT req_match THEN {_NO_REQUEST}
               WHEN dur IS NULL THEN 'duration is not a plain 64-bit integer' END AS reject_reason,
-         r.m AS method, r.p AS page, dur AS duration
+         CASE WHEN req_match AND dur IS NOT NULL THEN r.m END AS method,
+         CASE WHEN req_match AND dur IS NOT NULL THEN r.p END AS page,
+         dur AS duration
   FROM req_parsed
 ), requests AS (
-  SELECT host, path, line_no, event_time, method, page, duration
-  FROM requests_all WHERE reject_reason IS NULL
+  SELECT * EXCLUDE (reject_reason) FROM requests_all WHERE reject_reason IS NULL
 )"""
 
+
+# Reject reason of a message without the request layout, as a SQL literal.
+_NO_REQUEST = "'message does not match ''Method: .. Resource: .. Duration: ..'''"
+
+_PARSED = _parse_cte("log_lines")
+
+# Topic records, one per (topic, partition, offset), lines only.
+_TOPIC = """
+records AS (
+  SELECT * FROM log_records QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset") = 1
+), topic_values AS (
+  SELECT topic, "partition", "offset", key, value FROM records WHERE value IS NOT NULL
+)"""
+_TOPIC_PARSED = _TOPIC + "," + _parse_cte("topic_values")
+
 _EVENT_COLS = "host, path, line_no, log_time, event_time, level, pid, thread, class_name, msg"
 
 PARSED_LINES_SQL = f"""WITH {_PARSED}
@@ -86,14 +101,12 @@ SELECT host, path, line_no, value, reject_reason FROM lines_parsed WHERE reject_
 REQUEST_EVENTS_SQL = f"WITH {_PARSED} SELECT {_EVENT_COLS} FROM req_events"
 
 PARSED_REQUESTS_SQL = f"""WITH {_PARSED}
-SELECT host, path, line_no, event_time,
-       CASE WHEN reject_reason IS NULL THEN method END AS method,
-       CASE WHEN reject_reason IS NULL THEN page END AS page,
-       CASE WHEN reject_reason IS NULL THEN duration END AS duration,
-       reject_reason
+SELECT host, path, line_no, event_time, method, page,
+       CASE WHEN reject_reason IS NULL THEN duration END AS duration, reject_reason
 FROM requests_all"""
 
-PAGE_REQUESTS_SQL = f"WITH {_PARSED} SELECT * FROM requests"
+PAGE_REQUESTS_SQL = f"""WITH {_PARSED}
+SELECT host, path, line_no, event_time, method, page, duration FROM requests"""
 
 REQUEST_REJECTS_SQL = f"""WITH {_PARSED}
 SELECT host, path, line_no, event_time, msg, reject_reason FROM requests_all
@@ -339,3 +352,90 @@ SELECT write_seq,
             || '=' || CAST(x.value AS VARCHAR) || 'i'), ',')
        || ' ' || CAST(epoch_ms(time) AS VARCHAR) AS line
 FROM e"""
+
+
+# ---- sinks, stores and topic jobs ------------------------------------------------
+
+_VALID_MEASUREMENTS = """
+valid AS (
+  SELECT timezone('UTC', event_time) AS event_time, page, method, duration, event_date
+  FROM page_measurements
+  WHERE event_time IS NOT NULL AND page IS NOT NULL AND method IS NOT NULL AND duration IS NOT NULL
+    AND length(page) <= 255 AND length(method) <= 255
+)"""
+
+JDBC_ROUND_TRIP_SQL = f"WITH {_VALID_MEASUREMENTS} SELECT event_time, page, method, duration FROM valid"
+MEASUREMENT_TABLE_ROUND_TRIP_SQL = f"WITH {_VALID_MEASUREMENTS} SELECT * FROM valid"
+
+MEASUREMENT_RANGE_SCAN_SQL = """
+WITH pm AS (
+  SELECT timezone('UTC', event_time) AS event_time, page, method, duration, event_date
+  FROM page_measurements
+), rng AS (SELECT max(event_time) - INTERVAL 2 DAY AS start_ts, max(event_time) AS end_ts FROM pm)
+SELECT pm.* FROM pm, rng
+WHERE pm.event_time >= rng.start_ts AND pm.event_time <= rng.end_ts
+  AND pm.event_date >= CAST(rng.start_ts AS DATE) AND pm.event_date <= CAST(rng.end_ts AS DATE)"""
+
+POINT_STORE_MERGE_SQL = LATEST_POINTS_SQL
+
+_PHYSICAL_LINES = """
+physical_lines AS (
+  SELECT host, path, line_no, value, read_at FROM log_lines
+  QUALIFY row_number() OVER (PARTITION BY path, line_no ORDER BY read_at DESC) = 1
+)"""
+
+LOG_FILE_INGEST_SQL = f"""WITH {_PHYSICAL_LINES}, {_parse_cte("physical_lines")}
+SELECT {_EVENT_COLS} FROM events"""
+
+LOG_REPLAY_BACKFILL_SQL = f"""WITH {_PHYSICAL_LINES}
+SELECT path, line_no,
+       CASE WHEN strpos(value, ' ') = 0 THEN value ELSE substr(value, 1, strpos(value, ' ') - 1) END AS key,
+       value
+FROM physical_lines"""
+
+TOPIC_LINES_SQL = f"""WITH {_TOPIC} SELECT topic, "partition", "offset", value FROM topic_values"""
+
+TOPIC_ARCHIVE_SQL = f"""WITH {_TOPIC}
+SELECT topic, "partition", "offset", key, value, timezone('UTC', "timestamp") AS "timestamp",
+       CAST(timezone('UTC', "timestamp") AS DATE) AS record_date
+FROM records"""
+
+ERROR_ROUTING_SQL = f"""WITH {_TOPIC_PARSED}
+SELECT "partition" AS source_partition, "offset" AS source_offset, key, value, event_time
+FROM events WHERE level = 'ERROR'"""
+
+MEASUREMENT_LOAD_SQL = f"""WITH {_TOPIC_PARSED}
+SELECT event_time, page, method, duration, CAST(event_time AS DATE) AS event_date FROM requests
+WHERE length(page) <= 255 AND length(method) <= 255"""
+
+POINT_EXPORT_SQL = f"""WITH {_TOPIC_PARSED}
+SELECT event_time AS time, method, page, arg_max(duration, ("offset", "partition")) AS duration
+FROM requests GROUP BY event_time, method, page"""
+
+_STREAM_WINDOWS = f"""
+closed AS (SELECT max(event_time) AS max_et FROM events),
+volume AS (
+  SELECT make_timestamp((epoch_us(event_time) // {_W5}) * {_W5}) AS window_start,
+         make_timestamp((epoch_us(event_time) // {_W5}) * {_W5} + {_W5}) AS window_end,
+         count(*) AS event_count, min(log_time) AS min_log_time, max(log_time) AS max_log_time
+  FROM events GROUP BY 1, 2
+), latency AS (
+  SELECT make_timestamp((epoch_us(event_time) // {_W5}) * {_W5}) AS window_start,
+         make_timestamp((epoch_us(event_time) // {_W5}) * {_W5} + {_W5}) AS window_end,
+         page, count(*) AS request_count, min(duration) AS min_duration, max(duration) AS max_duration
+  FROM requests GROUP BY 1, 2, 3
+)"""
+
+STREAM_LOG_VOLUME_SQL = f"""WITH {_TOPIC_PARSED}, {_STREAM_WINDOWS}
+SELECT volume.* FROM volume, closed WHERE window_end <= max_et"""
+
+STREAM_PAGE_LATENCY_SQL = f"""WITH {_TOPIC_PARSED}, {_STREAM_WINDOWS}
+SELECT latency.* FROM latency, closed WHERE window_end <= max_et"""
+
+WINDOWED_SUMMARIES_SQL = f"""WITH {_TOPIC_PARSED}, {_STREAM_WINDOWS}
+SELECT 'log_volume' AS summary, window_start, window_end, NULL::VARCHAR AS page, event_count,
+       min_log_time, max_log_time, NULL::BIGINT AS min_duration, NULL::BIGINT AS max_duration
+FROM volume, closed WHERE window_end <= max_et
+UNION ALL
+SELECT 'page_latency', window_start, window_end, page, request_count, NULL, NULL, min_duration, max_duration
+FROM latency, closed WHERE window_end <= max_et"""
