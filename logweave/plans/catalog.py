@@ -351,7 +351,8 @@ def topic_stream(spark, data_dir):
     """A function returning a fresh stream of the topic's records (from the earliest)."""
     from ..sources.kafka import read_topic_folder
     use_utc(spark)
-    return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE)
+    cores = spark.sparkContext.defaultParallelism
+    return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE, partitions=cores)
 
 
 def read_topic_lines(spark, data_dir):

@@ -46,7 +46,8 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str, start: str =
 
 
 def read_topic_folder(spark: SparkSession, location: str, file_glob: str | None = None,
-                      streaming: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                      streaming: bool = True, max_files_per_trigger: int | None = None,
+                      partitions: int | None = None) -> DataFrame:
     """Records from a folder of Parquet files in the Kafka source's shape.
 
     Streaming reads each file once, in arrival order, and remembers progress
@@ -59,7 +60,9 @@ def read_topic_folder(spark: SparkSession, location: str, file_glob: str | None
         reader = reader.option("pathGlobFilter", file_glob)
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(location)
+    records = reader.parquet(location)
+    # Like the Kafka source's minPartitions: spread few large files over more tasks.
+    return records.repartition(partitions) if partitions else records
 
 
 def topic_lines(records: DataFrame) -> DataFrame:

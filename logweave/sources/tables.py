@@ -10,14 +10,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Parsing lines is CPU-bound; a small table stored as one row group would
+    otherwise be parsed by a single task. Large inputs already have many
+    splits and are returned unchanged (no shuffle).
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw lines from log files: host, path, line_no, value, read_at."""
-    return read_table(spark, data_dir, "log_lines")
+    return spread(read_table(spark, data_dir, "log_lines"))
 
 
 def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of the log topic in the Kafka source's shape."""
-    return read_table(spark, data_dir, "log_records")
+    return spread(read_table(spark, data_dir, "log_records"))
 
 
 def page_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
