@@ -20,7 +20,8 @@ _FIELD_PAIR = rf"({_TOKEN})=(-?[0-9]+)i"
 
 
 def _unescape(arr):
-    return F.transform(arr, lambda x: F.regexp_replace(x, r"\\(.)", "$1"))
+    """Drop the backslash before an escaped comma, '=' or space; others stay literal."""
+    return F.transform(arr, lambda x: F.regexp_replace(x, r"\\([,= ])", "$1"))
 
 
 def write_line_protocol(points: DataFrame, location: str, mode: str = "append") -> None:
@@ -47,7 +48,7 @@ def parse_line_protocol(lines: DataFrame, value: str = "value") -> DataFrame:
         F.transform(F.regexp_extract_all("_fields", F.lit(_FIELD_PAIR), 2), lambda x: x.cast("bigint")))
     rest = [c for c in lines.columns if c != value]
     return staged.select(*rest,
-                         F.regexp_replace("_meas", r"\\(.)", "$1").alias("measurement"),
+                         F.regexp_replace("_meas", r"\\([, ])", "$1").alias("measurement"),
                          F.timestamp_millis(F.col("_ts").cast("bigint")).alias("time"),
                          tags.alias("tags"), fields.alias("fields"))
 

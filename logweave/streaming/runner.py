@@ -49,7 +49,11 @@ def _as_dict(progress) -> dict:
 
 
 def dropped_by_watermark(progress: list) -> list[dict]:
-    """Per micro-batch: watermark and rows dropped as late by the first stateful operator."""
+    """Per micro-batch: watermark and rows dropped as late.
+
+    A late row is dropped by the first stateful operator it meets, so the
+    drops of all operators add up to the late rows of the batch.
+    """
     out = []
     for p in progress:
         p = _as_dict(p)
@@ -58,6 +62,6 @@ def dropped_by_watermark(progress: list) -> list[dict]:
             "batch_id": p.get("batchId"),
             "watermark": (p.get("eventTime") or {}).get("watermark"),
             "input_rows": p.get("numInputRows", 0),
-            "late_rows_dropped": int(ops[0].get("numRowsDroppedByWatermark", 0)) if ops else 0,
+            "late_rows_dropped": sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops),
         })
     return out
