@@ -128,11 +128,15 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
 
     Rows are range-partitioned on the order, numbered inside each partition,
     and shifted by the row counts of the earlier partitions (a table with one
-    row per partition).
+    row per partition). The numbered rows are checkpointed, so the input is
+    computed once.
     """
+    from ..session import materialize
     ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid").orderBy(*order)))
+    # Materialised once: the numbering and the partition counts must come
+    # from the same range partitioning (a recomputation could sample other bounds).
+    local = materialize(ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid").orderBy(*order))))
     counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))

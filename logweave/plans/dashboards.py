@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import bucket_start, status_color, time_literal, utc_date
 from ..operators.gapfill import fill_previous, global_rank
+from ..session import materialize
 
 PANEL_COLUMNS = ["panel", "bucket", "series", "value"]
 
@@ -42,22 +43,24 @@ def range_scan(rows: DataFrame, start, end, ts: str = "event_time",
         (F.col(partition_col) >= lo) & (F.col(partition_col) <= hi))
 
 
-def measurement_rollup(rows: DataFrame, interval) -> DataFrame:
+def measurement_rollup(rows: DataFrame, interval, materialized: bool = True) -> DataFrame:
     """Per (bucket, page, method): rows, non-null durations and their sum.
 
     Durations are summed as doubles, which is exact for integer totals below
-    2^53 and cannot overflow.
+    2^53 and cannot overflow. The rollup is materialised (checkpointed) by
+    default: every panel reads it, so the table is scanned once.
     """
-    return (rows.select(bucket_start(F.col("event_time"), interval).alias("bucket"),
+    rollup = (rows.select(bucket_start(F.col("event_time"), interval).alias("bucket"),
                         "page", "method", "duration")
             .groupBy("bucket", "page", "method")
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count("duration").alias("n_dur"),
                  F.sum(F.col("duration").cast("double")).alias("sum_dur")))
+    return materialize(rollup) if materialized else rollup
 
 
 def _mean() -> F.Column:
-    return (F.sum("sum_dur") / F.sum("n_dur")).alias("avg_duration")
+    return F.try_divide(F.sum("sum_dur"), F.sum("n_dur")).alias("avg_duration")
 
 
 def slowest_pages_from(rollup: DataFrame) -> DataFrame:
