@@ -117,10 +117,15 @@ def carried_lag(df: DataFrame, by: list[str], order: str, value: str, out: str,
     staged = staged.withColumn("_prev", F.lag(value).over(w))
     tails = staged.groupBy(*by, "_chunk").agg(F.max_by(value, order).alias("_tail"))
     prev_chunk = Window.partitionBy(*by).orderBy("_chunk")
-    carry = tails.select(*by, "_chunk", F.lag("_tail").over(prev_chunk).alias("_carry"))
-    joined = staged.join(carry, [*by, "_chunk"], "left")
+    keys = [*by, "_chunk"]
+    carry = tails.select(*[F.col(k).alias(f"_c_{k}") for k in keys],
+                         F.lag("_tail").over(prev_chunk).alias("_carry"))
+    # A null-safe condition infers no not-null filter on the carry side, so
+    # both branches keep the same input plan and share its shuffle.
+    cond = [staged[k].eqNullSafe(carry[f"_c_{k}"]) for k in keys]
+    joined = staged.join(carry, cond, "left")
     return joined.withColumn(out, F.coalesce(F.col("_prev"), F.col("_carry"))).drop(
-        "_chunk", "_prev", "_carry")
+        "_chunk", "_prev", "_carry", *[f"_c_{k}" for k in keys])
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:

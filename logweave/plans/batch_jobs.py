@@ -49,10 +49,9 @@ def replay_records(lines: DataFrame, partitions: int = 8) -> DataFrame:
     in line order, so a consumer replays each file in order; different files
     are published in parallel.
     """
-    physical = physical_lines(lines)
+    physical = physical_lines(lines, cluster_by="path")
     return (keyed_records(physical, keep=("path", "line_no"))
             .withColumn("partition", F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int"))
-            .repartition("path")
             .sortWithinPartitions("path", "line_no"))
 
 

@@ -134,7 +134,7 @@ def keyed_lines(spark, data_dir):
 
 def file_arrival_gaps(spark, data_dir):
     """Milliseconds between consecutive log times within each file."""
-    return L.arrival_gaps(L.physical_lines(_lines(spark, data_dir)))
+    return L.arrival_gaps(_lines(spark, data_dir))
 
 
 # ---- summaries -----------------------------------------------------------
@@ -156,7 +156,9 @@ def log_volume_by_level(spark, data_dir):
 
 def event_lateness_by_host(spark, data_dir):
     """Per host, how far log time trails event time (each physical line once)."""
-    events = P.valid_logs(P.parse_logs(L.physical_lines(_lines(spark, data_dir))))
+    parsed = P.parse_logs(_lines(spark, data_dir)).select(
+        "path", "line_no", "read_at", "host", "log_time", "event_time", "reject_reason")
+    events = P.valid_logs(L.latest_copies(parsed))
     return S.lateness_by_host(events)
 
 

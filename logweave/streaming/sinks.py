@@ -47,6 +47,9 @@ def append_new(batch: DataFrame, table: str, keys: list[str], range_col: str,
     try:
         existing = _existing(batch, table, keys, group_col, range_col)
         new = batch if existing is None else batch.join(existing, keys, "left_anti")
+        if partition_by:
+            # few files per partition value; adaptive execution splits a hot value
+            new = new.hint("rebalance", *partition_by)
         writer = new.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
