@@ -39,7 +39,7 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 
     The values go through a one-row generator. Filters on them are then kept
     above it instead of being pushed down with the expression inlined, which
-    would re-run an expensive expression (a regex) once per reference.
+    would re-run an expensive expression (a regex) once per use.
     """
     packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
     return df.select("*", F.inline(F.array(packed)))

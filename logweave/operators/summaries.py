@@ -101,3 +101,28 @@ def distinct_pages_per_day(rows: DataFrame, rsd: float = 0.01, exact_below: int
             .select("event_date",
                     F.coalesce("exact_pages", "approx_pages").cast("bigint").alias("distinct_pages"),
                     "rows"))
+
+
+def reject_summary(lines: DataFrame, keep: tuple = ("host",)) -> DataFrame:
+    """Rejected lines and requests per host, kind and reason, for quarantine monitoring.
+
+    ``kind`` is 'line' for lines that are not log events and 'request' for
+    request events whose method, page or duration could not be extracted.
+    """
+    from . import parsing as P
+    parsed = P.parse_logs(lines)
+    line_rejects = P.log_rejects(parsed).select(*keep, F.lit("line").alias("kind"), "reject_reason")
+    reqs = P.parse_requests(P.request_events(P.valid_logs(parsed)))
+    req_rejects = P.request_rejects(reqs).select(*keep, F.lit("request").alias("kind"), "reject_reason")
+    return (line_rejects.unionByName(req_rejects)
+            .groupBy(*keep, "kind", "reject_reason").agg(F.count(F.lit(1)).alias("rows")))
+
+
+def error_classes_by_day(events: DataFrame, level: str = "ERROR") -> DataFrame:
+    """ERROR events per UTC day and logging class, with the hosts and threads involved."""
+    from ..functions.columns import utc_date
+    errors = events.filter(F.col("level") == F.lit(level))
+    return (errors.groupBy(utc_date(F.col("event_time")).alias("event_date"), "class_name")
+            .agg(F.count(F.lit(1)).alias("error_count"),
+                 F.count_distinct("host").alias("hosts"),
+                 F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")))

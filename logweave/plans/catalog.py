@@ -167,6 +167,16 @@ def page_latency_percentiles(spark, data_dir):
     return S.page_latency_percentiles(page_requests(spark, data_dir))
 
 
+def reject_summary(spark, data_dir):
+    """Rejected lines and requests per host, kind and reason."""
+    return S.reject_summary(_lines(spark, data_dir))
+
+
+def error_classes_by_day(spark, data_dir):
+    """ERROR events per day and logging class."""
+    return S.error_classes_by_day(log_events(spark, data_dir))
+
+
 def distinct_pages_per_day(spark, data_dir):
     """Estimated distinct pages per day with exact row counts."""
     use_utc(spark)

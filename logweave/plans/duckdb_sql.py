@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the catalog's reports return.
+"""SQL (DuckDB dialect) stating what the catalog's reports return.
 
 Each constant is a complete query over views named after the stored tables
 (log_lines, page_measurements, page_points). They are written independently
@@ -439,3 +439,15 @@ FROM volume, closed WHERE window_end <= max_et
 UNION ALL
 SELECT 'page_latency', window_start, window_end, page, request_count, NULL, NULL, min_duration, max_duration
 FROM latency, closed WHERE window_end <= max_et"""
+
+REJECT_SUMMARY_SQL = f"""WITH {_PARSED}
+SELECT host, kind, reject_reason, count(*) AS rows FROM (
+  SELECT host, 'line' AS kind, reject_reason FROM lines_parsed WHERE reject_reason IS NOT NULL
+  UNION ALL
+  SELECT host, 'request', reject_reason FROM requests_all WHERE reject_reason IS NOT NULL
+) GROUP BY ALL"""
+
+ERROR_CLASSES_BY_DAY_SQL = f"""WITH {_PARSED}
+SELECT CAST(event_time AS DATE) AS event_date, class_name, count(*) AS error_count,
+       count(DISTINCT host) AS hosts, min(event_time) AS first_seen, max(event_time) AS last_seen
+FROM events WHERE level = 'ERROR' GROUP BY ALL"""

@@ -10,12 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "logweave",
-                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict | None = None,
+                  rocksdb_state: bool = False) -> SparkSession:
     """Create (or get) a session configured the way the jobs expect.
 
     The session clock is UTC so that dates and printed times match the logs,
-    adaptive execution is on, and the web UI is off.
+    adaptive execution is on, and the web UI is off. ``rocksdb_state`` keeps
+    streaming state in RocksDB (off-heap, spills to disk), for large state.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -29,6 +34,8 @@ def build_session(master: str | None = None, app_name: str = "logweave",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = ROCKSDB_STATE_STORE
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

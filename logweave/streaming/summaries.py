@@ -42,11 +42,16 @@ def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
                        F.when(ok, F.col("duration")).alias("duration"))
 
 
-def window_groups(records: DataFrame, size="5 minutes") -> DataFrame:
-    """Streaming aggregate per (window, page-or-null), emitted once per closed window."""
-    keyed = (keyed_events(records, size)
-             .withWatermark("window_end", size)
-             .dropDuplicates([*RECORD_KEY, "window_end"]))
+def window_groups(records: DataFrame, size="5 minutes", dedupe: bool = True) -> DataFrame:
+    """Streaming aggregate per (window, page-or-null), emitted once per closed window.
+
+    ``dedupe`` drops repeated (topic, partition, offset) records; its state
+    holds the keys of the open windows only. A live Kafka source never
+    repeats an offset within one query, so it may be turned off there.
+    """
+    keyed = keyed_events(records, size).withWatermark("window_end", size)
+    if dedupe:
+        keyed = keyed.dropDuplicates([*RECORD_KEY, "window_end"])
     step = interval_micros(size)
     return (keyed.groupBy("window_end", "page")
             .agg(F.count(F.lit(1)).alias("event_count"),

@@ -3,7 +3,7 @@
 import pytest
 
 from logweave.plans import catalog as C
-from logweave.plans import reference_sql as R
+from logweave.plans import duckdb_sql as R
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_dir
 
@@ -25,6 +25,8 @@ PAIRS = {
     "page_latency": (C.page_latency, R.PAGE_LATENCY_SQL),
     "log_volume_by_level": (C.log_volume_by_level, R.LOG_VOLUME_BY_LEVEL_SQL),
     "event_lateness_by_host": (C.event_lateness_by_host, R.EVENT_LATENESS_BY_HOST_SQL),
+    "reject_summary": (C.reject_summary, R.REJECT_SUMMARY_SQL),
+    "error_classes_by_day": (C.error_classes_by_day, R.ERROR_CLASSES_BY_DAY_SQL),
     "time_range": (C.time_range, R.TIME_RANGE_SQL),
     "slowest_pages": (C.slowest_pages, R.SLOWEST_PAGES_SQL),
     "latency_series": (C.latency_series, R.LATENCY_SERIES_SQL),
