@@ -329,9 +329,9 @@ def point_store_merge(spark, data_dir, batches: int = 4):
     store = fresh_dir(spark, "point_store")
     parts = point_store.write_seq_batches(_points(spark, data_dir), batches)
     for i, part in enumerate(parts):
-        point_store.merge_point_batch(spark, store, part, f"batch-{i}")
+        point_store.merge_point_batch(spark, store, part)
         if i == 0:
-            point_store.merge_point_batch(spark, store, part, f"batch-{i}")
+            point_store.merge_point_batch(spark, store, part)
     return point_store.read_store(spark, store)
 
 

@@ -12,15 +12,15 @@ from ..sources.tables import path_exists
 DATE_COLUMN = "point_date"
 
 
-def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame, batch_key: str) -> None:
-    """Merge one batch of point writes into the store at ``store``.
+def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
+    """Merge one batch of point writes into the store at ``store``, in place.
 
     The store is partitioned by the UTC date of the point time. Only the
     dates the batch touches are read, merged with the batch (field by field,
-    the highest write_seq winning) and rewritten, by a dynamic partition
-    overwrite from a staging copy named after ``batch_key``. Applying the same
-    batch again rewrites the same rows, so replays change nothing. Batches
-    must arrive in write order.
+    the highest write_seq winning) and rewritten by a dynamic partition
+    overwrite; other dates are not touched. A failed job leaves the old
+    partitions in place, and applying the same batch again rewrites the same
+    rows, so replays change nothing. Batches must arrive in write order.
     """
     writes = batch.select("write_seq", "measurement", "time", "tags", "fields")
     if path_exists(spark, store):
@@ -29,9 +29,7 @@ def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame, batch_k
                    .select("write_seq", "measurement", "time", "tags", "fields"))
         writes = current.unionByName(writes)
     merged = latest_points(writes).withColumn(DATE_COLUMN, utc_date(F.col("time")))
-    staging = f"{store}.staging/{batch_key}"
-    merged.write.mode("overwrite").partitionBy(DATE_COLUMN).parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_COLUMN).parquet(store))
 
 

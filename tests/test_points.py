@@ -55,8 +55,8 @@ def test_point_store_merge_is_idempotent(spark, scratch):
     store = f"{scratch}/store"
     batches = point_store.write_seq_batches(pts, 4)
     for i, b in enumerate(batches):
-        point_store.merge_point_batch(spark, store, b, f"b{i}")
-    point_store.merge_point_batch(spark, store, batches[2], "b2")
+        point_store.merge_point_batch(spark, store, b)
+    point_store.merge_point_batch(spark, store, batches[2])
     stored = sorted((r.write_seq, dict(r.fields)["duration"]) for r in point_store.read_store(spark, store).collect())
     expected = sorted((r.write_seq, dict(r.fields)["duration"]) for r in PT.latest_points(pts).collect())
     assert stored == expected
