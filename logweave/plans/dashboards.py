@@ -158,3 +158,46 @@ def sql_dashboard_refresh(rows: DataFrame, start, end, interval) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+_AGGS = {
+    "avg": lambda c: F.avg(c),
+    "count": lambda c: F.count(F.lit(1)),
+    "count_values": lambda c: F.count(c),
+    "min": lambda c: F.min(c),
+    "max": lambda c: F.max(c),
+    "sum": lambda c: F.sum(c),
+}
+
+
+def bucketed(rows: DataFrame, start, end, interval, agg: str = "avg", value: str = "duration",
+             by: tuple = (), fill=None, ts: str = "event_time") -> DataFrame:
+    """Generic dashboard series: ``agg`` of ``value`` per time bucket (and ``by`` keys).
+
+    ``fill`` completes the grid from the bucket of ``start`` to that of
+    ``end``: None leaves gaps absent, "previous" carries the last non-empty
+    bucket forward, a number fills gaps with that constant (for every key
+    seen). Rows are restricted to the range first; the output is ordered by
+    bucket and keys.
+    """
+    if agg not in _AGGS:
+        raise ValueError(f"agg must be one of {sorted(_AGGS)}")
+    series = (in_time_range(rows, start, end, ts)
+              .groupBy(bucket_start(F.col(ts), interval).alias("bucket"), *by)
+              .agg(_AGGS[agg](F.col(value)).alias("value")))
+    if fill == "previous":
+        series = fill_previous(series, ["value"], start, end, interval, by=tuple(by))
+    elif fill is not None:
+        from ..operators.gapfill import fill_constant
+        series = fill_constant(series, ["value"], start, end, interval, by=tuple(by), value=fill)
+    return order_series(series, by)
+
+
+def order_series(series: DataFrame, by: tuple = ()) -> DataFrame:
+    """Buckets ascending (then keys), as a dashboard draws them."""
+    return series.orderBy("bucket", *by)
+
+
+def order_ranked(table: DataFrame) -> DataFrame:
+    """A ranked table in rank order."""
+    return table.orderBy("rank")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import wall_clock
 from ..operators import parsing as P
 from ..sources.kafka import RECORD_KEY
 from .sinks import append_new
@@ -40,7 +41,7 @@ def console_writer(table: str | None = None, show_rows: int = 20):
     def write(batch: DataFrame, batch_id: int) -> None:
         taps = tap_lines(batch.dropDuplicates(RECORD_KEY))
         if show_rows:
-            taps.select("line").show(show_rows, truncate=False)
+            taps.select(wall_clock().alias("printed_at"), "line").show(show_rows, truncate=False)
         if table:
             append_new(taps, table, [*RECORD_KEY, "tap"], "offset", group_col="partition")
     return write

@@ -42,14 +42,26 @@ def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
                        F.when(ok, F.col("duration")).alias("duration"))
 
 
-def window_groups(records: DataFrame, size="5 minutes", dedupe: bool = True) -> DataFrame:
+def with_event_time(events: DataFrame, delay="0 seconds") -> DataFrame:
+    """Event time with a watermark allowing ``delay`` of disorder (plain form).
+
+    The summaries below use the equivalent watermark on the window end.
+    """
+    return events.withWatermark("event_time", delay)
+
+
+def window_groups(records: DataFrame, size="5 minutes", dedupe: bool = True,
+                  extra_windows: int = 0) -> DataFrame:
     """Streaming aggregate per (window, page-or-null), emitted once per closed window.
 
     ``dedupe`` drops repeated (topic, partition, offset) records; its state
     holds the keys of the open windows only. A live Kafka source never
     repeats an offset within one query, so it may be turned off there.
+    ``extra_windows`` keeps each window open for that many more windows, to
+    accept more disorder (0 matches a zero-delay event-time watermark).
     """
-    keyed = keyed_events(records, size).withWatermark("window_end", size)
+    delay = f"{interval_micros(size) * (1 + extra_windows)} microseconds"
+    keyed = keyed_events(records, size).withWatermark("window_end", delay)
     if dedupe:
         keyed = keyed.dropDuplicates([*RECORD_KEY, "window_end"])
     step = interval_micros(size)

@@ -134,3 +134,13 @@ def test_empty_range_gives_empty_series(rows):
     later = (dt.datetime(2024, 2, 1), dt.datetime(2024, 2, 2))
     assert D.latency_series(rows, *later, "1 minute").count() == 0
     assert D.request_count_series(rows, *later, "1 minute").count() == 0
+
+
+def test_bucketed_presets(rows):
+    avg_prev = D.bucketed(rows, START, END, "1 minute", "avg", fill="previous")
+    assert [r.value for r in avg_prev.collect()] == [None, 150.0, 150.0, 150.0, 20.0, 20.0]
+    count_zero = D.bucketed(rows, START, END, "1 minute", "count", fill=0)
+    assert [r.value for r in count_zero.collect()] == [0, 3, 0, 0, 1, 0]
+    by_page = D.bucketed(rows, START, END, "1 minute", "max", by=("page",))
+    assert [(r.bucket.minute, r.page, r.value) for r in by_page.collect()] == \
+        [(0, "/a", 300), (0, "/b", 50), (3, "/a", 20)]
