@@ -364,6 +364,9 @@ def topic_stream(spark, data_dir):
     from ..sources.kafka import read_topic_folder
     use_utc(spark)
     cores = spark.sparkContext.defaultParallelism
+    table = f"{data_dir.rstrip('/')}/{TOPIC_TABLE}"
+    if T.is_directory(spark, table):
+        return lambda: read_topic_folder(spark, table, partitions=cores)
     return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE, partitions=cores)
 
 
