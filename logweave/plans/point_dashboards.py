@@ -13,7 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import bucket_start, interval_micros, status_color, time_literal
+from ..functions.columns import bucket_start, interval_micros, time_literal
 from ..operators.gapfill import fill_constant, fill_previous
 from ..operators.points import latest_points
 from ..session import materialize
@@ -125,7 +125,3 @@ def point_dashboard_refresh(points: DataFrame, start, end, interval) -> DataFram
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-__all__ = ["stored_points", "point_count_series", "point_latency_series", "point_latency_by_method",
-           "point_latency_by_page", "point_count_status", "point_dashboard_refresh", "status_color"]

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 
 def read_log_lines(spark: SparkSession, location: str, streaming: bool = False,
-                   recursive: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                   recursive_lookup: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
     """One row per line of the log files under ``location``: ``path``, ``value``.
 
     A newline, a carriage return or CR+LF ends a line and is removed; an
     empty line gives ''. Partition folders (``key=value``) under ``location``
-    appear as extra columns. With ``streaming=True`` new files are picked up
-    as they arrive.
+    appear as extra columns; ``recursive_lookup`` instead reads files in any
+    sub-folder (without partition columns). With ``streaming=True`` new files
+    are picked up as they arrive.
     """
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("text")
-    if recursive and not streaming:
-        reader = reader.option("recursiveFileLookup", "false")
+    if recursive_lookup:
+        reader = reader.option("recursiveFileLookup", "true")
     if streaming and max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(location)

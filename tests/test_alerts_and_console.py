@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from logweave.streaming.alerts import run_error_spikes
 from logweave.streaming.console import tap_lines

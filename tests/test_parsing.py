@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from logweave.operators import parsing as P
 from logweave.sources import tables as T

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from logweave.operators import points as PT
 from logweave.plans import point_store
