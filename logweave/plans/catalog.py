@@ -30,9 +30,13 @@ POINT_RANGE_DAYS = (40, 30)
 
 
 def newest_time(df: DataFrame, col: str) -> _dt.datetime:
-    """Newest value of a time column (one value collected)."""
-    value = df.agg(F.max(col)).first()[0]
-    return value or _dt.datetime(1970, 1, 1)
+    """Newest value of a time column, as a UTC datetime (one value collected).
+
+    Collected as epoch microseconds, so the Python process's local time zone
+    plays no part.
+    """
+    micros = df.agg(F.unix_micros(F.max(col))).first()[0] or 0
+    return _dt.datetime(1970, 1, 1, tzinfo=_dt.timezone.utc) + _dt.timedelta(microseconds=micros)
 
 
 def _to_utc(value: _dt.datetime) -> _dt.datetime:
@@ -41,17 +45,23 @@ def _to_utc(value: _dt.datetime) -> _dt.datetime:
     return value.astimezone(_dt.timezone.utc)
 
 
-def sql_range(spark: SparkSession, data_dir: str):
-    """Default range of the relational dashboard: it ends at the newest row."""
-    rows = T.page_measurements(spark, data_dir)
-    now = _to_utc(newest_time(rows, "event_time")) + _dt.timedelta(days=SQL_RANGE_DAYS[1])
+def sql_range(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None):
+    """Range of the relational dashboard for ``now``.
+
+    Without ``now`` the range ends at the newest stored row, which costs one
+    scan of the time column; scheduled refreshes pass the wall clock instead.
+    """
+    if now is None:
+        rows = T.page_measurements(spark, data_dir)
+        now = _to_utc(newest_time(rows, "event_time")) + _dt.timedelta(days=SQL_RANGE_DAYS[1])
     return D.default_range(now, *SQL_RANGE_DAYS)
 
 
-def point_range(spark: SparkSession, data_dir: str):
-    """Default range of the time-series dashboard: it ends at the newest point."""
-    pts = T.page_points(spark, data_dir)
-    now = _to_utc(newest_time(pts, "time")) + _dt.timedelta(days=POINT_RANGE_DAYS[1])
+def point_range(spark: SparkSession, data_dir: str, now: _dt.datetime | None = None):
+    """Range of the time-series dashboard for ``now`` (default: ends at the newest point)."""
+    if now is None:
+        pts = T.page_points(spark, data_dir)
+        now = _to_utc(newest_time(pts, "time")) + _dt.timedelta(days=POINT_RANGE_DAYS[1])
     return D.default_range(now, *POINT_RANGE_DAYS)
 
 
@@ -190,44 +200,44 @@ def _measured(spark, data_dir):
     return T.page_measurements(spark, data_dir)
 
 
-def time_range(spark, data_dir):
+def time_range(spark, data_dir, now=None):
     """Stored measurements within the dashboard's default range."""
-    start, end = sql_range(spark, data_dir)
+    start, end = sql_range(spark, data_dir, now)
     return D.in_time_range(_measured(spark, data_dir), start, end)
 
 
-def slowest_pages(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def slowest_pages(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.slowest_pages(_measured(spark, data_dir), start, end)
 
 
-def latency_series(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def latency_series(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.latency_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def request_count_series(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def request_count_series(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.request_count_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def latency_by_page(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def latency_by_page(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.latency_by_page(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def latency_by_method(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def latency_by_method(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.latency_by_method(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def request_count_status(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def request_count_status(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.request_count_status(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def sql_dashboard_refresh(spark, data_dir):
-    start, end = sql_range(spark, data_dir)
+def sql_dashboard_refresh(spark, data_dir, now=None):
+    start, end = sql_range(spark, data_dir, now)
     return D.sql_dashboard_refresh(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
@@ -243,33 +253,33 @@ def latest_points(spark, data_dir):
     return PT.latest_points(_points(spark, data_dir))
 
 
-def point_count_series(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_count_series(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_count_series(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def point_latency_series(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_latency_series(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_latency_series(_points(spark, data_dir), start, end)
 
 
-def point_latency_by_method(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_latency_by_method(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_latency_by_method(_points(spark, data_dir), start, end)
 
 
-def point_latency_by_page(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_latency_by_page(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_latency_by_page(_points(spark, data_dir), start, end)
 
 
-def point_count_status(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_count_status(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_count_status(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
-def point_dashboard_refresh(spark, data_dir):
-    start, end = point_range(spark, data_dir)
+def point_dashboard_refresh(spark, data_dir, now=None):
+    start, end = point_range(spark, data_dir, now)
     return PD.point_dashboard_refresh(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
 

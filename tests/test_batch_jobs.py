@@ -55,3 +55,15 @@ def test_measurement_load_also_appends_over_jdbc(spark, scratch):
     topic_jobs.run(read_topic_folder(spark, topic), f"{scratch}/cp", writer)
     assert jdbc.read_measurements_jdbc(spark, url, "M").count() == 2
     assert spark.read.parquet(f"{scratch}/m").count() == 2
+
+
+def test_dashboard_range_from_explicit_now(spark):
+    import datetime as dt
+
+    from logweave.plans import catalog as C
+    folder = data_dir("sf0.001")
+    newest = C.newest_time(T.page_measurements(spark, folder), "event_time")
+    now = newest.replace(tzinfo=None) + dt.timedelta(days=20)
+    assert _rows(C.request_count_series(spark, folder)) == _rows(C.request_count_series(spark, folder, now=now))
+    later = now + dt.timedelta(days=60)
+    assert C.request_count_series(spark, folder, now=later).count() == 0
