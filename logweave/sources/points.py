@@ -62,3 +62,26 @@ def store_content(spark: SparkSession, export_dir: str, order: str = "batch_id")
     """The store after applying all exported batches in order (later batches win)."""
     return latest_points(read_line_protocol(spark, export_dir).withColumn(order, F.col(order).cast("bigint")),
                          order=order)
+
+
+def send_line_protocol(points: DataFrame, send, batch_size: int = 1000) -> None:
+    """Send points to a store through ``send(lines)``, at most ``batch_size`` lines per call.
+
+    Each partition sends its own points from its task (for example by HTTP to
+    the store's write endpoint), so writes run in parallel; collisions
+    should be resolved first (see ``latest_in_batch``). Writes of a point are
+    idempotent in the store, so a retried task may send again safely.
+    """
+    lines = points.select(line_protocol(points).alias("line"))
+
+    def send_partition(rows):
+        buffer = []
+        for row in rows:
+            buffer.append(row.line)
+            if len(buffer) >= batch_size:
+                send(buffer)
+                buffer = []
+        if buffer:
+            send(buffer)
+
+    lines.foreachPartition(send_partition)

@@ -45,3 +45,13 @@ def console_writer(table: str | None = None, show_rows: int = 20):
         if table:
             append_new(taps, table, [*RECORD_KEY, "tap"], "offset", group_col="partition")
     return write
+
+
+def start_console(stream: DataFrame, checkpoint: str, rows: int = 20, output_mode: str = "append",
+                  processing_time: str | None = None):
+    """Print a stream to the console with Spark's console sink (for watching a job)."""
+    writer = (stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
+              .option("checkpointLocation", checkpoint).outputMode(output_mode))
+    if processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()

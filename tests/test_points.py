@@ -60,3 +60,25 @@ def test_point_store_merge_is_idempotent(spark, scratch):
     expected = sorted((r.write_seq, dict(r.fields)["duration"]) for r in PT.latest_points(pts).collect())
     assert stored == expected
     assert sum(b.count() for b in batches) == 40
+
+
+def test_send_line_protocol_in_batches(spark, scratch):
+    import glob
+    import os
+    import uuid
+
+    from logweave.sources.points import send_line_protocol
+    rows = [(i, "page", TIME, {"method": "GET", "page": f"/p{i}"}, {"duration": i}) for i in range(2500)]
+    pts = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    out = os.path.join(scratch, "sent")
+    os.makedirs(out)
+
+    # a stand-in transport: each call writes one file holding the batch
+    def send(lines):
+        with open(os.path.join(out, uuid.uuid4().hex), "w") as f:
+            f.write("\n".join(lines))
+
+    send_line_protocol(pts, send, batch_size=1000)
+    batches = [open(p).read().split("\n") for p in glob.glob(os.path.join(out, "*"))]
+    assert max(len(b) for b in batches) <= 1000
+    assert sum(len(b) for b in batches) == 2500
