@@ -480,14 +480,23 @@ def summary_lines(spark, data_dir):
 
 
 def console_taps(spark, data_dir):
-    """Console lines for the topic's log events and page requests (kept in a table)."""
+    """Console lines for the topic's log events, page requests and both summaries.
+
+    The lines are printed (a bounded sample per micro-batch) and also kept in
+    a table, which is returned.
+    """
     from ..session import fresh_dir
     from ..streaming import topic_jobs
     from ..streaming.console import console_writer
+    from ..streaming.summaries import summary_lines as render
     out = fresh_dir(spark, "console")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
                    console_writer(f"{out}/taps", show_rows=5))
-    return spark.read.parquet(f"{out}/taps")
+    summaries, _ = _summaries(spark, data_dir, with_rejects=False, console=True)
+    windows = render(spark.read.parquet(f"{summaries}/summaries")).select(
+        F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), F.lit("summary").alias("tap"), "line")
+    return spark.read.parquet(f"{out}/taps").unionByName(windows)
 
 
 def latency_anomaly_alerts(spark, data_dir):

@@ -39,3 +39,22 @@ def test_tap_and_summary_lines(spark):
     lines = sorted(r.line for r in summary_lines(summaries).collect())
     assert lines == ["[log_volume] log volume 00:00:00-00:05:00: 3 events, log time 00:00:00 to 00:00:09",
                      "[page_latency] page /a 00:00:00-00:05:00: 2 requests, 5 to 9"]
+
+
+def test_latency_anomaly_alert(spark, scratch):
+    from logweave.streaming.summaries import run_summaries
+    topic = f"{scratch}/topic"
+    rows, offset = [], 0
+    # page /a answers in about 20 ms for ten windows, then in 400 ms; a later event closes it
+    for w in range(12):
+        for i in range(5):
+            d = 400 if w == 10 else 20 + i
+            rows.append((0, offset, line(DAY + dt.timedelta(minutes=5 * w, seconds=i),
+                                         f"Method: GET Resource: /a Duration: {d}")))
+            offset += 1
+    write_records(topic, "r0", rows, 0)
+    out = f"{scratch}/out"
+    run_summaries(stream(spark, topic), out, with_rejects=False, alerts=True)
+    alerts = spark.read.parquet(f"{out}/latency_alerts")
+    got = [(r.window_end, r.page, r.mean_duration) for r in alerts.collect()]
+    assert got == [(DAY + dt.timedelta(minutes=55), "/a", 400.0)]
