@@ -467,9 +467,8 @@ def stream_page_latency(spark, data_dir):
 
 def late_rows_dropped(spark, data_dir):
     """Per micro-batch of the summaries job: watermark and events dropped as late."""
-    _, report = _summaries(spark, data_dir, with_rejects=False)
-    schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
-    return spark.createDataFrame([tuple(r.values()) for r in report["late"]], schema)
+    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    return spark.read.parquet(f"{out}/late_drops")
 
 
 def summary_lines(spark, data_dir):

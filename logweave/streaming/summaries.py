@@ -151,9 +151,12 @@ def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects:
 
     ``records_stream`` is a function returning a fresh streaming DataFrame of
     topic records. Results land under ``out_dir``: ``summaries``, ``groups``,
-    ``rejects`` and the checkpoints. Returns per-batch late-drop reports.
+    ``rejects``, ``late_drops`` (per micro-batch: watermark and log events
+    dropped as late) and the checkpoints. Returns the late-drop reports.
     """
-    query = runner.start(window_groups(records_stream(), size), f"{out_dir}/_checkpoints/summaries",
+    groups = window_groups(records_stream(), size)
+    spark = groups.sparkSession
+    query = runner.start(groups, f"{out_dir}/_checkpoints/summaries",
                          foreach_batch=summary_writer(f"{out_dir}/summaries", f"{out_dir}/groups", console,
                                                       f"{out_dir}/latency_alerts" if alerts else None),
                          available_now=available_now)
@@ -165,4 +168,10 @@ def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects:
     if not available_now:
         return {"queries": queries}
     reports = [runner.run_to_end(q) for q in queries]
-    return {"late": runner.dropped_by_watermark(reports[0])}
+    late = runner.dropped_by_watermark(reports[0])
+    if late:
+        schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
+        (spark.createDataFrame([(r["batch_id"], r["watermark"], r["input_rows"], r["late_rows_dropped"])
+                                for r in late], schema)
+         .write.mode("append").parquet(f"{out_dir}/late_drops"))
+    return {"late": late}

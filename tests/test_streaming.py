@@ -54,6 +54,8 @@ def test_late_rows_follow_the_watermark(spark, scratch):
     report = run_summaries(stream(spark, topic), f"{scratch}/out", with_rejects=False)
     assert _volume(spark, f"{scratch}/out") == [(DAY, 4), (DAY + dt.timedelta(minutes=5), 1)]
     assert sum(r["late_rows_dropped"] for r in report["late"]) == 1
+    stored = spark.read.parquet(f"{scratch}/out/late_drops")
+    assert stored.groupBy().sum("late_rows_dropped").first()[0] == 1
 
 
 def test_restart_resumes_without_loss_or_double_count(spark, scratch):
