@@ -207,36 +207,43 @@ def time_range(spark, data_dir, now=None):
 
 
 def slowest_pages(spark, data_dir, now=None):
+    """Average duration per page over the dashboard range, ranked highest first."""
     start, end = sql_range(spark, data_dir, now)
     return D.slowest_pages(_measured(spark, data_dir), start, end)
 
 
 def latency_series(spark, data_dir, now=None):
+    """Average duration per hour, empty hours carrying the previous value."""
     start, end = sql_range(spark, data_dir, now)
     return D.latency_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def request_count_series(spark, data_dir, now=None):
+    """Stored requests per hour, empty hours taking the previous count."""
     start, end = sql_range(spark, data_dir, now)
     return D.request_count_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def latency_by_page(spark, data_dir, now=None):
+    """Average duration per hour and page (no gap filling)."""
     start, end = sql_range(spark, data_dir, now)
     return D.latency_by_page(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def latency_by_method(spark, data_dir, now=None):
+    """Average duration per hour and method (no gap filling)."""
     start, end = sql_range(spark, data_dir, now)
     return D.latency_by_method(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def request_count_status(spark, data_dir, now=None):
+    """Mean of the filled hourly request counts, red from 80 upward."""
     start, end = sql_range(spark, data_dir, now)
     return D.request_count_status(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def sql_dashboard_refresh(spark, data_dir, now=None):
+    """All relational dashboard panels for one range, as one long table."""
     start, end = sql_range(spark, data_dir, now)
     return D.sql_dashboard_refresh(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
 
@@ -254,31 +261,37 @@ def latest_points(spark, data_dir):
 
 
 def point_count_series(spark, data_dir, now=None):
+    """Points with a duration per hour, empty hours taking the previous count."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_count_series(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def point_latency_series(spark, data_dir, now=None):
+    """Mean point duration per minute, empty minutes shown as 0."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_latency_series(_points(spark, data_dir), start, end)
 
 
 def point_latency_by_method(spark, data_dir, now=None):
+    """Mean point duration per minute and method, 0 where a method has none."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_latency_by_method(_points(spark, data_dir), start, end)
 
 
 def point_latency_by_page(spark, data_dir, now=None):
+    """Mean point duration per minute and page, 0 where a page has none."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_latency_by_page(_points(spark, data_dir), start, end)
 
 
 def point_count_status(spark, data_dir, now=None):
+    """Mean of the filled hourly point counts, red from 80 upward."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_count_status(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
 
 def point_dashboard_refresh(spark, data_dir, now=None):
+    """All time-series dashboard panels for one range, as one long table."""
     start, end = point_range(spark, data_dir, now)
     return PD.point_dashboard_refresh(_points(spark, data_dir), start, end, SERIES_INTERVAL)
 
