@@ -24,8 +24,10 @@ def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None
     """
     writes = batch.select("write_seq", "measurement", "time", "tags", "fields")
     if path_exists(spark, store):
-        dates = [r[0] for r in writes.select(utc_date(F.col("time")).alias("d")).distinct().collect()]
-        current = (spark.read.parquet(store).filter(F.col(DATE_COLUMN).isin(dates))
+        # The semi-join on the partition column lets dynamic partition pruning
+        # read only the dates the batch touches.
+        dates = writes.select(utc_date(F.col("time")).alias(DATE_COLUMN)).distinct()
+        current = (spark.read.parquet(store).join(dates, DATE_COLUMN, "left_semi")
                    .select("write_seq", "measurement", "time", "tags", "fields"))
         writes = current.unionByName(writes)
     merged = latest_points(writes).withColumn(DATE_COLUMN, utc_date(F.col("time")))
