@@ -27,16 +27,18 @@ def read_log_lines(spark: SparkSession, location: str, streaming: bool = False,
 
 
 def write_log_files(lines: DataFrame, location: str, file_key: str = "path",
-                    order: str = "line_no", value: str = "value", clustered: bool = False) -> None:
+                    order: str = "line_no", value: str = "value", clustered: bool = False,
+                    mode: str = "errorifexists") -> None:
     """Write lines as text files, one file per ``file_key`` value, lines in ``order``.
 
     Files land in partition folders named after the key. Each key's lines are
     routed to one task and sorted there, so a file is written sequentially;
     ``clustered=True`` says the input is already hash-partitioned by the key.
+    By default an existing ``location`` is left alone and the write fails.
     """
     staged = lines.select(file_key, order, value)
     if not clustered:
         staged = staged.repartition(file_key)
     (staged.sortWithinPartitions(file_key, order)
      .select(F.col(file_key).alias("file"), F.col(value).alias("value"))
-     .write.mode("overwrite").partitionBy("file").text(location))
+     .write.mode(mode).partitionBy("file").text(location))
