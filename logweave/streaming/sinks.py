@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import path_exists
 
+# Above this many key groups (e.g. topic partitions) in one batch, the lookup
+# uses one overall key range instead of one range per group.
+MAX_RANGE_GROUPS = 256
+
 
 def _existing(batch: DataFrame, table: str, keys: list[str], group_col: str | None, range_col: str) -> DataFrame | None:
     spark = batch.sparkSession
@@ -24,6 +28,11 @@ def _existing(batch: DataFrame, table: str, keys: list[str], group_col: str | No
     bounds = batch.groupBy(*groups).agg(F.min(range_col).alias("lo"), F.max(range_col).alias("hi")).collect()
     if not bounds:
         return None
+    if len(bounds) > MAX_RANGE_GROUPS:
+        # many groups: one overall range keeps the pushed-down filter small
+        lo = min(b["lo"] for b in bounds)
+        hi = max(b["hi"] for b in bounds)
+        return spark.read.parquet(table).select(*keys).filter(F.col(range_col).between(lo, hi))
     conds = []
     for b in bounds:
         cond = F.col(range_col).between(b["lo"], b["hi"])

@@ -126,3 +126,15 @@ def test_point_export_keeps_latest_offset(spark, scratch):
                  for r in store_content(spark, export).collect())
     # an empty page is written without a page tag
     assert got == [("", 3), ("/a", 2)]
+
+
+def test_append_new_with_many_groups(spark, scratch, monkeypatch):
+    from logweave.streaming import sinks
+    monkeypatch.setattr(sinks, "MAX_RANGE_GROUPS", 2)
+    table = f"{scratch}/t"
+    rows = [(p, o, "x") for p in range(5) for o in range(3)]
+    df = spark.createDataFrame(rows, "partition int, offset bigint, value string")
+    sinks.append_new(df, table, ["partition", "offset"], "offset", group_col="partition")
+    sinks.append_new(df.union(spark.createDataFrame([(9, 9, "y")], df.schema)), table,
+                     ["partition", "offset"], "offset", group_col="partition")
+    assert spark.read.parquet(table).count() == 16
