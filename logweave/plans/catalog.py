@@ -166,10 +166,13 @@ def log_volume_by_level(spark, data_dir):
 
 def event_lateness_by_host(spark, data_dir):
     """Per host, how far log time trails event time (each physical line once)."""
+    # One fixed-width value per copy (null when not an event), so the
+    # latest-copy choice is a hash aggregation; a file belongs to one host.
     parsed = P.parse_logs(_lines(spark, data_dir)).select(
-        "path", "line_no", "read_at", "host", "log_time", "event_time", "reject_reason")
-    events = P.valid_logs(L.latest_copies(parsed))
-    return S.lateness_by_host(events)
+        "host", "path", "line_no", "read_at",
+        F.when(F.col("reject_reason").isNull(), S.lateness_ms()).alias("lateness_ms"))
+    latest = L.latest_copies(parsed, key=("host", "path", "line_no"))
+    return S.lateness_stats(latest.filter(F.col("lateness_ms").isNotNull()))
 
 
 def page_latency_percentiles(spark, data_dir):
