@@ -402,7 +402,8 @@ def read_topic_lines(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "topic_lines")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.topic_line_writer(f"{out}/lines"))
+                   topic_jobs.topic_line_writer(f"{out}/lines"),
+                   shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/lines")
 
 
@@ -412,7 +413,8 @@ def raw_topic_archive(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "archive")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.archive_writer(f"{out}/records"))
+                   topic_jobs.archive_writer(f"{out}/records"),
+                   shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/records").select(
         "topic", "partition", "offset", "key", "value", "timestamp", "record_date")
 
@@ -423,7 +425,8 @@ def error_event_routing(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "error_routing")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.error_router(f"{out}/alerts"))
+                   topic_jobs.error_router(f"{out}/alerts"),
+                   shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/alerts")
 
 
@@ -433,7 +436,8 @@ def measurement_load_job(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "measurement_load")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.measurement_loader(f"{out}/measurements", f"{out}/rejects"))
+                   topic_jobs.measurement_loader(f"{out}/measurements", f"{out}/rejects"),
+                   shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/measurements").select(
         "event_time", "page", "method", "duration", "event_date")
 
@@ -445,18 +449,24 @@ def point_export_job(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "point_export")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.point_exporter(f"{out}/export"))
+                   topic_jobs.point_exporter(f"{out}/export"),
+                   shuffle_partitions=state_partitions(spark))
     content = store_content(spark, f"{out}/export")
     return content.select("time", F.col("tags")["method"].alias("method"),
                           F.coalesce(F.col("tags")["page"], F.lit("")).alias("page"),
                           F.col("fields")["duration"].alias("duration"))
 
 
+def state_partitions(spark) -> int:
+    """State partitions for a new streaming job: two per core of the cluster."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def _summaries(spark, data_dir, **kw):
     from ..session import fresh_dir
     from ..streaming.summaries import run_summaries
     out = fresh_dir(spark, "summaries")
-    report = run_summaries(topic_stream(spark, data_dir), out, **kw)
+    report = run_summaries(topic_stream(spark, data_dir), out, state_partitions=state_partitions(spark), **kw)
     return out, report
 
 
@@ -506,7 +516,8 @@ def console_taps(spark, data_dir):
     from ..streaming.summaries import summary_lines as render
     out = fresh_dir(spark, "console")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   console_writer(f"{out}/taps", show_rows=5))
+                   console_writer(f"{out}/taps", show_rows=5),
+                   shuffle_partitions=state_partitions(spark))
     summaries, _ = _summaries(spark, data_dir, with_rejects=False, console=True)
     windows = render(spark.read.parquet(f"{summaries}/summaries")).select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
@@ -531,7 +542,8 @@ def error_spike_alerts(spark, data_dir):
     from ..session import fresh_dir
     from ..sources.tables import path_exists
     from ..streaming.alerts import run_error_spikes
-    path = run_error_spikes(topic_stream(spark, data_dir), fresh_dir(spark, "error_spikes"))
+    path = run_error_spikes(topic_stream(spark, data_dir), fresh_dir(spark, "error_spikes"),
+                            state_partitions=state_partitions(spark))
     if not path_exists(spark, path):
         return spark.createDataFrame([], "window_end timestamp, level string, event_count bigint, "
                                          "baseline_mean double, baseline_std double, baseline_windows bigint, "

@@ -103,11 +103,12 @@ def latency_anomaly_writer(groups_table: str, alerts_table: str, size="5 minutes
     return write
 
 
-def run_error_spikes(records_stream, out_dir: str, size="5 minutes", available_now: bool = True) -> str:
+def run_error_spikes(records_stream, out_dir: str, size="5 minutes", available_now: bool = True,
+                     state_partitions: int | None = None) -> str:
     """Run the error-spike alert job; returns the alerts table path."""
     query = runner.start(level_counts(records_stream(), size), f"{out_dir}/_checkpoints/levels",
                          foreach_batch=error_spike_writer(f"{out_dir}/level_counts", f"{out_dir}/alerts", size),
-                         available_now=available_now)
+                         available_now=available_now, state_partitions=state_partitions)
     if available_now:
         runner.run_to_end(query)
     return f"{out_dir}/alerts"

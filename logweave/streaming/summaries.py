@@ -146,25 +146,27 @@ def rejects_writer(table: str):
 
 
 def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects: bool = True,
-                  available_now: bool = True, console: bool = False, alerts: bool = False) -> dict:
+                  available_now: bool = True, console: bool = False, alerts: bool = False,
+                  state_partitions: int | None = None) -> dict:
     """Run the windowed summaries job (and its reject quarantine) from a topic stream.
 
     ``records_stream`` is a function returning a fresh streaming DataFrame of
     topic records. Results land under ``out_dir``: ``summaries``, ``groups``,
     ``rejects``, ``late_drops`` (per micro-batch: watermark and log events
-    dropped as late) and the checkpoints. Returns the late-drop reports.
+    dropped as late) and the checkpoints. ``state_partitions`` sizes the
+    state of a new job (see :func:`runner.start`). Returns the late-drop reports.
     """
     groups = window_groups(records_stream(), size)
     spark = groups.sparkSession
     query = runner.start(groups, f"{out_dir}/_checkpoints/summaries",
                          foreach_batch=summary_writer(f"{out_dir}/summaries", f"{out_dir}/groups", console,
                                                       f"{out_dir}/latency_alerts" if alerts else None),
-                         available_now=available_now)
+                         available_now=available_now, state_partitions=state_partitions)
     queries = [query]
     if with_rejects:
         queries.append(runner.start(records_stream(), f"{out_dir}/_checkpoints/rejects",
                                     foreach_batch=rejects_writer(f"{out_dir}/rejects"),
-                                    available_now=available_now))
+                                    available_now=available_now, state_partitions=state_partitions))
     if not available_now:
         return {"queries": queries}
     reports = [runner.run_to_end(q) for q in queries]

@@ -133,8 +133,12 @@ def point_exporter(export_dir: str):
 
 
 def run(stream: DataFrame, checkpoint: str, writer, available_now: bool = True,
-        processing_time: str | None = None) -> list[dict]:
-    """Run a foreachBatch job; with ``available_now`` wait until caught up."""
+        processing_time: str | None = None, shuffle_partitions: int | None = None) -> list[dict]:
+    """Run a foreachBatch job; with ``available_now`` wait until caught up.
+
+    Micro-batches run without adaptive execution, so ``shuffle_partitions``
+    sizes the shuffles inside the batch function.
+    """
     query = runner.start(stream, checkpoint, foreach_batch=writer, available_now=available_now,
-                         processing_time=processing_time)
+                         processing_time=processing_time, state_partitions=shuffle_partitions)
     return runner.run_to_end(query) if available_now else []
