@@ -38,7 +38,7 @@ def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None
 def write_seq_batches(points: DataFrame, batches: int) -> list[DataFrame]:
     """Split writes into consecutive write_seq ranges of roughly equal size.
 
-    Only the range bounds (``batches - 1`` quantiles) reach the driver.
+    Only the range bounds (``batches - 1`` quantiles) reach the Spark driver.
     """
     cuts = sorted(set(points.approxQuantile("write_seq", [i / batches for i in range(1, batches)], 0.001)))
     bounds = [None, *cuts, None]
