@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import bucket_start, interval_micros, time_of_day
 from ..operators import parsing as P
 from ..sources.kafka import RECORD_KEY
+from ..sources.tables import path_exists
 from . import runner
 from .sinks import append_new
 
@@ -27,13 +28,18 @@ SUMMARY_COLUMNS = ["summary", "window_start", "window_end", "page", "event_count
                    "max_log_time", "min_duration", "max_duration"]
 
 
-def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
-    """Parsed log events with their window end and, for valid requests, page and duration."""
+# Columns of the narrow keyed events that the summaries aggregate.
+KEYED_SCHEMA = ("topic string, partition int, offset bigint, log_time timestamp, level string, "
+                "window_end timestamp, page string, duration bigint")
+
+
+def _flag_requests(events: DataFrame) -> DataFrame:
+    """Events with ``_is_request`` and the request extraction (method, page, duration, reason)."""
+    return P.parse_requests(events.withColumn("_is_request", F.col("msg").rlike(P.REQUEST_MESSAGE_SHAPE)))
+
+
+def _keyed(reqs: DataFrame, size) -> DataFrame:
     step = interval_micros(size)
-    lines = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
-    events = P.valid_logs(P.parse_logs(lines))
-    is_request = F.col("msg").rlike(P.REQUEST_MESSAGE_SHAPE)
-    reqs = P.parse_requests(events.withColumn("_is_request", is_request))
     ok = F.col("_is_request") & F.col("reject_reason").isNull()
     start = bucket_start(F.col("event_time"), size)
     return reqs.select(*RECORD_KEY, "log_time", "level",
@@ -42,6 +48,12 @@ def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
                        F.when(ok, F.col("duration")).alias("duration"))
 
 
+def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
+    """Parsed log events with their window end and, for valid requests, page and duration."""
+    lines = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
+    return _keyed(_flag_requests(P.valid_logs(P.parse_logs(lines))), size)
+
+
 def with_event_time(events: DataFrame, delay="0 seconds") -> DataFrame:
     """Event time with a watermark allowing ``delay`` of disorder (plain form).
 
@@ -60,8 +72,14 @@ def window_groups(records: DataFrame, size="5 minutes", dedupe: bool = True,
     ``extra_windows`` keeps each window open for that many more windows, to
     accept more disorder (0 matches a zero-delay event-time watermark).
     """
+    return aggregate_windows(keyed_events(records, size), size, dedupe, extra_windows)
+
+
+def aggregate_windows(keyed: DataFrame, size="5 minutes", dedupe: bool = True,
+                      extra_windows: int = 0) -> DataFrame:
+    """The stateful part of :func:`window_groups`, over keyed events."""
     delay = f"{interval_micros(size) * (1 + extra_windows)} microseconds"
-    keyed = keyed_events(records, size).withWatermark("window_end", delay)
+    keyed = keyed.withWatermark("window_end", delay)
     if dedupe:
         keyed = keyed.dropDuplicates([*RECORD_KEY, "window_end"])
     step = interval_micros(size)
@@ -145,9 +163,34 @@ def rejects_writer(table: str):
     return write
 
 
+def keyed_lander(keyed_dir: str, rejects_table: str, size="5 minutes"):
+    """foreachBatch function: parse a batch of records once, then land both outputs.
+
+    Narrow keyed events go to ``keyed_dir/batch_id=<id>`` (a replayed batch
+    rewrites its own folder) and rejected lines and requests are quarantined
+    once, with reasons.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.dropDuplicates(RECORD_KEY).filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
+        parsed = P.parse_logs(lines, keep_value=True).persist()
+        reqs = _flag_requests(P.valid_logs(parsed).drop("value")).persist()
+        try:
+            line_rejects = P.log_rejects(parsed).select(*RECORD_KEY, F.lit("line").alias("kind"),
+                                                         F.col("value").alias("text"), "reject_reason")
+            req_rejects = reqs.filter(F.col("_is_request") & F.col("reject_reason").isNotNull()).select(
+                *RECORD_KEY, F.lit("request").alias("kind"), F.col("msg").alias("text"), "reject_reason")
+            append_new(line_rejects.unionByName(req_rejects), rejects_table, [*RECORD_KEY, "kind"], "offset",
+                       group_col="partition")
+            _keyed(reqs, size).write.mode("overwrite").parquet(f"{keyed_dir}/batch_id={batch_id}")
+        finally:
+            reqs.unpersist()
+            parsed.unpersist()
+    return write
+
+
 def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects: bool = True,
                   available_now: bool = True, console: bool = False, alerts: bool = False,
-                  state_partitions: int | None = None) -> dict:
+                  state_partitions: int | None = None, parse_once: bool = False) -> dict:
     """Run the windowed summaries job (and its reject quarantine) from a topic stream.
 
     ``records_stream`` is a function returning a fresh streaming DataFrame of
@@ -155,7 +198,13 @@ def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects:
     ``rejects``, ``late_drops`` (per micro-batch: watermark and log events
     dropped as late) and the checkpoints. ``state_partitions`` sizes the
     state of a new job (see :func:`runner.start`). Returns the late-drop reports.
+
+    With ``parse_once`` the topic is read and parsed by one stateless query
+    that lands narrow keyed events (and the rejects); the stateful query
+    aggregates those. Late-data cut-offs then follow the landed batches.
     """
+    if parse_once:
+        return _run_parse_once(records_stream, out_dir, size, available_now, console, alerts, state_partitions)
     groups = window_groups(records_stream(), size)
     spark = groups.sparkSession
     query = runner.start(groups, f"{out_dir}/_checkpoints/summaries",
@@ -177,3 +226,30 @@ def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects:
                                 for r in late], schema)
          .write.mode("append").parquet(f"{out_dir}/late_drops"))
     return {"late": late}
+
+
+def _run_parse_once(records_stream, out_dir, size, available_now, console, alerts, state_partitions) -> dict:
+    keyed_dir = f"{out_dir}/keyed"
+    records = records_stream()
+    spark = records.sparkSession
+    land = runner.start(records, f"{out_dir}/_checkpoints/land",
+                        foreach_batch=keyed_lander(keyed_dir, f"{out_dir}/rejects", size),
+                        available_now=available_now, state_partitions=state_partitions)
+    if available_now:
+        runner.run_to_end(land)
+        if not path_exists(spark, keyed_dir):
+            return {"late": []}
+    keyed = spark.readStream.schema(KEYED_SCHEMA + ", batch_id int").parquet(keyed_dir).drop("batch_id")
+    query = runner.start(aggregate_windows(keyed, size), f"{out_dir}/_checkpoints/summaries",
+                         foreach_batch=summary_writer(f"{out_dir}/summaries", f"{out_dir}/groups", console,
+                                                      f"{out_dir}/latency_alerts" if alerts else None),
+                         available_now=available_now, state_partitions=state_partitions)
+    if not available_now:
+        return {"queries": [land, query]}
+    late = runner.dropped_by_watermark(runner.run_to_end(query))
+    if late:
+        schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
+        (spark.createDataFrame([(r["batch_id"], r["watermark"], r["input_rows"], r["late_rows_dropped"])
+                                for r in late], schema)
+         .write.mode("append").parquet(f"{out_dir}/late_drops"))
+    return {"late": late}

@@ -138,3 +138,17 @@ def test_append_new_with_many_groups(spark, scratch, monkeypatch):
     sinks.append_new(df.union(spark.createDataFrame([(9, 9, "y")], df.schema)), table,
                      ["partition", "offset"], "offset", group_col="partition")
     assert spark.read.parquet(table).count() == 16
+
+
+def test_parse_once_matches_the_single_query_job(spark, scratch):
+    from tests.compare import duck, duck_rows, spark_rows
+    from logweave.plans import duckdb_sql as R
+    from logweave.plans.catalog import topic_stream
+    from tests.conftest import data_dir
+    folder = data_dir("odd")
+    out = f"{scratch}/out"
+    run_summaries(topic_stream(spark, folder), out, parse_once=True)
+    got = spark_rows(spark.read.parquet(f"{out}/summaries").drop("page_key"))
+    assert got == duck_rows(duck(folder), R.WINDOWED_SUMMARIES_SQL)
+    rejects = spark.read.parquet(f"{out}/rejects")
+    assert set(r.kind for r in rejects.select("kind").distinct().collect()) == {"line", "request"}
