@@ -39,7 +39,9 @@ PAIRS = {
     "point_count_series": (C.point_count_series, R.POINT_COUNT_SERIES_SQL),
     "point_latency_series": (C.point_latency_series, R.POINT_LATENCY_SERIES_SQL),
     "point_latency_by_method": (C.point_latency_by_method, R.POINT_LATENCY_BY_METHOD_SQL),
+    "point_latency_by_page": (C.point_latency_by_page, R.POINT_LATENCY_BY_PAGE_SQL),
     "point_count_status": (C.point_count_status, R.POINT_COUNT_STATUS_SQL),
+    "point_dashboard_refresh": (C.point_dashboard_refresh, R.POINT_DASHBOARD_REFRESH_SQL),
     "jdbc_round_trip": (C.jdbc_round_trip, R.JDBC_ROUND_TRIP_SQL),
     "measurement_table_round_trip": (C.measurement_table_round_trip, R.MEASUREMENT_TABLE_ROUND_TRIP_SQL),
     "measurement_range_scan": (C.measurement_range_scan, R.MEASUREMENT_RANGE_SCAN_SQL),
