@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logweave.llm import quality, simhash, url_rules
+from logweave.llm import contamination, quality, simhash, url_rules
 from logweave.sources.tables import read_table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -27,3 +28,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and its group of near copies."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which ones."""
+    found = contamination.find_benchmark_text(read_table(spark, data_dir, "documents"),
+                                              read_table(spark, data_dir, "benchmark"), carry=["doc_id"])
+    return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
