@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, quality, simhash, url_rules
+from logweave.llm import contamination, packing, quality, simhash, url_rules
 from logweave.sources.tables import read_table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -36,3 +38,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                                               read_table(spark, data_dir, "benchmark"), carry=["doc_id"])
     return found.select("row.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Where each piece of a document lies in the training sequences, with a checksum of its tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(docs, tokenizer).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                                                "doc_tokens", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into sequences of 2048 tokens."""
+    return packed_pieces(read_table(spark, data_dir, "documents"))
