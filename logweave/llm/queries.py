@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, packing, quality, simhash, url_rules
+from logweave.llm import contamination, language, packing, quality, simhash, url_rules, warc
+from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
 URL_RULES = """SELECT * FROM VALUES
@@ -50,3 +51,20 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packed_pieces(read_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and read the records back."""
+    path = fresh_dir(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    records = warc.read_archives(spark, path, payloads=False)
+    return records.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                          F.col("refers_to").cast("long").alias("refers_to"), "problem")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    learned = language.profiles(docs.where(~language.held_out(F.col("doc_id"))))
+    unlabelled = docs.select(F.struct("doc_id", language.held_out(F.col("doc_id")).alias("held_out")).alias("row"), "text")
+    return language.identify(unlabelled, learned, "row").select("row.*", "lang_pred", "score")
