@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, language, packing, quality, simhash, url_rules, warc
+from logweave.llm import contamination, language, line_dedup, packing, quality, simhash, url_rules, warc
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -68,3 +68,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     learned = language.profiles(docs.where(~language.held_out(F.col("doc_id"))))
     unlabelled = docs.select(F.struct("doc_id", language.held_out(F.col("doc_id")).alias("held_out")).alias("row"), "text")
     return language.identify(unlabelled, learned, "row").select("row.*", "lang_pred", "score")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the lines that an earlier document or line has too, up to one edit."""
+    docs = read_table(spark, data_dir, "documents")
+    found = line_dedup.repeated_lines(docs).withColumnRenamed("id", "doc_id")
+    return docs.select("doc_id").join(found, "doc_id", "left") \
+        .select("doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), "repeats")

@@ -99,7 +99,8 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        distance: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Identical repeated rows of that document are reduced to one as well.
+    Ids are taken to be unique: of rows that repeat one, one stays, and rows
+    without an id are left out.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, distance)
     first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
