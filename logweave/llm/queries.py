@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweave.llm import contamination, language, line_dedup, packing, quality, simhash, url_rules, warc
+from logweave.llm import contamination, language, line_dedup, packing, quality, simhash, substring_dedup, url_rules, warc
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -76,3 +76,10 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     found = line_dedup.repeated_lines(docs).withColumnRenamed("id", "doc_id")
     return docs.select("doc_id").join(found, "doc_id", "left") \
         .select("doc_id", F.coalesce(F.size("repeats"), F.lit(0)).alias("n_repeats"), "repeats")
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more of earlier text, and a digest of the rest."""
+    found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+                        F.sha2("kept", 256).alias("kept_sha256"))
