@@ -9,10 +9,11 @@ gives a piece to each side.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from itertools import accumulate
+from string import punctuation
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -21,54 +22,66 @@ from pyspark.sql import functions as F
 from logweave.llm.storage import stored
 
 END = 1                     # follows every document
-SLICE_BYTES = 4 << 20       # text tokenised at a time
-MOST_WORDS = 500_000        # remembered by a task; forgetting costs time only
-STOPS = b".,;:!?"
+SLICE_BYTES = 8 << 20       # text tokenised at a time
+MOST_WORDS = 700_000        # remembered by a Python worker; forgetting costs time only
+LATIN = 0x250               # letters below this code point never combine with each other
 
 
 class WordTokenizer:
     """A tokenizer that remembers the ids of words.
 
     For tokenizers that never join text across white space and give no ids for
-    it, so a text's ids are those of its words. Sentence marks behind a word of
-    ASCII letters are looked up apart from it.
+    it, so a text's ids are those of its words. A word of Latin letters goes
+    straight to the tokenizer's model, and sentence marks behind it are looked
+    up apart from it.
     """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"      # Spark runs a task per core already
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(definition)
-        probe = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
-        self.fold = bytes.lower if probe else bytes
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        edges = np.cumsum([0] + [len(t) + 1 for t in texts])
-        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-        ids = np.array(found.ids, "<u4")
-        begins = np.array(found.offsets, np.int64).reshape(-1, 2)[:, 0]
-        cuts = np.searchsorted(begins, edges)
-        for word, a, b in zip(words, cuts.tolist(), cuts[1:].tolist()):
-            self.known[word] = ids[a:b].tobytes()
-
-    def learn(self, words: set[bytes]) -> None:
-        if len(self.known) > MOST_WORDS:
-            self.known.clear()
-        parts = {}
-        for word in words - self.known.keys():
-            stem = word.rstrip(STOPS)
-            parts[word] = (self.fold(stem), word[len(stem):]) if stem.isalpha() else (word, b"")
-        new = [w for w in {w for pair in parts.values() for w in pair} - self.known.keys()]
-        for at in range(0, len(new), 1000):
-            self._encode(new[at:at + 1000])
-        self.known.update({w: self.known[stem] + self.known[rest] for w, (stem, rest) in parts.items()})
+        self.known: dict[str, bytes] = {}
+        self.letters = {c: self._prepared(chr(c)) for c in range(LATIN)}
+        self.folds = self.letters[ord("A")] == self.letters[ord("a")]
+        self.direct = all(self._of_letters(w) == self._whole(w) for w in ("word", "Words", "Éclairß", "xqzj"))
+
+    def _prepared(self, letter: str) -> str:
+        """What the model gets for a letter within a word; a null character if the word must be taken whole."""
+        steps = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = steps[0].normalize_str(letter) if steps[0] else letter
+        pieces = [p for p, _ in steps[1].pre_tokenize_str(letter)] if steps[1] else [letter]
+        return pieces[0] if len(pieces) == 1 and letter.isalpha() else "\0"
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _of_letters(self, stem: str) -> bytes:
+        name = stem.lower() if self.folds and stem.isascii() else stem.translate(self.letters)
+        ids = self.known.get(name)
+        if ids is None:
+            ids = self._whole(stem) if "\0" in name else array("I", [t.id for t in self.tokenizer.model.tokenize(name)]).tobytes()
+            self.known[name] = ids
+        return ids
+
+    def _word(self, word: bytes) -> bytes:
+        text = word.decode()
+        stem = text.rstrip(punctuation)
+        if not self.direct or not stem.isalpha() or not stem.isascii() and ord(max(stem)) >= LATIN:
+            return self._whole(text)
+        rest = text[len(stem):]
+        if not rest:
+            return self._of_letters(stem)
+        if rest not in self.known:
+            self.known[rest] = self._whole(rest)
+        return self._of_letters(stem) + self.known[rest]
 
     def ids(self, texts: list[bytes | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers, with the end mark."""
+        if len(self.known) > MOST_WORDS:
+            self.known.clear()
         split = [(t or b"").split() for t in texts]
-        self.learn(set().union(*split))
-        end, get = np.array([END], "<u4").tobytes(), self.known.__getitem__
+        get = {word: self._word(word) for word in set().union(*split)}.__getitem__
+        end = array("I", [END]).tobytes()
         return [b"".join(map(get, words)) + end for words in split]
 
 
