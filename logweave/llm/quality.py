@@ -9,14 +9,13 @@ document's probability of being good. Only DataFrame functions touch the texts.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.expressions import SPACE, bind
 from logweave.llm.storage import stored
 
-SPACE = "\\x20\\x09-\\x0D"
 SPACE_CHARS = " \t\n\x0b\f\r"
 BAD, GOOD = -1, 1
 
@@ -29,11 +28,6 @@ PRIOR_SEEN = 10.0
 PRIOR_DOCUMENTS = (9.0, 1.0)
 
 
-def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` applied to ``value``, which is computed once however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeat_words(words: Column) -> Column:
     """Words that lie in a three-word window found more than once in the text."""
     def covered(pairs: Column) -> Column:
@@ -44,7 +38,7 @@ def _repeat_words(words: Column) -> Column:
     windows = F.slice(F.transform(words, lambda w, i: F.struct(
         F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))),
         F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
-    return _bind(F.sort_array(windows), covered)
+    return bind(F.sort_array(windows), covered)
 
 
 def text_statistics(text: Column) -> Column:
@@ -67,11 +61,11 @@ def text_statistics(text: Column) -> Column:
             _repeat_words(words).alias("n_repeat_words"))
 
     words = F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE}]+"))
-    line_counts = _bind(F.coalesce(lines, F.array().cast("array<string>")), lambda x: F.struct(
+    line_counts = bind(F.coalesce(lines, F.array().cast("array<string>")), lambda x: F.struct(
         F.size(x).cast("long").alias("n_lines"),
         (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines")))
     symbols = F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long")
-    return F.struct(_bind(words, of_words).alias("words"), line_counts.alias("lines"), symbols.alias("n_symbols"))
+    return F.struct(bind(words, of_words).alias("words"), line_counts.alias("lines"), symbols.alias("n_symbols"))
 
 
 def votes() -> dict[str, tuple[Column, int]]:
