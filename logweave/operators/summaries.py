@@ -89,26 +89,16 @@ def lateness_stats(lateness: DataFrame, late_after_ms: int = 300_000) -> DataFra
                  F.count(F.when(F.col("lateness_ms") > F.lit(late_after_ms), 1)).alias("late_count")))
 
 
-def distinct_pages_per_day(rows: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def distinct_pages_per_day(rows: DataFrame, log_entries: int = 14) -> DataFrame:
     """Estimated distinct pages per event_date, with exact row counts.
 
-    One pass computes a HyperLogLog estimate per day. Days whose estimate is
-    small (below ``exact_below``) are recounted exactly over only those days'
-    partitions, so small days are exact while large days never shuffle their
-    distinct pages.
+    One pass keeps a sketch of up to ``2 ** log_entries`` hashes per day. Days
+    with fewer pages are exact; the error of larger ones is about 1 %.
     """
-    paged = rows.filter(F.col("page").isNotNull()).select("event_date", "page")
-    approx = (paged.groupBy("event_date")
-              .agg(F.approx_count_distinct("page", rsd).alias("approx_pages"),
-                   F.count(F.lit(1)).alias("rows")))
-    small_days = approx.filter(F.col("approx_pages") < F.lit(exact_below)).select("event_date")
-    exact = (paged.join(small_days, "event_date", "left_semi")
-             .distinct()
-             .groupBy("event_date").agg(F.count(F.lit(1)).alias("exact_pages")))
-    return (approx.join(exact, "event_date", "left")
-            .select("event_date",
-                    F.coalesce("exact_pages", "approx_pages").cast("bigint").alias("distinct_pages"),
-                    "rows"))
+    sketch = F.theta_sketch_agg("page", log_entries)
+    return (rows.filter(F.col("page").isNotNull()).groupBy("event_date")
+            .agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("distinct_pages"),
+                 F.count(F.lit(1)).alias("rows")))
 
 
 def reject_summary(lines: DataFrame, keep: tuple = ("host",)) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_date
 from ..operators.lines import keyed_records, physical_lines
 from ..operators.parsing import (log_rejects, parse_logs, parse_requests, request_events,
                                  request_rejects, valid_logs, valid_requests)
@@ -17,27 +18,29 @@ def ingest_log_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     """Load collected lines into events, requests and rejects tables under ``out_dir``.
 
     Each physical line (path, line_no) is used once, the latest read winning.
-    Tables are overwritten as a whole, so re-running on the same input leaves
-    them unchanged. The parsed lines are cached once (with their raw value) so
-    the three tables come from one parse; events are partitioned by UTC event
-    date. Returns the table paths.
+    All lines are parsed once into the table ``parsed``, partitioned by UTC
+    event date (null for rejected lines); the other tables are narrow selections
+    of it. Tables are overwritten as a whole, so re-running on the same input
+    leaves them unchanged. Returns the table paths.
     """
-    physical = physical_lines(lines)
-    parsed = parse_logs(physical, keep_value=True).persist()
-    try:
-        events = valid_logs(parsed).drop("value", "read_at")
-        reqs = parse_requests(request_events(events))
-        paths = {name: f"{out_dir}/{name}" for name in ("events", "requests", "rejects")}
-        events.select(*EVENT_TABLE_COLUMNS).write.mode("overwrite").parquet(paths["events"])
-        (valid_requests(reqs).select("host", "path", "line_no", "event_time", "method", "page", "duration")
-         .write.mode("overwrite").parquet(paths["requests"]))
-        line_rej = log_rejects(parsed).select("host", "path", "line_no", F.lit("line").alias("kind"),
-                                              F.col("value").alias("text"), "reject_reason")
-        req_rej = request_rejects(reqs).select("host", "path", "line_no", F.lit("request").alias("kind"),
-                                               F.col("msg").alias("text"), "reject_reason")
-        line_rej.unionByName(req_rej).write.mode("overwrite").parquet(paths["rejects"])
-    finally:
-        parsed.unpersist()
+    spark = lines.sparkSession
+    paths = {name: f"{out_dir}/{name}" for name in ("parsed", "events", "requests", "rejects")}
+    parsed = parse_logs(physical_lines(lines), keep_value=True)
+    parsed = (parsed.withColumn("value", F.when(F.col("reject_reason").isNotNull(), F.col("value")))
+              .withColumn("event_date", utc_date(F.col("event_time"))))
+    parsed.write.mode("overwrite").partitionBy("event_date").parquet(paths["parsed"])
+    parsed = spark.read.schema(parsed.schema).parquet(paths["parsed"])
+    events = valid_logs(parsed.filter(F.col("event_date").isNotNull())).drop("value", "read_at")
+    (events.select(*EVENT_TABLE_COLUMNS, "event_date").write.mode("overwrite")
+     .partitionBy("event_date").parquet(paths["events"]))
+    reqs = parse_requests(request_events(events))
+    (valid_requests(reqs).select("host", "path", "line_no", "event_time", "method", "page", "duration")
+     .write.mode("overwrite").parquet(paths["requests"]))
+    line_rej = log_rejects(parsed.filter(F.col("event_date").isNull())).select(
+        "host", "path", "line_no", F.lit("line").alias("kind"), F.col("value").alias("text"), "reject_reason")
+    req_rej = request_rejects(reqs).select("host", "path", "line_no", F.lit("request").alias("kind"),
+                                           F.col("msg").alias("text"), "reject_reason")
+    line_rej.unionByName(req_rej).write.mode("overwrite").parquet(paths["rejects"])
     return paths
 
 

@@ -366,7 +366,7 @@ def log_file_ingest_job(spark, data_dir):
     from ..session import fresh_dir
     from .batch_jobs import ingest_log_files
     paths = ingest_log_files(_lines(spark, data_dir), fresh_dir(spark, "ingest"))
-    return spark.read.parquet(paths["events"])
+    return spark.read.parquet(paths["events"]).drop("event_date")
 
 
 def log_replay_backfill(spark, data_dir, partitions: int = 8):
@@ -389,11 +389,10 @@ def topic_stream(spark, data_dir):
     """A function returning a fresh stream of the topic's records (from the earliest)."""
     from ..sources.kafka import read_topic_folder
     use_utc(spark)
-    cores = spark.sparkContext.defaultParallelism
     table = f"{data_dir.rstrip('/')}/{TOPIC_TABLE}"
     if T.is_directory(spark, table):
-        return lambda: read_topic_folder(spark, table, partitions=cores)
-    return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE, partitions=cores)
+        return lambda: read_topic_folder(spark, table)
+    return lambda: read_topic_folder(spark, data_dir, file_glob=TOPIC_TABLE)
 
 
 def read_topic_lines(spark, data_dir):
@@ -449,7 +448,7 @@ def point_export_job(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "point_export")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.point_exporter(f"{out}/export"),
+                   topic_jobs.point_exporter(f"{out}/export", f"{out}/delivered", f"{out}/unwritable"),
                    shuffle_partitions=state_partitions(spark))
     content = store_content(spark, f"{out}/export")
     return content.select("time", F.col("tags")["method"].alias("method"),
@@ -466,49 +465,50 @@ def _summaries(spark, data_dir, **kw):
     from ..session import fresh_dir
     from ..streaming.summaries import run_summaries
     out = fresh_dir(spark, "summaries")
-    report = run_summaries(topic_stream(spark, data_dir), out, state_partitions=state_partitions(spark), **kw)
-    return out, report
+    run_summaries(topic_stream(spark, data_dir), out, state_partitions=state_partitions(spark), **kw)
+    return out
 
 
 def windowed_summaries_job(spark, data_dir):
     """Both 5-minute summaries from one streaming read of the topic (closed windows)."""
-    out, _ = _summaries(spark, data_dir)
+    out = _summaries(spark, data_dir)
     return spark.read.parquet(f"{out}/summaries").drop("page_key")
 
 
 def stream_log_volume(spark, data_dir):
     """Log volume per closed 5-minute window, computed on the topic stream."""
-    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    out = _summaries(spark, data_dir)
     return (spark.read.parquet(f"{out}/summaries").filter(F.col("summary") == "log_volume")
             .select("window_start", "window_end", "event_count", "min_log_time", "max_log_time"))
 
 
 def stream_page_latency(spark, data_dir):
     """Page latency per closed 5-minute window and page, computed on the topic stream."""
-    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    out = _summaries(spark, data_dir)
     return (spark.read.parquet(f"{out}/summaries").filter(F.col("summary") == "page_latency")
             .select("window_start", "window_end", "page", F.col("event_count").alias("request_count"),
                     "min_duration", "max_duration"))
 
 
 def late_rows_dropped(spark, data_dir):
-    """Per micro-batch of the summaries job: watermark and events dropped as late."""
-    out, _ = _summaries(spark, data_dir, with_rejects=False)
-    return spark.read.parquet(f"{out}/late_drops")
+    """Per summary: events of closed windows, those counted, and those that came too late."""
+    from ..streaming.summaries import late_counts
+    out = _summaries(spark, data_dir)
+    return late_counts(spark, out)
 
 
 def summary_lines(spark, data_dir):
     """Each closed window of both streaming summaries as one console line."""
     from ..streaming.summaries import summary_lines as render
-    out, _ = _summaries(spark, data_dir, with_rejects=False)
+    out = _summaries(spark, data_dir)
     return render(spark.read.parquet(f"{out}/summaries"))
 
 
 def console_taps(spark, data_dir):
     """Console lines for the topic's log events, page requests and both summaries.
 
-    The lines are printed (a bounded sample per micro-batch) and also kept in
-    a table, which is returned.
+    Every line is printed by the task that made it, and also kept in a table,
+    which is returned.
     """
     from ..session import fresh_dir
     from ..streaming import topic_jobs
@@ -516,9 +516,9 @@ def console_taps(spark, data_dir):
     from ..streaming.summaries import summary_lines as render
     out = fresh_dir(spark, "console")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   console_writer(f"{out}/taps", show_rows=5),
+                   console_writer(f"{out}/taps"),
                    shuffle_partitions=state_partitions(spark))
-    summaries, _ = _summaries(spark, data_dir, with_rejects=False, console=True)
+    summaries = _summaries(spark, data_dir, console=True)
     windows = render(spark.read.parquet(f"{summaries}/summaries")).select(
         F.lit(None).cast("string").alias("topic"), F.lit(None).cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"), F.lit("summary").alias("tap"), "line")
@@ -527,7 +527,7 @@ def console_taps(spark, data_dir):
 
 def latency_anomaly_alerts(spark, data_dir):
     """5-minute page windows whose mean latency departs from the page's recent windows."""
-    out, _ = _summaries(spark, data_dir, with_rejects=False, alerts=True)
+    out = _summaries(spark, data_dir, alerts=True)
     from ..sources.tables import path_exists
     path = f"{out}/latency_alerts"
     if not path_exists(spark, path):

@@ -1,9 +1,9 @@
 """Relational dashboard: queries over the stored measurement table.
 
-Every panel reads the same time range. The panels are derived from one
+Every panel reads the same time range. A single panel aggregates the rows
+straight to its own keys. A whole refresh derives its panels from one stored
 pre-aggregate per (bucket, page, method) holding row counts and duration sums,
-so a whole refresh scans the table once (Spark reuses the pre-aggregate's
-shuffle across the union) and each panel aggregates only the small rollup.
+so it scans the table once.
 """
 
 from __future__ import annotations
@@ -43,29 +43,33 @@ def range_scan(rows: DataFrame, start, end, ts: str = "event_time",
         (F.col(partition_col) >= lo) & (F.col(partition_col) <= hi))
 
 
-def measurement_rollup(rows: DataFrame, interval, materialized: bool = True) -> DataFrame:
-    """Per (bucket, page, method): rows, non-null durations and their sum.
+def measurement_rollup(rows: DataFrame, interval, by: tuple = ("bucket", "page", "method")) -> DataFrame:
+    """Per ``by``: rows, non-null durations and their sum.
 
     Durations are summed as doubles, which is exact for integer totals below
-    2^53 and cannot overflow. The rollup is materialised (checkpointed) by
-    default: every panel reads it, so the table is scanned once.
+    2^53 and cannot overflow. The functions below accept a rollup by these
+    keys or finer ones.
     """
-    rollup = (rows.select(bucket_start(F.col("event_time"), interval).alias("bucket"),
+    return (rows.select(bucket_start(F.col("event_time"), interval).alias("bucket"),
                         "page", "method", "duration")
-            .groupBy("bucket", "page", "method")
+            .groupBy(*by)
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count("duration").alias("n_dur"),
                  F.sum(F.col("duration").cast("double")).alias("sum_dur")))
-    return materialize(rollup) if materialized else rollup
 
 
 def _mean() -> F.Column:
     return F.try_divide(F.sum("sum_dur"), F.sum("n_dur")).alias("avg_duration")
 
 
+def page_means(rollup: DataFrame) -> DataFrame:
+    """Average duration per page."""
+    return rollup.groupBy("page").agg(_mean())
+
+
 def slowest_pages_from(rollup: DataFrame) -> DataFrame:
     """Average duration per page, ranked highest first, ties by page."""
-    per_page = rollup.groupBy("page").agg(_mean())
+    per_page = page_means(rollup)
     order = [F.col("avg_duration").desc_nulls_last(), F.col("page").asc_nulls_last()]
     return global_rank(per_page, order).select("page", "avg_duration", "rank")
 
@@ -95,29 +99,29 @@ def series_status(series: DataFrame, value: str, red_from: float = 80.0) -> Data
 
 def slowest_pages(rows: DataFrame, start, end) -> DataFrame:
     """'Slowest Pages' table over a range."""
-    return slowest_pages_from(measurement_rollup(in_time_range(rows, start, end), "1 day"))
+    return slowest_pages_from(measurement_rollup(in_time_range(rows, start, end), "1 day", ("page",)))
 
 
 def latency_series(rows: DataFrame, start, end, interval) -> DataFrame:
     """'Latency' series over a range."""
-    return latency_series_from(measurement_rollup(in_time_range(rows, start, end), interval),
+    return latency_series_from(measurement_rollup(in_time_range(rows, start, end), interval, ("bucket",)),
                                start, end, interval)
 
 
 def request_count_series(rows: DataFrame, start, end, interval) -> DataFrame:
     """'Request Count' series over a range."""
-    return request_count_series_from(measurement_rollup(in_time_range(rows, start, end), interval),
+    return request_count_series_from(measurement_rollup(in_time_range(rows, start, end), interval, ("bucket",)),
                                      start, end, interval)
 
 
 def latency_by_page(rows: DataFrame, start, end, interval) -> DataFrame:
     """'Latency by Page' series over a range."""
-    return latency_by_from(measurement_rollup(in_time_range(rows, start, end), interval), "page")
+    return latency_by_from(measurement_rollup(in_time_range(rows, start, end), interval, ("bucket", "page")), "page")
 
 
 def latency_by_method(rows: DataFrame, start, end, interval) -> DataFrame:
     """'Latency by Method' series over a range."""
-    return latency_by_from(measurement_rollup(in_time_range(rows, start, end), interval), "method")
+    return latency_by_from(measurement_rollup(in_time_range(rows, start, end), interval, ("bucket", "method")), "method")
 
 
 def request_count_status(rows: DataFrame, start, end, interval, red_from: float = 80.0) -> DataFrame:
@@ -131,12 +135,12 @@ def sql_dashboard_refresh(rows: DataFrame, start, end, interval) -> DataFrame:
     Columns: panel, bucket, series, value. All panels share one scan of the
     range and one pre-aggregate.
     """
-    rollup = measurement_rollup(in_time_range(rows, start, end), interval)
+    rollup = materialize(measurement_rollup(in_time_range(rows, start, end), interval))
     nb = F.lit(None).cast("timestamp")
     ns = F.lit(None).cast("string")
     counts = request_count_series_from(rollup, start, end, interval)
     parts = [
-        slowest_pages_from(rollup).select(F.lit("slowest_pages").alias("panel"), nb.alias("bucket"),
+        page_means(rollup).select(F.lit("slowest_pages").alias("panel"), nb.alias("bucket"),
                                           F.col("page").alias("series"),
                                           F.col("avg_duration").alias("value")),
         latency_series_from(rollup, start, end, interval).select(
@@ -196,8 +200,3 @@ def bucketed(rows: DataFrame, start, end, interval, agg: str = "avg", value: str
 def order_series(series: DataFrame, by: tuple = ()) -> DataFrame:
     """Buckets ascending (then keys), as a dashboard draws them."""
     return series.orderBy("bucket", *by)
-
-
-def order_ranked(table: DataFrame) -> DataFrame:
-    """A ranked table in rank order."""
-    return table.orderBy("rank")

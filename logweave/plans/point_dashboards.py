@@ -30,22 +30,21 @@ def stored_points(points: DataFrame, start, end, measurement: str = "page") -> D
     return latest_points(chosen)
 
 
-def point_rollup(stored: DataFrame, interval) -> DataFrame:
-    """Per fine bucket, method and page: points, points with a duration, sum and count of durations.
+def point_rollup(stored: DataFrame, interval, by: tuple = ("method", "page")) -> DataFrame:
+    """Per fine bucket and the tags in ``by``: points, points with a duration, sum and count of durations.
 
     The fine bucket divides both the count interval and one minute, so every
     panel re-buckets the rollup exactly. Missing method or page tags are ''.
-    The rollup is materialised once; all panels read it.
     """
     fine = math.gcd(interval_micros(interval), interval_micros(LATENCY_INTERVAL))
     has = F.map_contains_key("fields", F.lit("duration"))
     duration = F.when(has, F.col("fields")["duration"])
-    return materialize(
+    return (
         stored.select(bucket_start(F.col("time"), fine).alias("bucket"),
                       F.coalesce(F.col("tags")["method"], F.lit("")).alias("method"),
                       F.coalesce(F.col("tags")["page"], F.lit("")).alias("page"),
                       has.alias("_has"), duration.alias("_d"))
-        .groupBy("bucket", "method", "page")
+        .groupBy("bucket", *by)
         .agg(F.count(F.lit(1)).alias("n_points"),
              F.count(F.when(F.col("_has"), 1)).alias("n_timed"),
              F.count("_d").alias("n"), F.sum(F.col("_d").cast("double")).alias("s")))
@@ -76,8 +75,8 @@ def point_latency_by_from(rollup: DataFrame, start, end, key: str) -> DataFrame:
     return _latency(rollup, start, end, (key,)).select("bucket", key, "latency")
 
 
-def _rollup(points, start, end, interval=LATENCY_INTERVAL):
-    return point_rollup(stored_points(points, start, end), interval)
+def _rollup(points, start, end, interval=LATENCY_INTERVAL, by: tuple = ()):
+    return point_rollup(stored_points(points, start, end), interval, by)
 
 
 def point_count_series(points: DataFrame, start, end, interval) -> DataFrame:
@@ -89,11 +88,11 @@ def point_latency_series(points: DataFrame, start, end) -> DataFrame:
 
 
 def point_latency_by_method(points: DataFrame, start, end) -> DataFrame:
-    return point_latency_by_from(_rollup(points, start, end), start, end, "method")
+    return point_latency_by_from(_rollup(points, start, end, by=("method",)), start, end, "method")
 
 
 def point_latency_by_page(points: DataFrame, start, end) -> DataFrame:
-    return point_latency_by_from(_rollup(points, start, end), start, end, "page")
+    return point_latency_by_from(_rollup(points, start, end, by=("page",)), start, end, "page")
 
 
 def point_count_status(points: DataFrame, start, end, interval, red_from: float = 80.0) -> DataFrame:
@@ -102,7 +101,7 @@ def point_count_status(points: DataFrame, start, end, interval, red_from: float
 
 def point_dashboard_refresh(points: DataFrame, start, end, interval) -> DataFrame:
     """One refresh of the time-series dashboard as one long table."""
-    rollup = _rollup(points, start, end, interval)
+    rollup = materialize(_rollup(points, start, end, interval, ("method", "page")))
     nb = F.lit(None).cast("timestamp")
     ns = F.lit(None).cast("string")
     counts = point_count_series_from(rollup, start, end, interval)

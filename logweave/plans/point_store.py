@@ -31,6 +31,7 @@ def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None
                    .select("write_seq", "measurement", "time", "tags", "fields"))
         writes = current.unionByName(writes)
     merged = latest_points(writes).withColumn(DATE_COLUMN, utc_date(F.col("time")))
+    merged = merged.hint("rebalance", DATE_COLUMN)      # few files per date
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(DATE_COLUMN).parquet(store))
 

@@ -53,12 +53,14 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir`` from the session (on a cluster this names a
-    shared file system). Only when it is unset, as in local tests, a fresh
-    local folder is created and registered.
+    shared file system). Only a local session may leave it unset; a fresh local
+    folder is created and registered then.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not sc.master.startswith("local[") and sc.master != "local":
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="logweave-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if not sc.getCheckpointDir():

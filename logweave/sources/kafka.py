@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import path_exists
+
 RECORD_SCHEMA = T.StructType([
     T.StructField("key", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -25,11 +27,16 @@ RECORD_KEY = ["topic", "partition", "offset"]
 
 def read_kafka_records(spark: SparkSession, servers: str, topic: str, start: str = "latest",
                        streaming: bool = True, min_partitions: int | None = None,
-                       options: dict | None = None) -> DataFrame:
-    """Records of a Kafka topic, key and value decoded as UTF-8 strings."""
+                       max_records_per_trigger: int = 50_000_000, options: dict | None = None) -> DataFrame:
+    """Records of a Kafka topic, key and value decoded as UTF-8 strings.
+
+    A stream takes a backlog ``max_records_per_trigger`` records at a time.
+    """
     reader = spark.readStream if streaming else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", start))
+    if streaming:
+        reader = reader.option("maxOffsetsPerTrigger", max_records_per_trigger)
     if min_partitions:
         reader = reader.option("minPartitions", min_partitions)
     for k, v in (options or {}).items():
@@ -46,8 +53,7 @@ def read_kafka_lines(spark: SparkSession, servers: str, topic: str, start: str =
 
 
 def read_topic_folder(spark: SparkSession, location: str, file_glob: str | None = None,
-                      streaming: bool = True, max_files_per_trigger: int | None = None,
-                      partitions: int | None = None) -> DataFrame:
+                      streaming: bool = True, max_files_per_trigger: int = 1000) -> DataFrame:
     """Records from a folder of Parquet files in the Kafka source's shape.
 
     Streaming reads each file once, in arrival order, and remembers progress
@@ -58,11 +64,9 @@ def read_topic_folder(spark: SparkSession, location: str, file_glob: str | None
     reader = reader.schema(RECORD_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
-    if streaming and max_files_per_trigger:
+    if streaming:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    records = reader.parquet(location)
-    # Like the Kafka source's minPartitions: spread few large files over more tasks.
-    return records.repartition(partitions) if partitions else records
+    return reader.parquet(location)
 
 
 def topic_lines(records: DataFrame) -> DataFrame:
@@ -91,10 +95,14 @@ def write_topic_folder(records: DataFrame, location: str, topic: str, headers: t
 
     Offsets follow each writing task's order and are unique and increasing
     per task, like a producer appending to a partition; records that one
-    task writes to a partition keep their order. ``headers`` columns are
+    task writes to a partition keep their order. They go on from the highest
+    offset in the folder, so publish one batch at a time. ``headers`` columns are
     stored beside each record, as Kafka record headers would be.
     """
+    spark, start = records.sparkSession, 0
+    if path_exists(spark, location):
+        start = (spark.read.schema(RECORD_SCHEMA).parquet(location).agg(F.max("offset")).first()[0] or 0) + 1
     out = records.select(*headers, "key", "value", F.lit(topic).alias("topic"), F.col("partition").cast("int"),
-                         F.monotonically_increasing_id().alias("offset"),
+                         (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
                          F.current_timestamp().alias("timestamp"))
     out.write.mode("append").parquet(location)

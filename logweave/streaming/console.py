@@ -1,57 +1,42 @@
-"""Console taps: parsed events and requests rendered as text while a job runs."""
+"""Console taps: parsed events and requests printed as text while a job runs."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import wall_clock
 from ..operators import parsing as P
 from ..sources.kafka import RECORD_KEY
 from .sinks import append_new
 
 
-def event_line(events: DataFrame) -> F.Column:
-    """A log event as one line of text."""
-    return F.format_string("LogPoint{logTime=%s, eventTime=%s, level=%s, pid=%s, thread=%s, class=%s, msg=%s}",
-                           F.date_format("log_time", "yyyy-MM-dd HH:mm:ss.SSS"),
-                           F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSS"),
-                           "level", "pid", "thread", "class_name", "msg")
-
-
-def request_line(requests: DataFrame) -> F.Column:
-    """A page request as one line of text."""
-    return F.format_string("PageRequest{eventTime=%s, method=%s, page=%s, duration=%d}",
-                           F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSS"),
-                           "method", "page", "duration")
+def json_line(rows: DataFrame, leave_out: tuple = ()) -> Column:
+    """A row's own columns as one line of JSON."""
+    return F.to_json(F.struct(*[c for c in rows.columns if c not in leave_out]))
 
 
 def tap_lines(records: DataFrame) -> DataFrame:
     """Console lines for the events and requests of a batch of topic records."""
     lines = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
     events = P.valid_logs(P.parse_logs(lines))
-    reqs = P.valid_requests(P.parse_requests(P.request_events(events)))
-    return (events.select(*RECORD_KEY, F.lit("event").alias("tap"), event_line(events).alias("line"))
-            .unionByName(reqs.select(*RECORD_KEY, F.lit("request").alias("tap"),
-                                     request_line(reqs).alias("line"))))
+    reqs = P.valid_requests(P.parse_requests(P.request_events(events))).select(*RECORD_KEY, "event_time", "method", "page", "duration")
+    return (events.select(*RECORD_KEY, F.lit("event").alias("tap"), json_line(events, RECORD_KEY).alias("line"))
+            .unionByName(reqs.select(*RECORD_KEY, F.lit("request").alias("tap"), json_line(reqs, RECORD_KEY).alias("line"))))
+
 
+def print_lines(rows: DataFrame) -> None:
+    """Print the column ``line`` of every row, each task to its own standard output."""
+    def show(part) -> None:
+        for row in part:
+            print(row.line, flush=True)
+    rows.select("line").foreachPartition(show)
 
-def console_writer(table: str | None = None, show_rows: int = 20):
-    """foreachBatch function: print a bounded sample of tap lines; optionally keep them all."""
+
+def console_writer(table: str | None = None):
+    """foreachBatch function: print all tap lines; optionally keep them in a table."""
     def write(batch: DataFrame, batch_id: int) -> None:
         taps = tap_lines(batch.dropDuplicates(RECORD_KEY))
-        if show_rows:
-            taps.select(wall_clock().alias("printed_at"), "line").show(show_rows, truncate=False)
+        print_lines(taps)
         if table:
             append_new(taps, table, [*RECORD_KEY, "tap"], "offset", group_col="partition")
     return write
-
-
-def start_console(stream: DataFrame, checkpoint: str, rows: int = 20, output_mode: str = "append",
-                  processing_time: str | None = None):
-    """Print a stream to the console with Spark's console sink (for watching a job)."""
-    writer = (stream.writeStream.format("console").option("numRows", rows).option("truncate", "false")
-              .option("checkpointLocation", checkpoint).outputMode(output_mode))
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()

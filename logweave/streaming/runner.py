@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -50,35 +48,8 @@ def _start(stream, checkpoint, foreach_batch, output_mode, available_now, proces
     return writer.start(path) if path else writer.start()
 
 
-def run_to_end(query: StreamingQuery) -> list[dict]:
-    """Wait for an available-now query to finish; return its progress reports."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an available-now query to finish; raise if it failed."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return [_as_dict(p) for p in query.recentProgress]
-
-
-def _as_dict(progress) -> dict:
-    if isinstance(progress, dict):
-        return progress
-    text = progress.json
-    return json.loads(text() if callable(text) else text)
-
-
-def dropped_by_watermark(progress: list) -> list[dict]:
-    """Per micro-batch: watermark and rows dropped as late.
-
-    A late row is dropped by the first stateful operator it meets, so the
-    drops of all operators add up to the late rows of the batch.
-    """
-    out = []
-    for p in progress:
-        p = _as_dict(p)
-        ops = p.get("stateOperators") or []
-        out.append({
-            "batch_id": p.get("batchId"),
-            "watermark": (p.get("eventTime") or {}).get("watermark"),
-            "input_rows": p.get("numInputRows", 0),
-            "late_rows_dropped": sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops),
-        })
-    return out

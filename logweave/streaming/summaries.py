@@ -1,10 +1,11 @@
 """Windowed log-volume and page-latency summaries on a stream.
 
-One streaming aggregation serves both summaries. Every log event enters it
-keyed by (window end, page), with a null page for events that are not valid
-requests, so non-request events advance the watermark and close page windows
-too. Closed windows are appended: the page-latency rows are the groups with a
-page, log volume is their roll-up per window.
+Two queries share the work. The first parses every topic record once and lands
+the result through Spark's exactly-once file sink: events in narrow form,
+rejected lines and requests with their text and reason. The second aggregates
+the landed events per (window, request or not, page) and appends windows as
+they close; log volume is the roll-up of these groups. Events that are no
+requests take part, so they close page windows too.
 
 The watermark sits on the window end with a delay of one window. Since
 windows are epoch-aligned, that closes a window exactly when an event at or
@@ -14,7 +15,7 @@ and lets the per-record de-duplication state expire with its window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.columns import bucket_start, interval_micros, time_of_day
@@ -22,68 +23,53 @@ from ..operators import parsing as P
 from ..sources.kafka import RECORD_KEY
 from ..sources.tables import path_exists
 from . import runner
+from .console import print_lines
 from .sinks import append_new
 
 SUMMARY_COLUMNS = ["summary", "window_start", "window_end", "page", "event_count", "min_log_time",
                    "max_log_time", "min_duration", "max_duration"]
 
+# Columns of the landed records. ``event_time`` is null for rejected lines; a
+# rejected request is an event all the same, and has a reject reason.
+PARSED_SCHEMA = ("topic string, partition int, offset bigint, log_time timestamp, event_time timestamp, level string, "
+                 "window_end timestamp, is_request boolean, page string, duration bigint, kind string, text string, "
+                 "reject_reason string")
 
-# Columns of the narrow keyed events that the summaries aggregate.
-KEYED_SCHEMA = ("topic string, partition int, offset bigint, log_time timestamp, level string, "
-                "window_end timestamp, page string, duration bigint")
 
-
-def _flag_requests(events: DataFrame) -> DataFrame:
-    """Events with ``_is_request`` and the request extraction (method, page, duration, reason)."""
-    return P.parse_requests(events.withColumn("_is_request", F.col("msg").rlike(P.REQUEST_MESSAGE_SHAPE)))
-
-
-def _keyed(reqs: DataFrame, size) -> DataFrame:
-    step = interval_micros(size)
-    ok = F.col("_is_request") & F.col("reject_reason").isNull()
-    start = bucket_start(F.col("event_time"), size)
-    return reqs.select(*RECORD_KEY, "log_time", "level",
-                       F.timestamp_micros(F.unix_micros(start) + F.lit(step)).alias("window_end"),
-                       F.when(ok, F.col("page")).alias("page"),
-                       F.when(ok, F.col("duration")).alias("duration"))
-
-
-def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
-    """Parsed log events with their window end and, for valid requests, page and duration."""
+def parsed_records(records: DataFrame, size="5 minutes") -> DataFrame:
+    """Each record with a value in the form of ``PARSED_SCHEMA``, parsed once."""
     lines = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
-    return _keyed(_flag_requests(P.valid_logs(P.parse_logs(lines))), size)
-
+    parsed = P.parse_logs(lines, keep_value=True).withColumnRenamed("reject_reason", "_line_reason")
+    parsed = P.parse_requests(parsed.withColumn("_shaped", F.coalesce(F.col("msg").rlike(P.REQUEST_MESSAGE_SHAPE), F.lit(False))))
+    bad_line = F.col("_line_reason").isNotNull()
+    bad_request = F.col("_shaped") & F.col("reject_reason").isNotNull()
+    valid = F.col("_shaped") & F.col("reject_reason").isNull()
+    end = F.timestamp_micros(F.unix_micros(bucket_start(F.col("event_time"), size)) + F.lit(interval_micros(size)))
+    return parsed.select(
+        *RECORD_KEY, "log_time", "event_time", "level", end.alias("window_end"), valid.alias("is_request"),
+        F.when(valid, F.col("page")).alias("page"), F.when(valid, F.col("duration")).alias("duration"),
+        F.when(bad_line, "line").when(bad_request, "request").alias("kind"),
+        F.when(bad_line, F.col("value")).when(bad_request, F.col("msg")).alias("text"),
+        F.coalesce("_line_reason", F.when(bad_request, F.col("reject_reason"))).alias("reject_reason"))
 
-def with_event_time(events: DataFrame, delay="0 seconds") -> DataFrame:
-    """Event time with a watermark allowing ``delay`` of disorder (plain form).
 
-    The summaries below use the equivalent watermark on the window end.
-    """
-    return events.withWatermark("event_time", delay)
+def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:
+    """The log events among the records, with their window end."""
+    return parsed_records(records, size).filter(F.col("event_time").isNotNull())
 
 
-def window_groups(records: DataFrame, size="5 minutes", dedupe: bool = True,
-                  extra_windows: int = 0) -> DataFrame:
-    """Streaming aggregate per (window, page-or-null), emitted once per closed window.
+def aggregate_windows(events: DataFrame, size="5 minutes", extra_windows: int = 0) -> DataFrame:
+    """Streaming aggregate per (window, request or not, page), emitted once per closed window.
 
-    ``dedupe`` drops repeated (topic, partition, offset) records; its state
-    holds the keys of the open windows only. A live Kafka source never
-    repeats an offset within one query, so it may be turned off there.
-    ``extra_windows`` keeps each window open for that many more windows, to
-    accept more disorder (0 matches a zero-delay event-time watermark).
+    Repeated (topic, partition, offset) records count once; the state holds
+    the keys of the open windows only. ``extra_windows`` keeps each window
+    open for that many more windows, to accept more disorder (0 matches a
+    zero-delay event-time watermark).
     """
-    return aggregate_windows(keyed_events(records, size), size, dedupe, extra_windows)
-
-
-def aggregate_windows(keyed: DataFrame, size="5 minutes", dedupe: bool = True,
-                      extra_windows: int = 0) -> DataFrame:
-    """The stateful part of :func:`window_groups`, over keyed events."""
-    delay = f"{interval_micros(size) * (1 + extra_windows)} microseconds"
-    keyed = keyed.withWatermark("window_end", delay)
-    if dedupe:
-        keyed = keyed.dropDuplicates([*RECORD_KEY, "window_end"])
     step = interval_micros(size)
-    return (keyed.groupBy("window_end", "page")
+    events = (events.withWatermark("window_end", f"{step * (1 + extra_windows)} microseconds")
+              .dropDuplicates([*RECORD_KEY, "window_end"]))
+    return (events.groupBy("window_end", "is_request", "page")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.min("log_time").alias("min_log_time"), F.max("log_time").alias("max_log_time"),
                  F.min("duration").alias("min_duration"), F.max("duration").alias("max_duration"),
@@ -100,23 +86,22 @@ def split_summaries(groups: DataFrame) -> DataFrame:
                       F.lit(None).cast("string").alias("page"), "event_count", "min_log_time", "max_log_time",
                       F.lit(None).cast("bigint").alias("min_duration"),
                       F.lit(None).cast("bigint").alias("max_duration")))
-    latency = groups.filter(F.col("page").isNotNull()).select(
+    latency = groups.filter("is_request").select(
         F.lit("page_latency").alias("summary"), "window_start", "window_end", "page", "event_count",
         F.lit(None).cast("timestamp").alias("min_log_time"), F.lit(None).cast("timestamp").alias("max_log_time"),
         "min_duration", "max_duration")
     return volume.unionByName(latency)
 
 
-def summary_writer(table: str, groups_table: str | None = None, console: bool = False,
-                   alerts_table: str | None = None):
+def summary_writer(table: str, groups_table: str, console: bool = False, alerts_table: str | None = None):
     """foreachBatch function: append closed windows to the summary table once.
 
     A replayed batch re-emits the same windows; the append skips keys already
-    stored. ``groups_table`` also keeps the raw window groups (with duration
+    stored. ``groups_table`` keeps the window groups themselves (with duration
     sums); with ``alerts_table`` slow page windows are flagged against them.
     """
     anomalies = None
-    if alerts_table and groups_table:
+    if alerts_table:
         from .alerts import latency_anomaly_writer
         anomalies = latency_anomaly_writer(groups_table, alerts_table)
 
@@ -128,11 +113,10 @@ def summary_writer(table: str, groups_table: str | None = None, console: bool =
             out = split_summaries(batch).withColumn("page_key", F.coalesce("page", F.lit("")))
             append_new(out, table, ["summary", "window_start", "page_key"], "window_start",
                        group_col="summary")
-            if groups_table:
-                append_new(batch.withColumn("page_key", F.coalesce("page", F.lit(""))), groups_table,
-                           ["window_end", "page_key"], "window_end")
+            append_new(batch.withColumn("page_key", F.coalesce("page", F.lit(""))), groups_table,
+                       ["window_end", "is_request", "page_key"], "window_end")
             if console:
-                summary_lines(out).show(20, truncate=False)
+                print_lines(summary_lines(out))
         finally:
             batch.unpersist()
     return write
@@ -152,104 +136,64 @@ def summary_lines(summaries: DataFrame) -> DataFrame:
                             F.when(F.col("summary") == "log_volume", volume).otherwise(latency).alias("line"))
 
 
-def rejects_writer(table: str):
-    """foreachBatch function: quarantine rejected lines and requests with reasons, once."""
-    from .topic_jobs import measurement_rows
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rejects = measurement_rows(batch.dropDuplicates(RECORD_KEY))["rejects"].filter(
-            F.col("kind") != "measurement")
-        append_new(rejects, table, [*RECORD_KEY, "kind"], "offset", group_col="partition")
-    return write
-
-
-def keyed_lander(keyed_dir: str, rejects_table: str, size="5 minutes"):
-    """foreachBatch function: parse a batch of records once, then land both outputs.
-
-    Narrow keyed events go to ``keyed_dir/batch_id=<id>`` (a replayed batch
-    rewrites its own folder) and rejected lines and requests are quarantined
-    once, with reasons.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.dropDuplicates(RECORD_KEY).filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value")
-        parsed = P.parse_logs(lines, keep_value=True).persist()
-        reqs = _flag_requests(P.valid_logs(parsed).drop("value")).persist()
-        try:
-            line_rejects = P.log_rejects(parsed).select(*RECORD_KEY, F.lit("line").alias("kind"),
-                                                         F.col("value").alias("text"), "reject_reason")
-            req_rejects = reqs.filter(F.col("_is_request") & F.col("reject_reason").isNotNull()).select(
-                *RECORD_KEY, F.lit("request").alias("kind"), F.col("msg").alias("text"), "reject_reason")
-            append_new(line_rejects.unionByName(req_rejects), rejects_table, [*RECORD_KEY, "kind"], "offset",
-                       group_col="partition")
-            _keyed(reqs, size).write.mode("overwrite").parquet(f"{keyed_dir}/batch_id={batch_id}")
-        finally:
-            reqs.unpersist()
-            parsed.unpersist()
-    return write
-
-
-def run_summaries(records_stream, out_dir: str, size="5 minutes", with_rejects: bool = True,
-                  available_now: bool = True, console: bool = False, alerts: bool = False,
-                  state_partitions: int | None = None, parse_once: bool = False) -> dict:
-    """Run the windowed summaries job (and its reject quarantine) from a topic stream.
+def run_summaries(records_stream, out_dir: str, size="5 minutes", available_now: bool = True,
+                  console: bool = False, alerts: bool = False, extra_windows: int = 0,
+                  state_partitions: int | None = None) -> list:
+    """Run the windowed summaries job from a topic stream.
 
     ``records_stream`` is a function returning a fresh streaming DataFrame of
-    topic records. Results land under ``out_dir``: ``summaries``, ``groups``,
-    ``rejects``, ``late_drops`` (per micro-batch: watermark and log events
-    dropped as late) and the checkpoints. ``state_partitions`` sizes the
-    state of a new job (see :func:`runner.start`). Returns the late-drop reports.
-
-    With ``parse_once`` the topic is read and parsed by one stateless query
-    that lands narrow keyed events (and the rejects); the stateful query
-    aggregates those. Late-data cut-offs then follow the landed batches.
+    topic records. Results land under ``out_dir``: ``parsed`` (see
+    ``PARSED_SCHEMA``), ``summaries``, ``groups``, optionally
+    ``latency_alerts``, and the checkpoints. :func:`rejects` and
+    :func:`late_counts` read the rest of the job's outcome from these.
+    ``extra_windows`` is the delay allowed for disorder, in windows.
+    ``state_partitions`` sizes the state of a new job (see :func:`runner.start`).
+    Returns the queries, which are still running unless ``available_now``.
     """
-    if parse_once:
-        return _run_parse_once(records_stream, out_dir, size, available_now, console, alerts, state_partitions)
-    groups = window_groups(records_stream(), size)
-    spark = groups.sparkSession
-    query = runner.start(groups, f"{out_dir}/_checkpoints/summaries",
-                         foreach_batch=summary_writer(f"{out_dir}/summaries", f"{out_dir}/groups", console,
-                                                      f"{out_dir}/latency_alerts" if alerts else None),
-                         available_now=available_now, state_partitions=state_partitions)
-    queries = [query]
-    if with_rejects:
-        queries.append(runner.start(records_stream(), f"{out_dir}/_checkpoints/rejects",
-                                    foreach_batch=rejects_writer(f"{out_dir}/rejects"),
-                                    available_now=available_now, state_partitions=state_partitions))
-    if not available_now:
-        return {"queries": queries}
-    reports = [runner.run_to_end(q) for q in queries]
-    late = runner.dropped_by_watermark(reports[0])
-    if late:
-        schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
-        (spark.createDataFrame([(r["batch_id"], r["watermark"], r["input_rows"], r["late_rows_dropped"])
-                                for r in late], schema)
-         .write.mode("append").parquet(f"{out_dir}/late_drops"))
-    return {"late": late}
-
-
-def _run_parse_once(records_stream, out_dir, size, available_now, console, alerts, state_partitions) -> dict:
-    keyed_dir = f"{out_dir}/keyed"
-    records = records_stream()
-    spark = records.sparkSession
-    land = runner.start(records, f"{out_dir}/_checkpoints/land",
-                        foreach_batch=keyed_lander(keyed_dir, f"{out_dir}/rejects", size),
-                        available_now=available_now, state_partitions=state_partitions)
+    parsed = parsed_records(records_stream(), size)
+    spark = parsed.sparkSession
+    land = runner.start(parsed, f"{out_dir}/_checkpoints/land", sink_format="parquet", path=f"{out_dir}/parsed",
+                        available_now=available_now)
     if available_now:
         runner.run_to_end(land)
-        if not path_exists(spark, keyed_dir):
-            return {"late": []}
-    keyed = spark.readStream.schema(KEYED_SCHEMA + ", batch_id int").parquet(keyed_dir).drop("batch_id")
-    query = runner.start(aggregate_windows(keyed, size), f"{out_dir}/_checkpoints/summaries",
+    events = spark.readStream.schema(PARSED_SCHEMA).parquet(f"{out_dir}/parsed").filter(F.col("event_time").isNotNull())
+    query = runner.start(aggregate_windows(events, size, extra_windows), f"{out_dir}/_checkpoints/summaries",
                          foreach_batch=summary_writer(f"{out_dir}/summaries", f"{out_dir}/groups", console,
                                                       f"{out_dir}/latency_alerts" if alerts else None),
                          available_now=available_now, state_partitions=state_partitions)
-    if not available_now:
-        return {"queries": [land, query]}
-    late = runner.dropped_by_watermark(runner.run_to_end(query))
-    if late:
-        schema = "batch_id bigint, watermark string, input_rows bigint, late_rows_dropped bigint"
-        (spark.createDataFrame([(r["batch_id"], r["watermark"], r["input_rows"], r["late_rows_dropped"])
-                                for r in late], schema)
-         .write.mode("append").parquet(f"{out_dir}/late_drops"))
-    return {"late": late}
+    if available_now:
+        runner.run_to_end(query)
+    return [land, query]
+
+
+def read_parsed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The landed records of a summaries job, each (topic, partition, offset) once."""
+    return spark.read.schema(PARSED_SCHEMA).parquet(f"{out_dir}/parsed").dropDuplicates(RECORD_KEY)
+
+
+def rejects(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Lines and requests that a summaries job rejected: ``kind``, ``text`` and ``reject_reason``."""
+    return read_parsed(spark, out_dir).filter(F.col("reject_reason").isNotNull()) \
+        .select(*RECORD_KEY, "kind", "text", "reject_reason")
+
+
+def late_counts(spark: SparkSession, out_dir: str, extra_windows: int = 0, size="5 minutes") -> DataFrame:
+    """Per summary: events of closed windows, how many were counted, and how many came too late.
+
+    Computed from what the job stored, so it covers the job's whole life,
+    counts copies of a record once, and tells late requests from other late
+    events. While the job runs, windows that closed but are not stored yet
+    show up as late; the next call corrects that.
+    """
+    events = read_parsed(spark, out_dir).filter(F.col("event_time").isNotNull())
+    newest = events.agg(F.max("window_end")).first()[0]
+    closed = F.unix_micros("window_end") <= F.unix_micros(F.lit(newest)) - F.lit(interval_micros(size) * (1 + extra_windows))
+    seen = events.filter(closed).agg(F.count("*").alias("log_volume"), F.count_if("is_request").alias("page_latency"))
+    counted = {}
+    if path_exists(spark, f"{out_dir}/summaries"):
+        stored = spark.read.parquet(f"{out_dir}/summaries").groupBy("summary").agg(F.sum("event_count").alias("n"))
+        counted = {r["summary"]: r["n"] for r in stored.collect()}
+    rows = [F.struct(F.lit(s).alias("summary"), F.col(s).alias("event_count"), F.lit(counted.get(s, 0)).cast("long").alias("counted"))
+            for s in ("log_volume", "page_latency")]
+    return seen.select(F.explode(F.array(*rows)).alias("r")).select("r.*") \
+        .withColumn("late_count", F.col("event_count") - F.col("counted"))

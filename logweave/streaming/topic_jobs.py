@@ -15,10 +15,10 @@ from ..functions.columns import utc_date
 from ..operators import parsing as P
 from ..operators.points import latest_in_batch, line_protocol
 from ..operators.shaping import split_measurements, to_measurements, to_points
-from ..sources.jdbc import load_measurements_jdbc
+from ..sources.jdbc import load_measurements_once
 from ..sources.kafka import RECORD_KEY, topic_lines
 from . import runner
-from .sinks import append_new
+from .sinks import append_new, first_deliveries
 
 SOURCE = ["source_partition", "source_offset"]
 
@@ -56,19 +56,27 @@ def error_events(records: DataFrame, level: str = "ERROR") -> DataFrame:
         *SOURCE, "key", "value", "event_time")
 
 
-def error_router(alert_table: str, level: str = "ERROR", kafka: dict | None = None):
+def kafka_publisher(servers: str, topic: str):
+    """A ``send`` function that publishes rows to a topic: ``key`` if they have one, and ``value`` or the row as JSON."""
+    from ..sources.kafka import write_kafka_lines
+    from .console import json_line
+
+    def send(rows: DataFrame) -> None:
+        key = F.col("key") if "key" in rows.columns else F.lit(None).cast("string")
+        value = F.col("value") if "value" in rows.columns else json_line(rows)
+        write_kafka_lines(rows.select(key.alias("key"), value.alias("value")), servers, topic)
+    return send
+
+
+def error_router(alert_table: str, level: str = "ERROR", send=None):
     """foreachBatch function: route ERROR events to an alert topic.
 
-    With ``kafka`` ({"servers": ..., "topic": ...}) the records are also
-    published to a Kafka topic (the Kafka sink itself is at-least-once); the
-    alert table is keyed by source record and appended exactly once.
+    The alert table is keyed by source record and appended exactly once;
+    ``send`` (see :func:`kafka_publisher`) gets the records that are new to it.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        alerts = error_events(_distinct(batch), level)
-        if kafka:
-            from ..sources.kafka import write_kafka_lines
-            write_kafka_lines(alerts, kafka["servers"], kafka["topic"])
-        append_new(alerts, alert_table, SOURCE, "source_offset", group_col="source_partition")
+        append_new(error_events(_distinct(batch), level), alert_table, SOURCE, "source_offset",
+                   group_col="source_partition", send=send)
     return write
 
 
@@ -94,21 +102,18 @@ def measurement_loader(table: str, rejects_table: str, jdbc: dict | None = None)
 
     The table is partitioned by event_date and keeps the source partition and
     offset of each row, which makes the append exactly-once. With ``jdbc``
-    ({"url": ..., "table": ...}) the same valid rows are also appended over
-    JDBC by plain inserts in batches of 1,000 (at-least-once on replay).
+    ({"url": ..., "table": ...}) the rows that are new to the table are also
+    appended over JDBC, each micro-batch in one transaction that happens once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = _distinct(batch).persist()
-        try:
-            out = measurement_rows(batch)
-            valid = _sourced(out["valid"].drop("topic"))
-            append_new(valid, table, SOURCE, "source_offset", group_col="source_partition",
-                       partition_by=("event_date",))
-            append_new(out["rejects"], rejects_table, [*RECORD_KEY, "kind"], "offset", group_col="partition")
-            if jdbc:
-                load_measurements_jdbc(out["valid"], jdbc["url"], jdbc["table"])
-        finally:
-            batch.unpersist()
+        parsed = _distinct(batch).filter(F.col("value").isNotNull())
+        out = measurement_rows(parsed)
+        send = None
+        if jdbc:
+            send = lambda new: load_measurements_once(new, jdbc["url"], jdbc["table"], batch_id)
+        append_new(_sourced(out["valid"].drop("topic")), table, SOURCE, "source_offset", group_col="source_partition",
+                   partition_by=("event_date",), send=send)
+        append_new(out["rejects"], rejects_table, [*RECORD_KEY, "kind"], "offset", group_col="partition")
     return write
 
 
@@ -119,21 +124,38 @@ def point_writes(records: DataFrame) -> DataFrame:
     return latest_in_batch(pts.withColumn("_order", F.struct("offset", "partition")), "_order").drop("_order")
 
 
-def point_exporter(export_dir: str):
+def point_exporter(export_dir: str, ledger: str, unwritable_table: str | None = None, send=None):
     """foreachBatch function: export the batch's points as text-protocol lines.
 
     Collisions are resolved inside the batch first (highest offset wins). Each
-    batch overwrites its own folder, so a replayed batch rewrites the same file.
+    batch overwrites its own folder, so a replayed batch rewrites the same
+    file. Records delivered before, noted under ``ledger``, are left out, so a
+    late copy never overwrites a newer value.
+
+    The protocol cannot hold a tag that ends in a backslash; such points go to
+    ``unwritable_table``. ``send`` also gets the exported points, e.g. to
+    write them to a live store, which may see them again after a failure.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        pts = point_writes(_distinct(batch))
-        pts.select(line_protocol(pts).alias("value")).write.mode("overwrite").text(
-            f"{export_dir}/batch_id={batch_id}")
+        records = first_deliveries(batch, ledger, batch_id)
+        pts = point_writes(records).persist()
+        try:
+            bad = F.exists(F.map_values("tags"), lambda v: v.endswith("\\"))
+            good = pts.filter(~bad)
+            good.select(line_protocol(good).alias("value")).write.mode("overwrite").text(
+                f"{export_dir}/batch_id={batch_id}")
+            if unwritable_table:
+                pts.filter(bad).write.mode("overwrite").parquet(f"{unwritable_table}/batch_id={batch_id}")
+            if send:
+                send(good)
+        finally:
+            pts.unpersist()
+            records.unpersist()
     return write
 
 
 def run(stream: DataFrame, checkpoint: str, writer, available_now: bool = True,
-        processing_time: str | None = None, shuffle_partitions: int | None = None) -> list[dict]:
+        processing_time: str | None = None, shuffle_partitions: int | None = None) -> None:
     """Run a foreachBatch job; with ``available_now`` wait until caught up.
 
     Micro-batches run without adaptive execution, so ``shuffle_partitions``
@@ -141,4 +163,5 @@ def run(stream: DataFrame, checkpoint: str, writer, available_now: bool = True,
     """
     query = runner.start(stream, checkpoint, foreach_batch=writer, available_now=available_now,
                          processing_time=processing_time, state_partitions=shuffle_partitions)
-    return runner.run_to_end(query) if available_now else []
+    if available_now:
+        runner.run_to_end(query)

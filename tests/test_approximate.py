@@ -63,7 +63,7 @@ def test_flag_outliers_against_brute_force(spark):
     counts = [10, 12, 11, 9, 10, 11, 10, 50, 12, 11]
     series = spark.createDataFrame([(base + dt.timedelta(minutes=5 * i), "ERROR", c) for i, c in enumerate(counts)],
                                    "window_end timestamp, level string, event_count bigint")
-    flagged = [r.event_count for r in flag_outliers(series, "level", "window_end", "event_count",
+    flagged = [r.event_count for r in flag_outliers(series, "level", "event_count",
                                                     history=12, sigmas=3.0, floor=10.0).collect()]
     expected = []
     for i, c in enumerate(counts):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from logweave.sources.kafka import read_topic_folder
 from logweave.sources.points import store_content
 from logweave.streaming import topic_jobs
-from logweave.streaming.summaries import run_summaries
+from logweave.streaming.summaries import late_counts, rejects, run_summaries
 
 DAY = dt.datetime(2024, 1, 1)
 SCHEMA = pa.schema([("key", pa.string()), ("value", pa.string()), ("topic", pa.string()),
@@ -46,16 +46,43 @@ def _volume(spark, out):
     return sorted((r.window_start, r.event_count) for r in df.collect())
 
 
-def test_late_rows_follow_the_watermark(spark, scratch):
-    topic = f"{scratch}/topic"
-    minutes = [(3, 0), (4, 0), (1, 0), (6, 0), (2, 0), (2, 30), (11, 0)]
-    for i, (m, s) in enumerate(minutes):
-        write_records(topic, f"r{i}", [(0, i, line(DAY + dt.timedelta(minutes=m, seconds=s)))], i)
-    report = run_summaries(stream(spark, topic), f"{scratch}/out", with_rejects=False)
-    assert _volume(spark, f"{scratch}/out") == [(DAY, 4), (DAY + dt.timedelta(minutes=5), 1)]
-    assert sum(r["late_rows_dropped"] for r in report["late"]) == 1
-    stored = spark.read.parquet(f"{scratch}/out/late_drops")
-    assert stored.groupBy().sum("late_rows_dropped").first()[0] == 1
+def _late(spark, out):
+    return {r.summary: r.late_count for r in late_counts(spark, out).collect()}
+
+
+def deliver(spark, scratch, deliveries, **options) -> str:
+    """Run the summaries job after each delivery of (offset, line) records; return its folder."""
+    topic, out = f"{scratch}/topic", f"{scratch}/out"
+    for i, records in enumerate(deliveries):
+        write_records(topic, f"r{i}", [(0, o, v) for o, v in records], i)
+        run_summaries(stream(spark, topic), out, **options)
+    return out
+
+
+def minute(m: float, msg: str = "Cache refreshed") -> str:
+    return line(DAY + dt.timedelta(minutes=m), msg)
+
+
+def test_late_events_are_told_from_late_copies_and_late_requests(spark, scratch):
+    request = "Method: GET Resource: /a Duration: 5"
+    out = deliver(spark, scratch, [
+        [(0, minute(3)), (1, minute(4, request)), (2, minute(1)), (3, minute(6))],
+        [(0, minute(3)), (4, minute(2)), (5, minute(11))],      # a copy and an event of a closed window
+        [(6, minute(2.5, request)), (1, minute(4, request))]])
+    assert _volume(spark, out) == [(DAY, 3), (DAY + dt.timedelta(minutes=5), 1)]
+    assert _late(spark, out) == {"log_volume": 2, "page_latency": 1}
+
+
+def test_a_delay_keeps_windows_open(spark, scratch):
+    out = deliver(spark, scratch, [[(0, minute(3)), (1, minute(6))], [(2, minute(2)), (3, minute(11))], [(4, minute(16))]], extra_windows=1)
+    assert _volume(spark, out) == [(DAY, 2), (DAY + dt.timedelta(minutes=5), 1)]
+    assert {r.late_count for r in late_counts(spark, out, extra_windows=1).collect()} == {0}
+
+
+def test_requests_without_a_page_are_kept_apart_from_other_events(spark, scratch):
+    out = deliver(spark, scratch, [[(0, minute(1)), (1, minute(2)), (2, minute(3, "Method: GET Resource:  Duration: 5")), (3, minute(6))]])
+    groups = spark.read.parquet(f"{out}/groups").collect()
+    assert sorted((r.is_request, r.page_key, r.event_count) for r in groups) == [(False, "", 2), (True, "", 1)]
 
 
 def test_restart_resumes_without_loss_or_double_count(spark, scratch):
@@ -121,7 +148,7 @@ def test_point_export_keeps_latest_offset(spark, scratch):
               line(t, "Method: GET Resource:  Duration: 3")]
     write_records(topic, "r0", [(0, 10 + i, v) for i, v in enumerate(values)], 0)
     export = f"{scratch}/export"
-    topic_jobs.run(read_topic_folder(spark, topic), f"{scratch}/cp", topic_jobs.point_exporter(export))
+    topic_jobs.run(read_topic_folder(spark, topic), f"{scratch}/cp", topic_jobs.point_exporter(export, f"{scratch}/ledger"))
     got = sorted((dict(r.tags).get("page", ""), dict(r.fields)["duration"])
                  for r in store_content(spark, export).collect())
     # an empty page is written without a page tag
@@ -140,15 +167,63 @@ def test_append_new_with_many_groups(spark, scratch, monkeypatch):
     assert spark.read.parquet(table).count() == 16
 
 
-def test_parse_once_matches_the_single_query_job(spark, scratch):
+def test_job_matches_its_sql_and_keeps_rejects(spark, scratch):
     from tests.compare import duck, duck_rows, spark_rows
     from logweave.plans import duckdb_sql as R
     from logweave.plans.catalog import topic_stream
     from tests.conftest import data_dir
     folder = data_dir("odd")
     out = f"{scratch}/out"
-    run_summaries(topic_stream(spark, folder), out, parse_once=True)
+    run_summaries(topic_stream(spark, folder), out)
     got = spark_rows(spark.read.parquet(f"{out}/summaries").drop("page_key"))
     assert got == duck_rows(duck(folder), R.WINDOWED_SUMMARIES_SQL)
-    rejects = spark.read.parquet(f"{out}/rejects")
-    assert set(r.kind for r in rejects.select("kind").distinct().collect()) == {"line", "request"}
+    found = rejects(spark, out)
+    assert {r.kind for r in found.select("kind").distinct().collect()} == {"line", "request"}
+    assert found.filter("text IS NULL OR reject_reason IS NULL").count() == 0
+
+
+def test_copies_in_later_batches_and_replays_change_no_target(spark, scratch):
+    topic, t = f"{scratch}/topic", DAY + dt.timedelta(seconds=1)
+    request = lambda d: line(t, f"Method: GET Resource: /a Duration: {d}")
+    write_records(topic, "r0", [(0, 0, request(1)), (0, 1, request(2)), (0, 2, line(t, "boom", "ERROR"))], 0)
+    write_records(topic, "r1", [(0, 0, request(1)), (0, 2, line(t, "boom", "ERROR"))], 1)
+    url, sent = f"jdbc:derby:memory:copies{os.getpid()};create=true", []
+    load = topic_jobs.measurement_loader(f"{scratch}/m", f"{scratch}/rej", jdbc={"url": url, "table": "M"})
+    export = topic_jobs.point_exporter(f"{scratch}/export", f"{scratch}/ledger")
+    route = topic_jobs.error_router(f"{scratch}/alerts", send=lambda rows: sent.extend(rows.collect()))
+    batches = [spark.read.parquet(f"{topic}/r{i}.parquet") for i in (0, 1)]
+    for write in (load, export, route):
+        for batch_id in (0, 1, 1):
+            write(batches[batch_id], batch_id)
+    from logweave.sources.jdbc import read_measurements_jdbc
+    stored = [sorted(r.duration for r in df.collect()) for df in
+              (spark.read.parquet(f"{scratch}/m"), read_measurements_jdbc(spark, url, "M"))]
+    assert stored == [[1, 2], [1, 2]]
+    assert [dict(r.fields)["duration"] for r in store_content(spark, f"{scratch}/export").collect()] == [2]
+    assert len(sent) == 1
+
+
+def test_a_replayed_jdbc_batch_is_loaded_once(spark):
+    from logweave.sources.jdbc import load_measurements_once, read_measurements_jdbc
+    url = f"jdbc:derby:memory:replay{os.getpid()};create=true"
+    rows = spark.createDataFrame([(DAY, "/a", "GET", 1)], "event_time timestamp, page string, method string, duration bigint")
+    for batch_id in (0, 0, 1, 0):
+        load_measurements_once(rows, url, "M", batch_id)
+    assert read_measurements_jdbc(spark, url, "M").count() == 2
+
+
+def test_points_the_protocol_cannot_hold_are_kept_aside(spark, scratch):
+    batch = spark.createDataFrame([("k", line(DAY, "Method: GET Resource: /a\\ Duration: 1"), "logs", 0, 0, DAY)],
+                                  "key string, value string, topic string, partition int, offset bigint, timestamp timestamp")
+    topic_jobs.point_exporter(f"{scratch}/e", f"{scratch}/l", f"{scratch}/bad")(batch, 0)
+    assert [r.tags["page"] for r in spark.read.parquet(f"{scratch}/bad").collect()] == ["/a\\"]
+    assert store_content(spark, f"{scratch}/e").count() == 0
+
+
+def test_a_second_publish_goes_on_from_the_last_offset(spark, scratch):
+    from logweave.sources.kafka import write_topic_folder
+    records = spark.range(5).selectExpr("'k' AS key", "cast(id AS string) AS value", "0 AS partition")
+    for _ in range(2):
+        write_topic_folder(records, f"{scratch}/t", "logs")
+    got = read_topic_folder(spark, f"{scratch}/t", streaming=False)
+    assert (got.count(), got.select("offset").distinct().count()) == (10, 10)
