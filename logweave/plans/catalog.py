@@ -549,3 +549,78 @@ def error_spike_alerts(spark, data_dir):
                                          "baseline_mean double, baseline_std double, baseline_windows bigint, "
                                          "alert string")
     return spark.read.parquet(path)
+
+
+def new_error_alerts(spark, data_dir):
+    """One alert per kind of error, sent when it first appears in the topic."""
+    from ..session import fresh_dir
+    from ..streaming import topic_jobs
+    out = fresh_dir(spark, "new_errors")
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint", topic_jobs.new_error_alerter(f"{out}/alerts"),
+                   shuffle_partitions=state_partitions(spark))
+    return spark.read.parquet(f"{out}/alerts")
+
+
+def late_events(spark, data_dir):
+    """The log events that arrive after an earlier delivery closed their window."""
+    from ..session import fresh_dir
+    from ..streaming import deliveries
+    out = fresh_dir(spark, "late_events")
+    deliveries.land_events(topic_stream(spark, data_dir), out)
+    return deliveries.late_events(spark, out)
+
+
+def corrected_summaries_job(spark, data_dir):
+    """Both 5-minute summaries, complete: late events correct the windows they belong to."""
+    from ..session import fresh_dir
+    from ..streaming import deliveries
+    table = deliveries.run_corrected_summaries(topic_stream(spark, data_dir), fresh_dir(spark, "corrected"))
+    return spark.read.parquet(table).drop("event_date")
+
+
+def alert_topics_job(spark, data_dir):
+    """Errors, error spikes and latency anomalies from one read of the topic, each as its alert topic gets it."""
+    from ..session import fresh_dir
+    from ..sources.tables import path_exists
+    from ..streaming.alert_topics import run_alert_topics
+    from ..streaming.console import json_line
+    paths = run_alert_topics(topic_stream(spark, data_dir), fresh_dir(spark, "alert_topics"),
+                             state_partitions=state_partitions(spark))
+    out = spark.createDataFrame([], "alert_topic string, value string")
+    for name, path in paths.items():
+        if path_exists(spark, path):
+            alerts = spark.read.parquet(path)
+            out = out.unionByName(alerts.select(F.lit(name).alias("alert_topic"), json_line(alerts).alias("value")))
+    return out
+
+
+# ---- jobs on stored lines and measurements -------------------------------------------
+
+def error_report_job(spark, data_dir):
+    """Every ERROR event with the stack trace that follows it."""
+    from ..session import fresh_dir
+    from .error_report import report_errors
+    return spark.read.parquet(report_errors(_lines(spark, data_dir), fresh_dir(spark, "errors"))["errors"])
+
+
+def measurement_rollup_job(spark, data_dir):
+    """Hourly totals per page and method, kept up to date batch by batch.
+
+    The stored dates are taken in as two batches, the first of them twice, as
+    after a failure.
+    """
+    from ..session import fresh_dir
+    from . import measurement_totals as M
+    rows, table = _measured(spark, data_dir), fresh_dir(spark, "totals")
+    first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
+    early = F.col("event_date") <= (first + (last - first) / 2 if first else None)
+    for batch_id, batch in ((0, rows.filter(early)), (0, rows.filter(early)), (1, rows.filter(~early))):
+        M.add_batch(batch, table, batch_id)
+    return M.read_totals(spark, table)
+
+
+def web_app_log_join(spark, data_dir):
+    """Web-server requests with the application's log events of the same request."""
+    from ..operators.access_logs import match_requests
+    access = T.read_table(spark, data_dir, "web_access_logs")
+    return match_requests(access, page_requests(spark, data_dir))

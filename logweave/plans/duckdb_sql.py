@@ -451,3 +451,63 @@ ERROR_CLASSES_BY_DAY_SQL = f"""WITH {_PARSED}
 SELECT CAST(event_time AS DATE) AS event_date, class_name, count(*) AS error_count,
        count(DISTINCT host) AS hosts, min(event_time) AS first_seen, max(event_time) AS last_seen
 FROM events WHERE level = 'ERROR' GROUP BY ALL"""
+
+# ---- late events, alerts, traces and totals -----------------------------------------
+
+_LATE = f"""
+dated AS (
+  SELECT e.*, timezone('UTC', r."timestamp") AS ts FROM events e JOIN records r USING (topic, "partition", "offset")
+), deliveries AS (
+  SELECT epoch_us(ts) // 21600000000 AS delivery, max(event_time) AS newest FROM dated GROUP BY 1
+), closings AS (
+  SELECT delivery, max(newest) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS closed_until
+  FROM deliveries
+), arrived AS (
+  SELECT d.*, make_timestamp((epoch_us(event_time) // {_W5}) * {_W5}) AS window_start,
+         make_timestamp((epoch_us(event_time) // {_W5}) * {_W5} + {_W5}) AS window_end, closed_until
+  FROM dated d JOIN closings c ON epoch_us(ts) // 21600000000 = c.delivery
+), late AS (SELECT *, coalesce(window_end <= closed_until, false) AS is_late FROM arrived)"""
+
+LATE_EVENTS_SQL = f"""WITH {_TOPIC_PARSED}, {_LATE}
+SELECT topic, "partition", "offset", event_time, window_start, closed_until, value FROM late WHERE is_late"""
+
+CORRECTED_SUMMARIES_SQL = f"""WITH {_TOPIC_PARSED}, {_LATE}, newest AS (SELECT max(event_time) AS max_et FROM events)
+SELECT 'log_volume' AS summary, window_start, window_end, NULL::VARCHAR AS page, count(*) AS event_count,
+       count(*) FILTER (is_late) AS late_count, min(log_time) AS min_log_time, max(log_time) AS max_log_time,
+       NULL::BIGINT AS min_duration, NULL::BIGINT AS max_duration
+FROM late, newest WHERE window_end <= max_et GROUP BY ALL
+UNION ALL
+SELECT 'page_latency', window_start, window_end, requests.page, count(*), count(*) FILTER (is_late), NULL, NULL,
+       min(requests.duration), max(requests.duration)
+FROM late JOIN requests USING (topic, "partition", "offset"), newest WHERE window_end <= max_et GROUP BY ALL"""
+
+NEW_ERROR_KINDS_SQL = f"""WITH {_TOPIC_PARSED}
+SELECT DISTINCT class_name, regexp_replace(msg, '[0-9]+', '#', 'g') AS pattern FROM events WHERE level = 'ERROR'"""
+
+MEASUREMENT_TOTALS_SQL = """
+SELECT date_trunc('hour', timezone('UTC', event_time)) AS hour, page, method, count(*) AS row_count,
+       count(duration) AS duration_count, sum(duration)::DECIMAL(38,0) AS duration_sum,
+       min(duration) AS min_duration, max(duration) AS max_duration
+FROM page_measurements GROUP BY ALL"""
+
+ERROR_REPORT_SQL = f"""WITH {_PHYSICAL_LINES}, {_parse_cte("physical_lines")},
+heads AS (
+  SELECT path, line_no, value,
+         regexp_matches(value, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}{_NOT_EOL}\\d{{3}}Z') AS starts
+  FROM physical_lines
+), placed AS (
+  SELECT *, max(CASE WHEN starts THEN line_no END) OVER (PARTITION BY path ORDER BY line_no) AS head FROM heads
+), traces AS (
+  SELECT path, head AS line_no, list(value ORDER BY placed.line_no) AS trace FROM placed WHERE NOT starts GROUP BY ALL
+)
+SELECT host, path, line_no, event_time, class_name, msg, coalesce(trace, []) AS trace,
+       substr(list_filter(trace, lambda x: starts_with(x, 'Caused by: '))[-1], 12) AS root_cause
+FROM events LEFT JOIN traces USING (path, line_no) WHERE level = 'ERROR'"""
+
+ACCESS_MATCHES_SQL = f"""WITH {_PARSED}, access AS (
+  SELECT DISTINCT request_id, timezone('UTC', received_at) AS received_at, method, uri, duration_ms, app_host FROM web_access_logs
+)
+SELECT request_id, min(r.event_time) AS event_time
+FROM access a LEFT JOIN requests r ON r.host = a.app_host AND upper(r.method) = upper(a.method) AND r.page = a.uri
+  AND r.event_time BETWEEN a.received_at AND a.received_at + to_milliseconds(greatest(a.duration_ms, 0))
+GROUP BY ALL"""

@@ -54,8 +54,12 @@ def flag_outliers(series: DataFrame, key: str, value: str, size="5 minutes", his
 
 def level_counts(records: DataFrame, size="5 minutes", levels=ALERT_LEVELS) -> DataFrame:
     """Streaming count of events per closed window and level (only the watched levels)."""
-    keyed = (keyed_events(records, size).withWatermark("window_end", size)
-             .dropDuplicates([*RECORD_KEY, "window_end"]))
+    return count_levels(keyed_events(records, size), size, levels)
+
+
+def count_levels(events: DataFrame, size="5 minutes", levels=ALERT_LEVELS) -> DataFrame:
+    """The stateful part of :func:`level_counts`, over parsed events."""
+    keyed = events.withWatermark("window_end", size).dropDuplicates([*RECORD_KEY, "window_end"])
     return (keyed.filter(F.col("level").isin(*levels))
             .groupBy("window_end", "level").agg(F.count(F.lit(1)).alias("event_count")))
 

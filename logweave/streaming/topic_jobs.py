@@ -80,6 +80,25 @@ def error_router(alert_table: str, level: str = "ERROR", send=None):
     return write
 
 
+def error_kinds(records: DataFrame, level: str = "ERROR") -> DataFrame:
+    """One event of each kind of error: its class, and its message with every run of digits as ``#``."""
+    events = P.valid_logs(P.parse_logs(records.filter(F.col("value").isNotNull()))).filter(F.col("level") == level)
+    return events.select("class_name", F.regexp_replace("msg", "[0-9]+", "#").alias("pattern"),
+                         F.col("topic").alias("source_topic"), F.col("partition").alias("source_partition"),
+                         F.col("offset").alias("source_offset"), "event_time").dropDuplicates(["class_name", "pattern"])
+
+
+def new_error_alerter(alert_table: str, send=None):
+    """foreachBatch function: an alert the first time that a kind of error appears.
+
+    The table of alerts holds one row per kind and so stays small; ``send``
+    (see :func:`kafka_publisher`) gets those that are new to it.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        append_new(error_kinds(batch), alert_table, ["class_name", "pattern"], "class_name", send=send)
+    return write
+
+
 def measurement_rows(records: DataFrame) -> dict[str, DataFrame]:
     """Parse a batch of records into measurement rows and rejects (with reasons)."""
     parsed = P.parse_logs(records.filter(F.col("value").isNotNull()), keep_value=True)

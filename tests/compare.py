@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("log_lines", "log_records", "page_measurements", "page_points")
+TABLES = ("log_lines", "log_records", "page_measurements", "page_points", "web_access_logs")
 
 
 def data_dir(scale: str) -> str:

@@ -56,13 +56,20 @@ PAIRS = {
     "windowed_summaries_job": (C.windowed_summaries_job, R.WINDOWED_SUMMARIES_SQL),
     "stream_log_volume": (C.stream_log_volume, R.STREAM_LOG_VOLUME_SQL),
     "stream_page_latency": (C.stream_page_latency, R.STREAM_PAGE_LATENCY_SQL),
+    "late_events": (C.late_events, R.LATE_EVENTS_SQL),
+    "corrected_summaries_job": (C.corrected_summaries_job, R.CORRECTED_SUMMARIES_SQL),
+    "new_error_kinds": (lambda spark, d: C.new_error_alerts(spark, d).select("class_name", "pattern"), R.NEW_ERROR_KINDS_SQL),
+    "measurement_rollup_job": (C.measurement_rollup_job, R.MEASUREMENT_TOTALS_SQL),
+    "error_report_job": (C.error_report_job, R.ERROR_REPORT_SQL),
+    "web_app_log_join": (lambda spark, d: C.web_app_log_join(spark, d).select("request_id", "event_time"), R.ACCESS_MATCHES_SQL),
 }
 
 # The dirty copy (nulls, repeated rows and keys) for the batch reports.
 ODD = ["parsed_lines", "parsed_requests", "checked_measurements", "file_arrival_gaps", "log_volume",
        "event_lateness_by_host", "slowest_pages", "sql_dashboard_refresh", "latest_points",
        "point_count_status", "measurement_range_scan", "log_file_ingest_job", "raw_topic_archive",
-       "measurement_load_job", "windowed_summaries_job"]
+       "measurement_load_job", "windowed_summaries_job", "late_events", "corrected_summaries_job", "new_error_kinds",
+       "measurement_rollup_job", "error_report_job", "web_app_log_join"]
 
 
 def _check(spark, scale, name):
