@@ -135,18 +135,3 @@ def status_color(value: Column, red_from: float = 80.0) -> Column:
 def time_of_day(ts: Column) -> Column:
     """Wall-clock time of day, for console lines."""
     return F.date_format(ts, "HH:mm:ss")
-
-
-def epoch_millis(ts: Column) -> Column:
-    """Milliseconds since the epoch of a timestamp."""
-    return F.unix_millis(ts)
-
-
-def from_epoch_millis(ms: Column) -> Column:
-    """Timestamp of a number of milliseconds since the epoch."""
-    return F.timestamp_millis(ms)
-
-
-def wall_clock() -> Column:
-    """The current time, for console output only (never stored in results)."""
-    return F.current_timestamp()

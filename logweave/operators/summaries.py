@@ -66,22 +66,17 @@ def page_latency_percentiles(requests: DataFrame, size="5 minutes",
                     F.col("_q")[2].alias("p99")))
 
 
-def lateness_by_host(events: DataFrame, late_after_ms: int = 300_000) -> DataFrame:
-    """Per host: how far log time trails event time, in milliseconds.
-
-    Used to choose the watermark delay of the streaming summaries: late_count
-    is the number of events that would miss a window of ``late_after_ms``.
-    """
-    return lateness_stats(events.select("host", lateness_ms().alias("lateness_ms")), late_after_ms)
-
-
 def lateness_ms() -> F.Column:
     """Log time minus event time, in milliseconds (negative when the log clock is behind)."""
     return F.unix_millis("log_time") - F.unix_millis("event_time")
 
 
 def lateness_stats(lateness: DataFrame, late_after_ms: int = 300_000) -> DataFrame:
-    """Per host: count, min, max and late count of a ``lateness_ms`` column."""
+    """Per host: count, min, max and late count of a ``lateness_ms`` column.
+
+    Used to choose the delay of the streaming summaries: ``late_count`` is the
+    number of events that would miss a window of ``late_after_ms``.
+    """
     return (lateness.groupBy("host")
             .agg(F.count(F.lit(1)).alias("event_count"),
                  F.min("lateness_ms").alias("min_lateness_ms"),

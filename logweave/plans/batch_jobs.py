@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
@@ -44,16 +44,21 @@ def ingest_log_files(lines: DataFrame, out_dir: str) -> dict[str, str]:
     return paths
 
 
-def replay_records(lines: DataFrame, partitions: int = 8) -> DataFrame:
+def replay_records(lines: DataFrame, partitions: int = 8, chunk_lines: int = 100_000) -> DataFrame:
     """Records to publish for collected lines: key = first token, value = the line.
 
     Each physical line is published once. All lines of one file go to the same
-    topic partition (chosen by hashing the path) and are written by one task
-    in line order, so a consumer replays each file in order; different files
-    are published in parallel.
+    topic partition (chosen by hashing the path), with ``offset`` numbering
+    its lines in order, so a consumer replays each file in order. Files are
+    numbered in chunks of lines, whose first offsets come from the line counts
+    of the chunks before them; so even one very large file uses many tasks.
     """
-    physical = physical_lines(lines, cluster_by="path")
-    return (keyed_records(physical, keep=("path", "line_no"))
-            .withColumn("partition", F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int"))
-            .sortWithinPartitions("path", "line_no"))
-
+    partition = F.pmod(F.xxhash64("path"), F.lit(partitions)).cast("int").alias("partition")
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("_chunk")
+    sizes = lines.select("path", "line_no").distinct().groupBy(partition, "path", chunk).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy("partition").orderBy("path", "_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("partition", "path", "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("path", "_chunk").orderBy("line_no")) - 1
+    records = keyed_records(physical_lines(lines), keep=("path", "line_no"))
+    return (records.withColumn("_chunk", chunk).withColumn("_place", within).join(starts, ["path", "_chunk"])
+            .select("path", "line_no", "key", "value", "partition", (F.col("_start") + F.col("_place")).alias("offset")))

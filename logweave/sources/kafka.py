@@ -93,16 +93,18 @@ def write_kafka_lines(records: DataFrame, servers: str, topic: str) -> None:
 def write_topic_folder(records: DataFrame, location: str, topic: str, headers: tuple = ()) -> None:
     """Publish keyed records (key, value, partition) to a folder-backed topic.
 
-    Offsets follow each writing task's order and are unique and increasing
-    per task, like a producer appending to a partition; records that one
-    task writes to a partition keep their order. They go on from the highest
-    offset in the folder, so publish one batch at a time. ``headers`` columns are
-    stored beside each record, as Kafka record headers would be.
+    Records may bring their own ``offset``, counted from 0 in each partition.
+    Without one, offsets follow each writing task's order and are unique and
+    increasing per task, like a producer appending to a partition. Both go on
+    from the highest offset in the folder, so publish one batch at a time.
+    ``headers`` columns are stored beside each record, as Kafka record headers
+    would be.
     """
     spark, start = records.sparkSession, 0
     if path_exists(spark, location):
-        start = (spark.read.schema(RECORD_SCHEMA).parquet(location).agg(F.max("offset")).first()[0] or 0) + 1
+        newest = spark.read.schema(RECORD_SCHEMA).parquet(location).agg(F.max("offset")).first()[0]
+        start = 0 if newest is None else newest + 1
+    offset = F.col("offset") if "offset" in records.columns else F.monotonically_increasing_id()
     out = records.select(*headers, "key", "value", F.lit(topic).alias("topic"), F.col("partition").cast("int"),
-                         (F.monotonically_increasing_id() + F.lit(start)).alias("offset"),
-                         F.current_timestamp().alias("timestamp"))
+                         (offset + F.lit(start)).alias("offset"), F.current_timestamp().alias("timestamp"))
     out.write.mode("append").parquet(location)

@@ -28,11 +28,6 @@ def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "log_lines"))
 
 
-def log_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the log topic in the Kafka source's shape."""
-    return spread(read_table(spark, data_dir, "log_records"))
-
-
 def page_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored request table, partitioned by event_date."""
     return read_table(spark, data_dir, "page_measurements")
