@@ -340,9 +340,18 @@ def range_scan_bounds(spark, data_dir):
 
 
 def measurement_range_scan(spark, data_dir):
-    """Scan the measurement table for a range, reading only the dates it touches."""
+    """Scan the measurement table for a range, reading only the dates it touches.
+
+    The table is stored by the UTC date of each row's event time, whatever date the row came with.
+    """
+    from ..functions.columns import utc_date
+    from ..session import fresh_dir
+    from ..sources.measurements import read_measurements, write_measurements
     start, end = range_scan_bounds(spark, data_dir)
-    return D.range_scan(_measured(spark, data_dir), start, end)
+    location = fresh_dir(spark, "measurements")
+    rows = _measured(spark, data_dir)
+    write_measurements(rows.withColumn("event_date", utc_date(F.col("event_time"))), location, mode="overwrite")
+    return D.range_scan(read_measurements(spark, location), start, end).select(rows.columns)
 
 
 def point_store_merge(spark, data_dir, batches: int = 4):

@@ -369,12 +369,11 @@ MEASUREMENT_TABLE_ROUND_TRIP_SQL = f"WITH {_VALID_MEASUREMENTS} SELECT * FROM va
 
 MEASUREMENT_RANGE_SCAN_SQL = """
 WITH pm AS (
-  SELECT timezone('UTC', event_time) AS event_time, page, method, duration, event_date
+  SELECT timezone('UTC', event_time) AS event_time, page, method, duration,
+         CAST(timezone('UTC', event_time) AS DATE) AS event_date
   FROM page_measurements
 ), rng AS (SELECT max(event_time) - INTERVAL 2 DAY AS start_ts, max(event_time) AS end_ts FROM pm)
-SELECT pm.* FROM pm, rng
-WHERE pm.event_time >= rng.start_ts AND pm.event_time <= rng.end_ts
-  AND pm.event_date >= CAST(rng.start_ts AS DATE) AND pm.event_date <= CAST(rng.end_ts AS DATE)"""
+SELECT pm.* FROM pm, rng WHERE pm.event_time >= rng.start_ts AND pm.event_time <= rng.end_ts"""
 
 POINT_STORE_MERGE_SQL = LATEST_POINTS_SQL
 
