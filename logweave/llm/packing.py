@@ -14,11 +14,14 @@ from collections.abc import Iterator
 from itertools import accumulate
 from string import punctuation
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.batches import by_size
 from logweave.llm.storage import stored
 
 END = 1                     # follows every document
@@ -63,8 +66,7 @@ class WordTokenizer:
             self.known[name] = ids
         return ids
 
-    def _word(self, word: bytes) -> bytes:
-        text = word.decode()
+    def _word(self, text: str) -> bytes:
         stem = text.rstrip(punctuation)
         if not self.direct or not stem.isalpha() or not stem.isascii() and ord(max(stem)) >= LATIN:
             return self._whole(text)
@@ -75,28 +77,30 @@ class WordTokenizer:
             self.known[rest] = self._whole(rest)
         return self._of_letters(stem) + self.known[rest]
 
-    def ids(self, texts: list[bytes | None]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers, with the end mark."""
+    def ids(self, texts: pa.Array) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers, with the end mark.
+
+        Every different word is looked up once; the texts' ids are then
+        gathered from those of their words in one step.
+        """
         if len(self.known) > MOST_WORDS:
             self.known.clear()
-        split = [(t or b"").split() for t in texts]
-        get = {word: self._word(word) for word in set().union(*split)}.__getitem__
-        end = array("I", [END]).tobytes()
-        return [b"".join(map(get, words)) + end for words in split]
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        found = [self._word(w) for w in words.dictionary.to_pylist()]
+        table, sizes = np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        size = sizes[word]
+        ends = np.concatenate(([0], np.cumsum(size)))
+        ids = table[np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], size) + np.arange(ends[-1])]
+        cuts = ends[np.concatenate(([0], np.cumsum(pc.list_value_length(split).to_numpy())))].tolist()
+        end = np.array([END], "<u4").tobytes()
+        return [ids[a:b].tobytes() + end for a, b in zip(cuts, cuts[1:])]
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}      # kept by a Python worker from task to task
 
 
-def _slices(texts: list[bytes | None]) -> Iterator[slice]:
-    begin = total = 0
-    for k, text in enumerate(texts):
-        total += len(text or b"")
-        if total > SLICE_BYTES or k == len(texts) - 1:
-            yield slice(begin, k + 1)
-            begin, total = k + 1, 0
-
-
 def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Token ids of each row, with its partition and the tokens that precede it there.
 
@@ -109,19 +113,17 @@ def tokenize(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _TOKENIZERS.get(definition.value) or _TOKENIZERS.setdefault(definition.value, WordTokenizer(definition.value))
         part, before = TaskContext.get().partitionId(), 0
-        for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for at in _slices(texts):
-                ids = tokenizer.ids(texts[at])
-                sizes = [len(x) // 4 for x in ids]
-                places = list(accumulate(sizes, initial=before))
+        for whole in batches:
+            for batch in by_size(whole, "text", SLICE_BYTES):
+                ids = tokenizer.ids(batch.column("text"))
+                places = list(accumulate((len(x) // 4 for x in ids), initial=before))
                 before = places.pop()
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[at], pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64())],
+                    [batch.column("id"), pa.array(ids, pa.binary()), pa.array([part] * len(ids), pa.int32()), pa.array(places, pa.int64())],
                     ["id", "ids", "part", "before"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col).cast("binary")) \
+    return docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")) \
         .mapInArrow(of_batches, f"id {kind}, ids binary, part int, before long")
 
 

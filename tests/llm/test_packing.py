@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -48,8 +49,8 @@ def test_forgotten_words_and_thin_slices_change_nothing(spark, monkeypatch):
     with open(FILE, encoding="utf-8") as f:
         tokenizer = packing.WordTokenizer(f.read())
     monkeypatch.setattr(packing, "MOST_WORDS", 5)
-    once = tokenizer.ids([t.encode() for t in texts])
-    assert once == [tokenizer.ids([t.encode()])[0] for t in texts]
+    once = tokenizer.ids(pa.array(texts))
+    assert once == [tokenizer.ids(pa.array([t]))[0] for t in texts]
 
 
 def test_no_documents(spark):
