@@ -15,10 +15,10 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.batches import by_size
 from logweave.llm.fm_index import FmIndex
 
 WINDOW = 13
@@ -107,26 +107,13 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray, edges: np.ndarray) -> tupl
     return starts[new], ends[np.append(new[1:], len(ends)) - 1]
 
 
-def _shards(text: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of at most ``SHARD_BYTES`` of text each, or of one row."""
-    begin = total = 0
-    for k, size in enumerate(pc.fill_null(pc.binary_length(text), 0).to_pylist()):
-        if total and total + size > SHARD_BYTES:
-            yield begin, k
-            begin, total = k, 0
-        total += size
-    if begin < len(text):
-        yield begin, len(text)
-
-
 def _search_pass(docs: DataFrame, items: list[tuple[str, bytes]], window: int, columns: list[str]) -> DataFrame:
     """Add what one part of the benchmark finds to ``spans`` and ``items``; return ``columns``."""
     sought = docs.sparkSession.sparkContext.broadcast(phrases(items, window))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
-            for begin, end in _shards(whole.column("text")):
-                batch = whole.slice(begin, end - begin)
+            for batch in by_size(whole, "text", SHARD_BYTES):
                 ends, starts, stops, items = find(batch.column("text").to_pylist(), sought.value)
                 first = np.concatenate(([0], ends[:-1]))
                 for k, (known, had) in enumerate(zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())):
