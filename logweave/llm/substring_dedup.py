@@ -14,19 +14,39 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logweave.llm.batches import by_size
 from logweave.llm.storage import stored
 from logweave.llm.suffix_cover import blocks, string_hashes
 
 PIECE = 1 << 20             # bytes of a text hashed at a time
-BUCKETS = 4                 # for each shuffle partition
+BATCH_BYTES = 4 << 20       # text whose records are held at a time
+BUCKETS = 2                 # for each shuffle partition
 BROADCAST_BYTES = 64 << 20
 
 RECORD = np.dtype([("sample", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("begin", "<i4"), ("end", "<i4")])
 
 
+def _pack(records: np.ndarray) -> bytes:
+    """Records column by column and compressed; what columns have in common takes no room."""
+    columns = records["sample"], records["text"] ^ records["sample"], records["doc"], records["begin"], records["end"] - records["begin"]
+    return zstandard.compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns), 1)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    data = zstandard.decompress(packed)
+    records, at = np.empty(len(data) // RECORD.itemsize, RECORD), 0
+    for name in RECORD.names:
+        records[name] = np.frombuffer(data, RECORD[name], len(records), at)
+        at += len(records) * RECORD[name].itemsize
+    records["text"] ^= records["sample"]
+    records["end"] += records["begin"]
+    return records
+
+
 def _pieces(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
     data = np.frombuffer(text, np.uint8)
     for at in range(0, max(len(data) - length + 1, 0), PIECE):
@@ -84,12 +104,13 @@ def _sort_buckets(texts: DataFrame, length: int) -> DataFrame:
     ``texts`` has ``doc``, ``text`` and ``open``: null to cut the text into
     blocks, else the blocks of which single strings are wanted. Each batch of
     texts is judged by itself first, so that text repeated in very many
-    documents reaches its bucket once a batch.
+    documents reaches its bucket once a batch; what that settles travels in
+    buckets of its own, with negative numbers.
     """
     n_buckets = BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, "text", BATCH_BYTES)):
             found = [np.zeros(0, RECORD)]
             for doc, text, open_ in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
                 found += _single_records(doc, text.as_py(), open_.as_py(), length) if open_.is_valid else _block_records(doc, text.as_py(), length)
@@ -97,25 +118,21 @@ def _sort_buckets(texts: DataFrame, length: int) -> DataFrame:
             bucket = (first["sample"] >> np.uint64(32)).astype(np.int64) * n_buckets >> 32
             cuts = np.searchsorted(bucket, np.arange(n_buckets + 1))        # the records are in order of their sample
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-            yield pa.RecordBatch.from_arrays([
-                pa.array([*filled, *([-1] if len(repeats) else [])], pa.int32()),
-                pa.array([first[cuts[k]:cuts[k + 1]].tobytes() for k in filled] + ([repeats.tobytes()] if len(repeats) else []), pa.binary())],
-                ["bucket", "records"])
+            packed = [_pack(first[cuts[k]:cuts[k + 1]]) for k in filled]
+            settled = -1 - batch.column(0)[0].as_py() % n_buckets       # spread over as many negative numbers
+            yield pa.RecordBatch.from_arrays([pa.array([*filled, *([settled] if len(repeats) else [])], pa.int32()),
+                                              pa.array(packed + ([_pack(repeats)] if len(repeats) else []), pa.binary())], ["bucket", "records"])
 
     def sort_bucket(table: pa.Table) -> pa.Table:
-        records = np.concatenate([np.frombuffer(r.as_buffer(), RECORD) for r in table.column("records")])
-        first, shared, repeats = judge(records)
-        parts = [_places("repeat", repeats), _places("open", first[shared])]
+        records = np.concatenate([_unpack(r.as_buffer()) for r in table.column("records")])
+        if table.column("bucket")[0].as_py() < 0:
+            parts = [_places("repeat", records)]
+        else:
+            first, shared, repeats = judge(records)
+            parts = [_places("repeat", repeats), _places("open", first[shared])]
         return pa.table([pa.concat_arrays(c) for c in zip(*parts)], ["kind", "doc", "begin", "end"])
 
-    def settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for records in batch.column(0):
-                yield pa.RecordBatch.from_arrays(_places("repeat", np.frombuffer(records.as_buffer(), RECORD)), ["kind", "doc", "begin", "end"])
-
-    hashed = stored(texts.mapInArrow(hash_texts, "bucket int, records binary"), "suffix-records")
-    return hashed.where("bucket >= 0").groupBy("bucket").applyInArrow(sort_bucket, PLACES) \
-        .union(hashed.where("bucket < 0").select("records").mapInArrow(settled, PLACES))
+    return texts.mapInArrow(hash_texts, "bucket int, records binary").groupBy("bucket").applyInArrow(sort_bucket, PLACES)
 
 
 def _by_document(places: DataFrame, reach: int) -> DataFrame:
@@ -162,7 +179,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spans = stored(_by_document(places.where("kind = 'repeat'").union(single.where("kind = 'repeat'")), length - 1), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in by_size(whole, "text", BATCH_BYTES)):
             kept = []
             for text, spans in zip(batch.column("text"), batch.column("spans").to_pylist()):
                 data, at, parts = text.as_buffer(), 0, []

@@ -8,7 +8,7 @@ GRAM = 32           # bytes that choose a sample position
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _mix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def _mix(a: np.ndarray, b: np.ndarray | np.uint64) -> np.ndarray:
     h = a * _ODD
     h ^= b
     h ^= h >> np.uint64(29)
@@ -50,4 +50,5 @@ def blocks(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nd
     least = sliding_min(grams, length - GRAM + 1)
     begin = np.flatnonzero(np.concatenate(([True], (least[1:] != least[:-1]) | (grams[:len(least) - 1] == least[:-1]))))
     end = np.append(begin[1:], len(least))
-    return begin, end, least[begin], _mix(_mix(whole[begin], whole[end - 1]), (end - begin).astype(np.uint64))
+    sample = _mix(least[begin], _ODD)       # smallest hashes are small; mixed again, they spread evenly
+    return begin, end, sample, _mix(_mix(whole[begin], whole[end - 1]), (end - begin).astype(np.uint64))
