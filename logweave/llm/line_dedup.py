@@ -183,14 +183,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1) -> DataFrame:
-    """``docs`` without the lines that :func:`repeated_lines` finds; documents that lose every line go.
+    """``docs`` without the lines that :func:`repeated_lines` finds; documents that add nothing go.
 
-    The other columns stay as they are.
+    A document that loses every judged line stays only if one of its short
+    lines is in no document with a smaller id. The other columns stay as they are.
     """
     found = repeated_lines(docs, id_col, text_col, edits).select(F.col("id").alias(id_col), F.col("repeats.line_no").alias("__repeats"))
+    short = docs.select(F.col(id_col), F.explode(F.split(text_col, "\n")).alias("line")) \
+        .where((F.length("line") < SHORTEST) & F.col("line").rlike(r"\S"))
+    new = stored(short.groupBy(F.md5("line")).agg(F.min(id_col).alias(id_col)).select(id_col).distinct(), "new-short-lines") \
+        .withColumn("__new", F.lit(True))
     lines = F.split(text_col, "\n")
     rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeats"))
     text = F.when(F.col("__repeats").isNull(), F.col(text_col)) \
         .otherwise(F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n"))
-    return docs.join(found, id_col, "left").withColumn(text_col, text) \
-        .where(F.col("__repeats").isNull() | F.col(text_col).rlike(r"\S")).select(docs.columns)
+    judged = F.exists(lines, lambda x: (F.length(x) >= SHORTEST) & x.rlike(r"\S"))
+    return docs.join(found, id_col, "left").join(new, id_col, "left").withColumn(text_col, text) \
+        .where(F.col("__repeats").isNull() | F.col("__new") | judged).select(docs.columns)

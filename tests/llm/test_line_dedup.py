@@ -70,5 +70,12 @@ def test_first_lines_stay_and_emptied_documents_go(spark):
     assert {r.doc_id: r.text for r in kept.collect()} == {0: rows[0], 1: None, 2: "", 3: f"short\n{c}", 6: rows[6]}
 
 
+def test_copies_go_with_their_short_lines_but_new_short_lines_stay(spark):
+    a, b = prose(1, 12), prose(2, 12)
+    rows = [f"{a}\nshort\n{b}", f"{a}\nshort\n{b}", f"{b}\n\nshort", f"{a}\nnew\nshort", "short"]
+    kept = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(documents(spark, rows)).collect()}
+    assert kept == {0: rows[0], 3: "new\nshort", 4: "short"}
+
+
 def test_no_documents(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], DOCS)).count() == 0
