@@ -3,6 +3,8 @@
 Two lines within ``t`` edits share one of ``t + 1`` segments of the shorter one
 at nearly the same place. Every line is filed under its own segments and looks
 up the substrings that could be a segment of a line as long or a little shorter.
+Where many lines share a segment, the edits of near copies lie in what is left of
+them, so these remainders are compared in the same way, until the groups are small.
 Lines that meet are verified with a banded bit-parallel edit distance.
 """
 
@@ -22,7 +24,8 @@ from logweave.llm.storage import stored
 
 SHORTEST = 20               # characters; shorter lines are alike by chance and are left alone
 BROADCAST_ROWS = 500_000    # of 16-byte line ids
-HOT = 200                   # lines under one key from which it is subdivided
+HOT = 200                   # lines under one key from which their remainders are compared
+SAMPLE = 50                 # remainders of a group that its segments are chosen from
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -36,20 +39,21 @@ def own_keys(line: str, edits: int) -> list[int]:
     return [xxhash.xxh64_intdigest(line[a:a + n], len(line) << 8 | k) for k, (a, n) in enumerate(segments(len(line), edits))]
 
 
-def sought_keys(line: str, edits: int) -> list[int]:
-    """The keys of lines of equal length, or up to ``edits`` shorter, that this line may be a copy of.
+def shifts(cuts: list[tuple[int, int]], less: int, edits: int) -> Iterator[tuple[int, int, int]]:
+    """Number, start and length of each substring that could be a segment of a line ``less`` characters shorter.
 
     If the first ``k`` segments each took an edit, segment ``k`` has moved by at
     most ``k`` places from the start, and likewise counted from the end.
     """
-    found = []
-    for less in range(edits + 1):
-        length = len(line) - less
-        for k, (a, n) in enumerate(segments(length, edits)):
-            low = max(0, a - k, a + less - (edits - k))
-            high = min(len(line) - n, a + k, a + less + (edits - k))
-            found += [xxhash.xxh64_intdigest(line[p:p + n], length << 8 | k) for p in range(low, high + 1)]
-    return found
+    for k, (a, n) in enumerate(cuts):
+        for at in range(max(0, a - k, a + less - (edits - k)), min(a + k, a + less + (edits - k)) + 1):
+            yield k, at, n
+
+
+def sought_keys(line: str, edits: int) -> list[int]:
+    """The keys of lines of equal length, or up to ``edits`` shorter, that this line may be a copy of."""
+    return [xxhash.xxh64_intdigest(line[at:at + n], len(line) - less << 8 | k) for less in range(edits + 1)
+            for k, at, n in shifts(segments(len(line) - less, edits), less, edits)]
 
 
 def parity(line: str) -> int:
@@ -111,20 +115,96 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, edits: int, shortest: in
         of_batches, f"id {kind}, line_no int, line_id binary, parity long, own array<long>, sought array<long>")
 
 
-def _subdivided(keyed: DataFrame, hot: DataFrame, edits: int) -> DataFrame:
-    """Split the lines under a hot key by their parities.
+def _texts(docs: DataFrame, text_col: str, ids: DataFrame) -> DataFrame:
+    """``line_id`` and ``line`` of the lines with the given ids."""
+    few = ids.count() <= BROADCAST_ROWS
+    return stored(docs.select(F.explode(F.split(text_col, "\n")).alias("line"))
+                  .withColumn("line_id", F.unhex(F.md5("line")))
+                  .join(F.broadcast(ids) if few else ids, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+
+
+def _remainders(rows: DataFrame, edits: int) -> DataFrame:
+    """File and look up each ``rest`` under the segments ``cuts`` of its group, and cut the segment out.
 
-    Those of near copies differ in ``2 * edits`` bits at most, so if they are
-    cut into one block more, one block is equal: hot lines are filed once per block.
+    ``key`` is the group and ``size`` the length of what is filed there. Without
+    ``cuts`` the segments are of equal length.
     """
-    cuts = [64 * k // (2 * edits + 1) for k in range(2 * edits + 2)]
-    masks = [(1 << b) - (1 << a) for a, b in zip(cuts, cuts[1:])]
-    blocks = F.array(*[F.struct(F.lit(k).alias("no"), F.col("parity").bitwiseAND(F.lit(m - (1 << 64) if m >> 63 else m).cast("long")).alias("bits"))
-                       for k, m in enumerate(masks)])
-    whole = F.array(F.struct(F.lit(-1).alias("no"), F.lit(0).cast("long").alias("bits")))
-    return keyed.join(hot, "key", "left") \
-        .select("key", "line_id", "parity", F.explode(F.when(F.col("hot"), blocks).otherwise(whole)).alias("block")) \
-        .select("key", "line_id", "parity", "block.no", "block.bits")
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 200):
+                out = []
+                for r in batch.slice(at, 200).to_pylist():
+                    rest, size = r["rest"], r["size"]
+                    sizes = [size] if size is not None else [len(rest)] if r["filed"] else range(len(rest) - edits, len(rest) + 1)
+                    for m in sizes:
+                        edges = r["cuts"] and [0, *r["cuts"], m]
+                        cuts = [(a, b - a) for a, b in zip(edges, edges[1:])] if edges else segments(m, edits)
+                        less = len(rest) - m
+                        for k, p, n in ((k, a, n) for k, (a, n) in enumerate(cuts)) if r["filed"] else shifts(cuts, less, edits):
+                            seed = m << 8 | k if r["key"] is None else xxhash.xxh64_intdigest(r["key"].to_bytes(8, "little", signed=True), k)
+                            key = xxhash.xxh64_intdigest(rest[p:p + n], seed)
+                            out.append((r["line_id"], r["parity"], r["filed"], key - (1 << 64) if key >> 63 else key, rest[:p] + rest[p + n:], m - n))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, kinds)], names)
+
+    names, kinds = ["line_id", "parity", "filed", "key", "rest", "size"], [pa.binary(), pa.int64(), pa.bool_(), pa.int64(), pa.string(), pa.int32()]
+    return rows.select(*names, "cuts").mapInArrow(of_batches, "line_id binary, parity long, filed boolean, key long, rest string, size int")
+
+
+def _group_cuts(members: DataFrame, hot: DataFrame, edits: int) -> DataFrame:
+    """``key`` and ``cuts`` of each hot group: where its segments begin, so that each has places in which the lines differ.
+
+    Groups that differ in ``edits`` places or fewer are left out: all their lines are near copies.
+    """
+    def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, cuts = [], []
+            for key, rests in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                varied = [at for at, found in enumerate(zip(*rests)) if len(set(found)) > 1]
+                if len(varied) > edits:
+                    keys.append(key)
+                    cuts.append([int(part[0]) for part in np.array_split(varied, edits + 1)[1:]])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(cuts, pa.list_(pa.int32()))], ["key", "cuts"])
+
+    sample = members.where("filed").join(hot, "key").where(F.pmod(F.xxhash64("line_id", "key"), F.col("count")) < SAMPLE)
+    return stored(sample.groupBy("key").agg(F.collect_list("rest").alias("rests")).mapInArrow(of_batches, "key long, cuts array<int>"), "group-cuts")
+
+
+def _meeting(filed: DataFrame, looking: DataFrame, edits: int) -> DataFrame:
+    """Pairs of different lines under one key whose parities allow ``edits`` edits."""
+    x, y = filed.select("key", "line_id", "parity").alias("x"), looking.select("key", "line_id", "parity").alias("y")
+    near = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * edits
+    return x.join(y, "key").where(near & (F.col("x.line_id") != F.col("y.line_id"))) \
+        .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"))
+
+
+def _hot_keys(filed: DataFrame) -> DataFrame:
+    return stored(filed.groupBy("key").count().where(F.col("count") > HOT), "hot-keys")
+
+
+def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, looking: DataFrame, hot: DataFrame, edits: int) -> DataFrame | None:
+    """The pairs under the keys ``hot``, found by comparing what the lines do not share."""
+    if hot.isEmpty():
+        return None
+    of_hot = lambda rows, is_filed: rows.join(hot, "key", "left_semi").select("line_id", "parity").distinct().withColumn("filed", F.lit(is_filed))
+    wanted = stored(of_hot(filed, True).union(of_hot(looking, False)), "hot-lines")
+    lines = wanted.join(_texts(docs, text_col, wanted.select("line_id").distinct()), "line_id") \
+        .select("line_id", "parity", "filed", F.lit(None).cast("long").alias("key"), F.col("line").alias("rest"),
+                F.lit(None).cast("int").alias("size"), F.lit(None).cast("array<int>").alias("cuts"))
+    members, pairs = stored(_remainders(lines, edits).join(hot, "key", "left_semi"), "hot-members"), None
+    while True:
+        cuts = _group_cuts(members, hot, edits)
+        alike = members.join(cuts, "key", "left_anti")
+        met = _meeting(alike.where("filed"), alike.where("NOT filed"), edits)
+        if cuts.isEmpty():
+            return stored((pairs.union(met) if pairs else met).distinct(), "hot-pairs")
+        smaller = stored(_remainders(members.join(cuts, "key"), edits), "remainders")
+        hot = _hot_keys(smaller.where("filed"))
+        cold = smaller.join(hot, "key", "left_anti")
+        met = met.union(_meeting(cold.where("filed"), cold.where("NOT filed"), edits))
+        pairs = stored((pairs.union(met) if pairs else met).distinct(), "hot-pairs")
+        if hot.isEmpty():
+            return pairs
+        members = stored(smaller.join(hot, "key", "left_semi"), "hot-members")
 
 
 def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) -> DataFrame:
@@ -134,17 +214,11 @@ def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) ->
     """
     filed = lines.select("line_id", "parity", F.explode("own").alias("key"))
     looking = lines.select("line_id", "parity", F.explode(F.array_distinct("sought")).alias("key"))
-    hot = stored(filed.groupBy("key").count().where(F.col("count") > HOT).select("key", F.lit(True).alias("hot")), "hot-keys")
-    x, y = _subdivided(filed, hot, edits).alias("x"), _subdivided(looking, hot, edits).alias("y")
-    near = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * edits
-    pairs = stored(x.join(y, ["key", "no", "bits"]).where(near & (F.col("x.line_id") != F.col("y.line_id")))
-                   .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"))
-                   .distinct(), "line-pairs")
-    ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids")
-    few = ids.count() <= BROADCAST_ROWS
-    texts = stored(docs.select(F.explode(F.split(text_col, "\n")).alias("line"))
-                   .withColumn("line_id", F.unhex(F.md5("line")))
-                   .join(F.broadcast(ids) if few else ids, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+    hot = _hot_keys(filed)
+    met = _meeting(filed.join(hot, "key", "left_anti"), looking, edits)
+    in_hot = _meeting_in_hot_groups(docs, text_col, filed, looking, hot, edits)
+    pairs = stored((met.union(in_hot) if in_hot else met).distinct(), "line-pairs")
+    texts = _texts(docs, text_col, stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids"))
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -61,6 +61,23 @@ def test_repeats_equal_a_comparison_of_all_lines(spark, monkeypatch, edits, hot)
     assert len(want) > 20 and got == want
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_lines_of_one_template_are_not_all_paired(spark, monkeypatch, edits):
+    rng, sizes = random.Random(1), {}
+    lines = [f"request {rng.randrange(10**12):012} was answered by the second server" for _ in range(1500)]
+    lines.append(lines[0].replace("second", "secnd"))
+
+    def counted(df, name, store=line_dedup.stored):
+        out = store(df, name)
+        sizes[name] = max(sizes.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    found = line_dedup.repeated_lines(documents(spark, lines), edits=edits).collect()
+    assert [(r.id, r.repeats[0].first_id) for r in found] == [(1500, 0)]
+    assert sizes["line-pairs"] < 10 * len(lines)
+
+
 def test_first_lines_stay_and_emptied_documents_go(spark):
     a, b, c = (prose(s, 12) for s in range(3))
     rows = [f"{a}\nshort\n{b}", None, "", f"{b}\nshort\n{c}\n{c}", f"{a}\n{b}", f"{a}.\n", f"new {c}"]
