@@ -51,9 +51,13 @@ def shifts(cuts: list[tuple[int, int]], less: int, edits: int) -> Iterator[tuple
 
 
 def sought_keys(line: str, edits: int) -> list[int]:
-    """The keys of lines of equal length, or up to ``edits`` shorter, that this line may be a copy of."""
-    return [xxhash.xxh64_intdigest(line[at:at + n], len(line) - less << 8 | k) for less in range(edits + 1)
-            for k, at, n in shifts(segments(len(line) - less, edits), less, edits)]
+    """The keys, besides its own, of lines of equal length or up to ``edits`` shorter that this line may be a copy of."""
+    found = []
+    for less in range(edits + 1):
+        cuts = segments(len(line) - less, edits)
+        found += [xxhash.xxh64_intdigest(line[at:at + n], len(line) - less << 8 | k)
+                  for k, at, n in shifts(cuts, less, edits) if less or at != cuts[k][0]]
+    return found
 
 
 def parity(line: str) -> int:
@@ -92,35 +96,36 @@ def within(a: str, b: str, edits: int) -> bool:
     return distance <= edits
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, edits: int, shortest: int) -> DataFrame:
-    """One row per line to judge: its document and number, ``line_id`` (a digest) and keys."""
+def _places(docs: DataFrame, id_col: str, text_col: str, shortest: int) -> DataFrame:
+    """One row per line to judge: ``id``, ``line_no`` and ``line_id``, a digest."""
+    return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")) \
+        .where(F.length("line") >= shortest).select("id", "line_no", F.unhex(F.md5("line")).alias("line_id"))
+
+
+def _lines(docs: DataFrame, text_col: str, edits: int, shortest: int) -> DataFrame:
+    """One row per different line to judge: ``line_id`` (a short digest), ``parity`` and keys."""
     signed = lambda keys: np.array(keys, "<u8").view("<i8")
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["id", "line_no", "line_id", "parity", "own", "sought"]
         for batch in batches:
             for at in range(0, len(batch), 200):
-                part = batch.slice(at, 200)
-                lines = [(k, n, x) for k, text in enumerate(part.column(1)) if text.is_valid
-                         for n, x in enumerate(text.as_py().split("\n")) if len(x) >= shortest]
+                lines = {x for text in batch.column(0).slice(at, 200) if text.is_valid for x in text.as_py().split("\n") if len(x) >= shortest}
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0).take(pa.array([k for k, _, _ in lines], pa.int64())), pa.array([n for _, n, _ in lines], pa.int32()),
-                    pa.array([hashlib.md5(x.encode()).digest() for _, _, x in lines], pa.binary()),
-                    pa.array([parity(x) for _, _, x in lines], pa.int64()),
-                    pa.array([signed(own_keys(x, edits)) for _, _, x in lines], pa.list_(pa.int64())),
-                    pa.array([signed(sought_keys(x, edits)) for _, _, x in lines], pa.list_(pa.int64()))], names)
+                    pa.array([hashlib.md5(x.encode()).digest() for x in lines], pa.binary()),
+                    pa.array([parity(x) for x in lines], pa.int64()),
+                    pa.array([signed(own_keys(x, edits)) for x in lines], pa.list_(pa.int64())),
+                    pa.array([signed(sought_keys(x, edits)) for x in lines], pa.list_(pa.int64()))], ["digest", "parity", "own", "sought"])
 
-    kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
-        of_batches, f"id {kind}, line_no int, line_id binary, parity long, own array<long>, sought array<long>")
+    return docs.select(text_col).mapInArrow(of_batches, "digest binary, parity long, own array<long>, sought array<long>") \
+        .select(F.xxhash64("digest").alias("line_id"), "parity", "own", "sought").dropDuplicates(["line_id", "parity"])
 
 
 def _texts(docs: DataFrame, text_col: str, ids: DataFrame) -> DataFrame:
-    """``line_id`` and ``line`` of the lines with the given ids."""
+    """``line_id``, ``digest`` and ``line`` of the lines with the given short digests."""
     few = ids.count() <= BROADCAST_ROWS
     return stored(docs.select(F.explode(F.split(text_col, "\n")).alias("line"))
-                  .withColumn("line_id", F.unhex(F.md5("line")))
-                  .join(F.broadcast(ids) if few else ids, "line_id", "left_semi").dropDuplicates(["line_id"]), "line-texts")
+                  .withColumn("digest", F.unhex(F.md5("line"))).withColumn("line_id", F.xxhash64("digest"))
+                  .join(F.broadcast(ids) if few else ids, "line_id", "left_semi").dropDuplicates(["digest"]), "line-texts")
 
 
 def _remainders(rows: DataFrame, edits: int) -> DataFrame:
@@ -146,8 +151,8 @@ def _remainders(rows: DataFrame, edits: int) -> DataFrame:
                             out.append((r["line_id"], r["parity"], r["filed"], key - (1 << 64) if key >> 63 else key, rest[:p] + rest[p + n:], m - n))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [()] * 6, kinds)], names)
 
-    names, kinds = ["line_id", "parity", "filed", "key", "rest", "size"], [pa.binary(), pa.int64(), pa.bool_(), pa.int64(), pa.string(), pa.int32()]
-    return rows.select(*names, "cuts").mapInArrow(of_batches, "line_id binary, parity long, filed boolean, key long, rest string, size int")
+    names, kinds = ["line_id", "parity", "filed", "key", "rest", "size"], [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.string(), pa.int32()]
+    return rows.select(*names, "cuts").mapInArrow(of_batches, "line_id long, parity long, filed boolean, key long, rest string, size int")
 
 
 def _group_cuts(members: DataFrame, hot: DataFrame, edits: int) -> DataFrame:
@@ -210,13 +215,14 @@ def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, loo
 def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) -> DataFrame:
     """Pairs ``a``, ``b`` of different lines within ``edits`` edits, each once.
 
-    ``lines`` has ``line_id``, ``parity``, ``own`` and ``sought`` of different lines.
+    ``lines`` is from :func:`_lines`. Only short digests are shuffled; the pairs found have whole ones.
     """
     filed = lines.select("line_id", "parity", F.explode("own").alias("key"))
     looking = lines.select("line_id", "parity", F.explode(F.array_distinct("sought")).alias("key"))
     hot = _hot_keys(filed)
-    met = _meeting(filed.join(hot, "key", "left_anti"), looking, edits)
-    in_hot = _meeting_in_hot_groups(docs, text_col, filed, looking, hot, edits)
+    cold = filed.join(hot, "key", "left_anti")
+    met = _meeting(cold, cold, edits).union(_meeting(cold, looking, edits))
+    in_hot = _meeting_in_hot_groups(docs, text_col, filed, looking.union(filed), hot, edits)
     pairs = stored((met.union(in_hot) if in_hot else met).distinct(), "line-pairs")
     texts = _texts(docs, text_col, stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids"))
 
@@ -225,12 +231,12 @@ def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) ->
             keep = [within(p.as_py(), q.as_py(), edits) for p, q in zip(batch.column("p"), batch.column("q"))]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(texts.select(F.col("line_id").alias("a"), F.col("line").alias("p")), "a") \
-        .join(texts.select(F.col("line_id").alias("b"), F.col("line").alias("q")), "b") \
-        .select("a", "b", "p", "q").mapInArrow(verify, "a binary, b binary")
+    return pairs.join(texts.select(F.col("line_id").alias("a"), F.col("digest").alias("c"), F.col("line").alias("p")), "a") \
+        .join(texts.select(F.col("line_id").alias("b"), F.col("digest").alias("d"), F.col("line").alias("q")), "b") \
+        .select(F.col("c").alias("a"), F.col("d").alias("b"), "p", "q").mapInArrow(verify, "a binary, b binary")
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1,
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2,
                    shortest: int = SHORTEST) -> DataFrame:
     """The lines to remove from each document, because an earlier document or line has them.
 
@@ -243,11 +249,10 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     (different lines that this one is linked to). Null texts have no lines.
     Repeated rows of a document count as one.
     """
-    lines = stored(_lines(docs, id_col, text_col, edits, shortest), "lines")
-    links = stored(line_links(docs, lines.select("line_id", "parity", "own", "sought").distinct(), text_col, edits), "line-links")
+    links = stored(line_links(docs, stored(_lines(docs, text_col, edits, shortest), "lines"), text_col, edits), "line-links")
     counts = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count("*").alias("n_links"))
     linked = stored(components(links).withColumnRenamed("vertex", "line_id").join(counts, "line_id"), "line-classes")
-    placed = lines.select("id", "line_no", "line_id").join(linked, "line_id", "left") \
+    placed = _places(docs, id_col, text_col, shortest).join(linked, "line_id", "left") \
         .select("id", "line_no", F.coalesce("root", "line_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     first = stored(placed.groupBy("root").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"), "first-lines")
@@ -256,7 +261,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "line_no", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_line"), "n_links"))).alias("repeats"))
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 1) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds; documents that add nothing go.
 
     A document that loses every judged line stays only if one of its short

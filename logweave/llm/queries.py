@@ -71,7 +71,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, the lines that an earlier document or line has too, up to one edit."""
+    """For every document, the lines that an earlier document or line has too, up to two edits."""
     docs = read_table(spark, data_dir, "documents")
     found = line_dedup.repeated_lines(docs).withColumnRenamed("id", "doc_id")
     return docs.select("doc_id").join(found, "doc_id", "left") \

@@ -78,6 +78,11 @@ def test_lines_of_one_template_are_not_all_paired(spark, monkeypatch, edits):
     assert sizes["line-pairs"] < 10 * len(lines)
 
 
+def test_lines_with_another_two_digit_number_are_repeats(spark):
+    rows = [f"{prose(1, 8)} in 14 days", f"{prose(1, 8)} in 27 days"]
+    assert [r.id for r in line_dedup.repeated_lines(documents(spark, rows)).collect()] == [1]
+
+
 def test_first_lines_stay_and_emptied_documents_go(spark):
     a, b, c = (prose(s, 12) for s in range(3))
     rows = [f"{a}\nshort\n{b}", None, "", f"{b}\nshort\n{c}\n{c}", f"{a}\n{b}", f"{a}.\n", f"new {c}"]
