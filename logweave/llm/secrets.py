@@ -1,6 +1,7 @@
 """Secret scanning: find strings that may be credentials and remove false positives.
 
-Every long string with a digit is a candidate. A random forest, trained from
+Every long string with a digit is a candidate, and so is whatever is assigned to
+a name for credentials. A random forest, trained from
 labelled findings, tells secrets from identifiers, numbers, addresses and
 placeholders by the string's shape and its surroundings. Only DataFrame
 functions and Spark's own learner are used.
@@ -23,6 +24,10 @@ KNOWN_WORD = 5              # documents that a word of the dictionary is in, at
 MOST_LABELLED = 100_000     # labelled findings that the forest is trained from
 CANDIDATE = rf"[A-Za-z0-9+/=_@.~-]{{{SHORTEST},}}"
 
+CONTEXT = 200               # characters kept on each side
+NAMED = "key|token|secret|passw|pwd|auth|credential|bearer"
+ASSIGNED = rf"(?i)((?:{NAMED})[\w.-]{{0,60}}[\"'`\])]*[:=]+>?)[\"'`]*([^\"'`\s,;&:=>]+[^\"'`\s,;&]*)"      # within a word
+
 FEATURES = ["length", "transitions", "distinct", "digits", "coverage", "in_tests", "named", "assigned", "is_quoted", "placeholder"]
 
 
@@ -33,17 +38,37 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``value``, ``quoted``, and ``before`` and ``after``, the words around it.
     Null and empty texts have none; repeated rows have theirs each.
     """
+    taken = lambda x: x.rlike("[0-9]") & x.rlike(f"^{CANDIDATE}$")
+    unquoted = lambda x: F.regexp_replace(x, "[\"'`]+$", "")
+
+    def follows(words: Column, i: Column) -> Column:
+        """Whether the words before end with a name for credentials and an assignment."""
+        last = F.get(words, i - 1)
+        return F.coalesce(last.rlike("[:=]>?$") & F.concat_ws(" ", F.get(words, i - 2), last).rlike(rf"(?i)(?:{NAMED})\S*\s?[:=]+>?$"), F.lit(False))
+
+    def values(words: Column, i: Column) -> Column:
+        """The candidates in a word, each with what stands before it there."""
+        word, pair = words[i], lambda value, head: F.struct(value.alias("value"), head.alias("head"))
+        long, gaps = F.regexp_extract_all(word, F.lit(CANDIDATE), F.lit(0)), F.split(word, CANDIDATE)
+        by_shape = F.transform(long, lambda x, k: pair(x, F.concat(F.coalesce(F.get(long, k - 1), F.lit("")), F.get(gaps, k))))
+        names, given = (F.regexp_extract_all(word, F.lit(ASSIGNED), F.lit(g)) for g in (1, 2))
+        by_name = F.transform(given, lambda x, k: pair(x, F.get(names, k)))
+        first = F.when(follows(words, i), F.regexp_extract(word, "^[\"'`(\\[{]*([^\"'`,;]+)", 1)).otherwise("")
+        return F.concat(F.filter(by_shape, lambda x: x["value"].rlike("[0-9]")),
+                        F.filter(F.concat(by_name, F.array(pair(first, F.lit("")))), lambda x: (x["value"] != "") & ~taken(x["value"])))
+
     def of_words(words: Column) -> Column:
-        spots = F.filter(F.sequence(F.lit(0), F.size(words) - 1),
-                         lambda i: (F.length(words[i]) >= SHORTEST) & words[i].rlike("[0-9]") & words[i].rlike(CANDIDATE))
-        return F.transform(spots, lambda i: F.struct(
-            i.alias("word_no"), F.regexp_extract(words[i], CANDIDATE, 0).alias("value"), words[i].rlike("[\"'`]").alias("quoted"),
-            F.array_join(F.slice(words, F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))), " ").alias("before"),
-            F.array_join(F.slice(words, i + 2, NEIGHBOURS), " ").alias("after")))
+        spots = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (
+            (F.length(words[i]) >= SHORTEST) & words[i].rlike("[0-9]") & words[i].rlike(CANDIDATE)) | words[i].rlike(ASSIGNED) | follows(words, i))
+        return F.flatten(F.transform(spots, lambda i: F.transform(values(words, i), lambda x: F.struct(
+            i.alias("word_no"), x["value"].alias("value"), words[i].rlike("[\"'`]").alias("quoted"),
+            F.right(F.array_join(F.filter(F.concat(
+                F.slice(words, F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))),
+                F.array(unquoted(x["head"]))), lambda w: w != ""), " "), F.lit(CONTEXT)).alias("before"),
+            F.left(F.array_join(F.slice(words, i + 2, NEIGHBOURS), " "), F.lit(CONTEXT)).alias("after")))))
 
     found = bind(F.split(text_col, f"[{SPACE}]+"), of_words)
-    return docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.explode(found).alias("found")) \
-        .select("id", "path", "found.*").where(F.col("value").rlike("[0-9]"))
+    return docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.explode(found).alias("found")).select("id", "path", "found.*")
 
 
 def dictionary(findings: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -80,7 +105,7 @@ def describe(findings: DataFrame, known: DataFrame) -> DataFrame:
         (F.regexp_count(value, F.lit("[0-9]")) / length).alias("digits"),
         F.coalesce(F.col("covered") / length, F.lit(0.0)).alias("coverage"),
         flag(F.col("path"), "test|example|fixture|sample|mock").alias("in_tests"),
-        flag(F.col("before"), "key|token|secret|passw|pwd|auth|credential|bearer").alias("named"),
+        flag(F.col("before"), NAMED).alias("named"),
         flag(F.col("before"), "[=:]>?[\"'`]?$").alias("assigned"), F.col("quoted").cast("double").alias("is_quoted"),
         flag(F.concat_ws(" ", "before", "value", "after"), "example|dummy|changeme|placeholder|xxxx|1234567890").alias("placeholder"))
 

@@ -26,6 +26,13 @@ def test_candidates_are_found_in_whole_texts(spark):
     assert {(r.before, r.after) for r in got if r.id == n + 3} == {("first", "'x0123456789abcdef' last"), ("first 0123456789abcdef", "last")}
 
 
+def test_every_value_in_a_word_and_short_passwords_are_candidates(spark):
+    key = "wJalrXUtnFEMIK7MDENGbPxRfiCYzz1"      # made up for the test, like the passwords
+    texts = [f'AWS_SECRET_ACCESS_KEY="{key}"', f'{{"a":"{key}","b":"{key}2"}}', 'password = "Summer2024!"', '{"password":"hunter"}', "plain words"]
+    got = secrets.find_candidates(documents(spark, texts)).collect()
+    assert sorted((r.id, r.value) for r in got) == [(0, key), (1, key), (1, f"{key}2"), (2, "Summer2024!"), (3, "hunter")]
+
+
 def test_held_out_findings_are_told_apart(spark):
     rows = [made_up(s) for s in range(400)]
     docs = documents(spark, [t for t, _ in rows]).withColumn("value", F.lit("x")).withColumn("features", F.lit(1))
