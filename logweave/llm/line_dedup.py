@@ -243,7 +243,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Lines are what ``\\n`` separates; those under ``shortest`` characters are
     not judged. Lines within ``edits`` edits are linked, and linked lines form
     a class, of which only the first line stays: the one in the document with
-    the smallest id, and there the topmost. A row per document that loses
+    the smallest id (null ids come last), and there the topmost. A row per document that loses
     lines: ``id`` and ``repeats``, an array in line order of ``line_no`` (from 0),
     ``first_id`` and ``first_line`` (where the class begins), and ``n_links``
     (different lines that this one is linked to). Null texts have no lines.
@@ -254,7 +254,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linked = stored(components(links).withColumnRenamed("vertex", "line_id").join(counts, "line_id"), "line-classes")
     placed = _places(docs, id_col, text_col, shortest).join(linked, "line_id", "left") \
         .select("id", "line_no", F.coalesce("root", "line_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    first = stored(placed.groupBy("root").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("n"))
+    first = stored(placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"), "first-lines")
     later = ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line_no") == F.col("first.line_no")))
     return placed.join(first, "root").where(later).groupBy("id").agg(F.sort_array(F.collect_set(F.struct(

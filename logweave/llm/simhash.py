@@ -99,9 +99,10 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        distance: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the one with the smallest id.
 
-    Ids are taken to be unique: of rows that repeat one, one stays, and rows
-    without an id are left out.
+    Ids are taken to be unique: of rows that repeat one, one stays. Rows
+    without an id all stay.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle, distance)
     first = groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col).distinct()
-    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(first, id_col, "left_semi").dropDuplicates([id_col]).select(docs.columns) \
+        .union(docs.where(F.col(id_col).isNull()))

@@ -99,5 +99,10 @@ def test_copies_go_with_their_short_lines_but_new_short_lines_stay(spark):
     assert kept == {0: rows[0], 3: "new\nshort", 4: "short"}
 
 
+def test_lines_of_documents_without_an_id_stay_elsewhere(spark):
+    docs = spark.createDataFrame([(None, prose(1, 12)), (1, prose(1, 12)), (2, prose(1, 12))], "doc_id long, text string")
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()} == {None, 1}
+
+
 def test_no_documents(spark):
     assert line_dedup.repeated_lines(spark.createDataFrame([], DOCS)).count() == 0

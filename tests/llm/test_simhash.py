@@ -62,3 +62,8 @@ def test_components_of_a_chain_a_star_and_odd_links(spark):
     rows = spark.createDataFrame([*chain, *star, (5, 5), (None, 3), (7, None), (1001, 999)], "x long, y long")
     got = {r.vertex: r.root for r in components(rows).collect()}
     assert got == {**{i: 100 for i in range(100, 141)}, **{i: 999 for i in range(999, 1300)}}
+
+
+def test_documents_without_an_id_stay(spark):
+    docs = spark.createDataFrame([(None, prose(1, 60)), (1, prose(2, 60)), (2, prose(2, 60))], "doc_id long, text string")
+    assert {r.doc_id for r in distinct_documents(docs).collect()} == {None, 1}
