@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from logweave.llm import contamination, language, line_dedup, packing, quality, simhash, substring_dedup, url_rules, warc
+from logweave.llm import (best_fit, contamination, language, line_dedup, packing, periodic_runs, quality, simhash, substring_dedup,
+                          token_alignment, url_rules, warc)
+from logweave.llm.batches import by_size
+from logweave.llm.storage import stored
 from logweave.session import fresh_dir
 from logweave.sources.tables import read_table
 
@@ -83,3 +89,39 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     found = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def best_fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into as few sequences of 2048 tokens as best fit finds, with a checksum of each piece's tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return best_fit.pack_best_fit(read_table(spark, data_dir, "documents"), tokenizer) \
+        .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+@F.arrow_udf(StringType())
+def groups_digest(a_ids: pa.Array, b_ids: pa.Array, steps: pa.Array) -> pa.Array:
+    """SHA-256 of each text's groups of aligned tokens; empty without tokens."""
+    whole = pa.RecordBatch.from_arrays([a_ids, b_ids, steps], ["a_ids", "b_ids", "steps"])
+    return pa.array([t and hashlib.sha256(t).hexdigest() or "" for part in by_size(whole, "steps", token_alignment.SLICE_BYTES)
+                     for t in token_alignment.group_texts(part)], pa.string())
+
+
+def tokenizer_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens correspond in each document, and how usual these pairs of tokens are in all documents."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    aligned = stored(token_alignment.align(read_table(spark, data_dir, "documents"), *files), "aligned-tokens", compression="zstd")
+    scored = token_alignment.score_alignments(aligned, stored(token_alignment.pair_counts(aligned), "token-pairs"))
+    return scored.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                         groups_digest("a_ids", "b_ids", "steps").alias("groups_sha256"))
+
+
+def run_summary(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs: their number, the longest one, and digests of all and of the text without them."""
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    found = periodic_runs.find_runs(docs.select("doc_id", "text")).withColumn("longest", longest)
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"), F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(line, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
