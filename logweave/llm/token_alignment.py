@@ -23,9 +23,9 @@ from logweave.llm.batches import by_size
 from logweave.llm.byte_tokens import ByteTokenizer
 from logweave.llm.storage import stored
 
-SLICE_BYTES = 2 << 20           # text aligned at a time
+SLICE_BYTES = 256 << 10         # text aligned at a time
 KNOWN_PAIRS = 2_000_000         # most frequent id pairs that every Python worker gets, 16 bytes each
-PENDING_PAIRS = 4_000_000       # different id pairs that a Python worker counts before it hands them on
+PENDING_PAIRS = 1_000_000       # different id pairs that a Python worker counts before it hands them on
 A_ENDS, B_ENDS, BOTH_END = 0, 1, 2
 
 
@@ -103,7 +103,7 @@ def align(docs: DataFrame, byte_file: str, piece_file: str, id_col: str = "doc_i
         for whole in batches:
             for batch in by_size(whole, "text", SLICE_BYTES):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
-                a = [tokenizers[0].ids(" " + t) if t else () for t in texts]
+                a = [tokenizers[0].ids(" " + t).tolist() if t else () for t in texts]
                 b = tokenizers[1].ids(texts)
                 for k, text in enumerate(texts):
                     plain = (" " + text).encode()
