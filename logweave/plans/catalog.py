@@ -612,6 +612,13 @@ def error_report_job(spark, data_dir):
     return spark.read.parquet(report_errors(_lines(spark, data_dir), fresh_dir(spark, "errors"))["errors"])
 
 
+def _two_batches(rows):
+    """The rows of the earlier dates as batch 0, twice, and those of the later ones as batch 1."""
+    first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
+    early = F.col("event_date") <= (first + (last - first) / 2 if first else None)
+    return (0, rows.filter(early)), (0, rows.filter(early)), (1, rows.filter(~early))
+
+
 def measurement_rollup_job(spark, data_dir):
     """Hourly totals per page and method, kept up to date batch by batch.
 
@@ -620,16 +627,87 @@ def measurement_rollup_job(spark, data_dir):
     """
     from ..session import fresh_dir
     from . import measurement_totals as M
-    rows, table = _measured(spark, data_dir), fresh_dir(spark, "totals")
-    first, last = rows.agg(F.min("event_date"), F.max("event_date")).first()
-    early = F.col("event_date") <= (first + (last - first) / 2 if first else None)
-    for batch_id, batch in ((0, rows.filter(early)), (0, rows.filter(early)), (1, rows.filter(~early))):
+    table = fresh_dir(spark, "totals")
+    for batch_id, batch in _two_batches(_measured(spark, data_dir)):
         M.add_batch(batch, table, batch_id)
     return M.read_totals(spark, table)
 
 
 def web_app_log_join(spark, data_dir):
-    """Web-server requests with the application's log events of the same request."""
+    """Web-server requests with the application's log line of the same request, each line used once."""
     from ..operators.access_logs import match_requests
-    access = T.read_table(spark, data_dir, "web_access_logs")
-    return match_requests(access, page_requests(spark, data_dir))
+    return match_requests(T.read_table(spark, data_dir, "web_access_logs"), _lines(spark, data_dir))
+
+
+def web_app_stream_join_job(spark, data_dir):
+    """Web-server requests and application log lines joined as both arrive, with the requests never logged."""
+    from ..session import fresh_dir
+    from ..streaming.request_joins import run_request_join
+    use_utc(spark)
+    streams = [T.table_stream(spark, data_dir, name) for name in ("web_access_logs", "log_lines")]
+    return run_request_join(*streams, fresh_dir(spark, "request_join"), state_partitions=state_partitions(spark))
+
+
+def silent_host_alerts(spark, data_dir):
+    """Hosts that logged nothing for over an hour, and when they resumed."""
+    from ..session import fresh_dir
+    from ..streaming.host_silence import run_silence_alerts
+    use_utc(spark)
+    return run_silence_alerts(T.table_stream(spark, data_dir, "log_lines"), fresh_dir(spark, "silence"), shuffle_partitions=state_partitions(spark))
+
+
+def client_sessions_job(spark, data_dir):
+    """Each client's web requests grouped into sessions, late requests included."""
+    from ..session import fresh_dir
+    from ..streaming.client_sessions import run_client_sessions
+    use_utc(spark)
+    return run_client_sessions(T.table_stream(spark, data_dir, "web_access_logs"), fresh_dir(spark, "sessions"), shuffle_partitions=state_partitions(spark))
+
+
+# ---- web server and long-range reports ------------------------------------------------
+
+def service_report_job(spark, data_dir):
+    """Per day and page: requests, failures, those never logged, and the time spent outside the application."""
+    from ..session import fresh_dir
+    from .service_report import write_service_report
+    table = write_service_report(T.read_table(spark, data_dir, "web_access_logs"), _lines(spark, data_dir), fresh_dir(spark, "service_report"))
+    return spark.read.parquet(table)
+
+
+def heavy_clients(spark, data_dir):
+    """Clients with an outsized share of an hour's requests."""
+    from ..operators.heavy_hitters import heavy_clients as heavy
+    use_utc(spark)
+    return heavy(T.read_table(spark, data_dir, "web_access_logs"))
+
+
+def frequent_page_paths(spark, data_dir):
+    """Page sequences that many client sessions follow."""
+    from .page_paths import frequent_paths
+    use_utc(spark)
+    return frequent_paths(T.read_table(spark, data_dir, "web_access_logs"))
+
+
+def latency_change_points(spark, data_dir):
+    """The levels that each page's daily latency went through."""
+    from .latency_levels import latency_levels
+    return latency_levels(_measured(spark, data_dir))
+
+
+def latency_percentile_rollup_job(spark, data_dir, start=None, end=None):
+    """Each page's latency percentiles, from hourly sketches that are kept up to date batch by batch.
+
+    The stored dates are taken in as two batches, the first of them twice, as after a failure.
+    """
+    from ..session import fresh_dir
+    from . import latency_sketches as K
+    table = fresh_dir(spark, "latency_sketches")
+    for batch_id, batch in _two_batches(_measured(spark, data_dir)):
+        K.add_batch(batch, table, batch_id)
+    return K.page_percentiles(spark, table, start, end)
+
+
+def message_templates(spark, data_dir):
+    """What the application log says, with the parts that vary left open, and how often."""
+    from .message_templates import mine_templates
+    return mine_templates(_lines(spark, data_dir))

@@ -503,10 +503,25 @@ SELECT host, path, line_no, event_time, class_name, msg, coalesce(trace, []) AS
        substr(list_filter(trace, lambda x: starts_with(x, 'Caused by: '))[-1], 12) AS root_cause
 FROM events LEFT JOIN traces USING (path, line_no) WHERE level = 'ERROR'"""
 
-ACCESS_MATCHES_SQL = f"""WITH {_PARSED}, access AS (
-  SELECT DISTINCT request_id, timezone('UTC', received_at) AS received_at, method, uri, duration_ms, app_host FROM web_access_logs
+ACCESS_REQUESTS = "access AS (SELECT DISTINCT * REPLACE (timezone('UTC', received_at) AS received_at) FROM web_access_logs)"
+
+_SESSIONS = f"""{ACCESS_REQUESTS}, followed AS (
+  SELECT *, coalesce(received_at - lag(received_at) OVER w >= INTERVAL 30 MINUTE, true) AS starts FROM access
+  WINDOW w AS (PARTITION BY client_ip ORDER BY received_at, request_id)
+), numbered AS (
+  SELECT *, count(*) FILTER (starts) OVER (PARTITION BY client_ip ORDER BY received_at, request_id) AS session FROM followed
+)"""
+
+CLIENT_SESSIONS_SQL = f"""WITH {_SESSIONS}
+SELECT client_ip, min(received_at) AS session_start, max(received_at) AS session_end, count(*) AS request_count,
+       count(*) FILTER (status >= 500) AS failed_count, first(uri ORDER BY received_at, request_id) AS entry_uri,
+       last(uri ORDER BY received_at, request_id) AS exit_uri
+FROM numbered GROUP BY client_ip, session"""
+
+HOST_SILENCES_SQL = f"""WITH {_PARSED}, spans AS (
+  SELECT host, log_time AS silent_since, lead(log_time) OVER (PARTITION BY host ORDER BY log_time) AS resumed_at,
+         max(log_time) OVER () AS newest
+  FROM events
 )
-SELECT request_id, min(r.event_time) AS event_time
-FROM access a LEFT JOIN requests r ON r.host = a.app_host AND upper(r.method) = upper(a.method) AND r.page = a.uri
-  AND r.event_time BETWEEN a.received_at AND a.received_at + to_milliseconds(greatest(a.duration_ms, 0))
-GROUP BY ALL"""
+SELECT host, silent_since, resumed_at, epoch_ms(coalesce(resumed_at, newest)) - epoch_ms(silent_since) AS silence_ms
+FROM spans WHERE coalesce(resumed_at, newest) - silent_since > INTERVAL 1 HOUR"""

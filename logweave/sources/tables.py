@@ -46,9 +46,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a job has stored at ``path`` so far; no rows before its first write, or if that wrote none."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether a path exists and is a folder (through Hadoop, so any scheme works)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000):
+    """A function returning a fresh stream of a stored table's rows, from the first on."""
+    table = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = lambda: spark.readStream.schema(spark.read.parquet(table).schema).option("maxFilesPerTrigger", max_files)
+    if is_directory(spark, table):
+        return lambda: reader().parquet(table)
+    return lambda: reader().option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

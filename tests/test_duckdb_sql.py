@@ -61,7 +61,8 @@ PAIRS = {
     "new_error_kinds": (lambda spark, d: C.new_error_alerts(spark, d).select("class_name", "pattern"), R.NEW_ERROR_KINDS_SQL),
     "measurement_rollup_job": (C.measurement_rollup_job, R.MEASUREMENT_TOTALS_SQL),
     "error_report_job": (C.error_report_job, R.ERROR_REPORT_SQL),
-    "web_app_log_join": (lambda spark, d: C.web_app_log_join(spark, d).select("request_id", "event_time"), R.ACCESS_MATCHES_SQL),
+    "client_sessions_job": (C.client_sessions_job, R.CLIENT_SESSIONS_SQL),
+    "silent_host_alerts": (C.silent_host_alerts, R.HOST_SILENCES_SQL),
 }
 
 # The dirty copy (nulls, repeated rows and keys) for the batch reports.
@@ -69,7 +70,7 @@ ODD = ["parsed_lines", "parsed_requests", "checked_measurements", "file_arrival_
        "event_lateness_by_host", "slowest_pages", "sql_dashboard_refresh", "latest_points",
        "point_count_status", "measurement_range_scan", "log_file_ingest_job", "raw_topic_archive",
        "measurement_load_job", "windowed_summaries_job", "late_events", "corrected_summaries_job", "new_error_kinds",
-       "measurement_rollup_job", "error_report_job", "web_app_log_join"]
+       "measurement_rollup_job", "error_report_job", "client_sessions_job", "silent_host_alerts"]
 
 
 def _check(spark, scale, name):
