@@ -97,9 +97,9 @@ def within(a: str, b: str, edits: int) -> bool:
 
 
 def _places(docs: DataFrame, id_col: str, text_col: str, shortest: int) -> DataFrame:
-    """One row per line to judge: ``id``, ``line_no`` and ``line_id``, a digest."""
+    """One row per line to judge: ``id``, ``line_no`` and ``line_id``, a digest. Lines need a character that is no white space if they may be short."""
     return docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "line")) \
-        .where(F.length("line") >= shortest).select("id", "line_no", F.unhex(F.md5("line")).alias("line_id"))
+        .where(F.length("line") >= shortest if shortest > 1 else (F.length("line") >= SHORTEST) | F.col("line").rlike(r"\S")).select("id", "line_no", F.unhex(F.md5("line")).alias("line_id"))
 
 
 def _lines(docs: DataFrame, text_col: str, edits: int, shortest: int) -> DataFrame:
@@ -155,23 +155,44 @@ def _remainders(rows: DataFrame, edits: int) -> DataFrame:
     return rows.select(*names, "cuts").mapInArrow(of_batches, "line_id long, parity long, filed boolean, key long, rest string, size int")
 
 
-def _group_cuts(members: DataFrame, hot: DataFrame, edits: int) -> DataFrame:
-    """``key`` and ``cuts`` of each hot group: where its segments begin, so that each has places in which the lines differ.
+def _group_shapes(members: DataFrame, hot: DataFrame, edits: int) -> DataFrame:
+    """How the lines of each hot group differ, judged by a sample of them.
 
-    Groups that differ in ``edits`` places or fewer are left out: all their lines are near copies.
+    ``cuts`` is where the group's segments begin, so that each has places in which
+    the lines differ. If they differ in ``edits`` places or fewer, it is null; those
+    places are in ``varied``, and ``base`` is one of the lines.
     """
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, cuts = [], []
+            rows = []
             for key, rests in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 varied = [at for at, found in enumerate(zip(*rests)) if len(set(found)) > 1]
-                if len(varied) > edits:
-                    keys.append(key)
-                    cuts.append([int(part[0]) for part in np.array_split(varied, edits + 1)[1:]])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(cuts, pa.list_(pa.int32()))], ["key", "cuts"])
+                cuts = [int(part[0]) for part in np.array_split(varied, edits + 1)[1:]] if len(varied) > edits else None
+                rows.append((key, cuts, varied if cuts is None else [], rests[0]))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 4, kinds)], ["key", "cuts", "varied", "base"])
 
+    kinds = [pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.string()]
     sample = members.where("filed").join(hot, "key").where(F.pmod(F.xxhash64("line_id", "key"), F.col("count")) < SAMPLE)
-    return stored(sample.groupBy("key").agg(F.collect_list("rest").alias("rests")).mapInArrow(of_batches, "key long, cuts array<int>"), "group-cuts")
+    return stored(sample.groupBy("key").agg(F.collect_list("rest").alias("rests"))
+                  .mapInArrow(of_batches, "key long, cuts array<int>, varied array<int>, base string"), "group-shapes")
+
+
+def _meeting_alike(members: DataFrame, shapes: DataFrame, edits: int) -> DataFrame:
+    """Pairs in groups whose lines, or nearly all of them, differ in ``edits`` places or fewer.
+
+    Lines that equal each other in all other places are within the limit, so each is
+    paired with the first of them only, which puts them in one class. The few that
+    differ elsewhere are compared with all.
+    """
+    hidden = lambda text: F.aggregate("varied", text, lambda t, at: F.overlay(t, F.lit("\0"), at + 1, F.lit(1)))
+    same = F.col("filed") & (F.length("rest") == F.length("base")) & (hidden(F.col("rest")) == hidden(F.col("base")))
+    marked = stored(members.join(shapes, "key", "left").where("cuts IS NULL")
+                    .select("key", "line_id", "parity", "filed", F.coalesce(same, F.lit(False)).alias("same")), "alike-lines")
+    alike, looking = marked.where("same"), marked.where("NOT filed")
+    odd = looking.join(alike.select("key", "line_id"), ["key", "line_id"], "left_anti")
+    first = alike.groupBy("key").agg(F.min("line_id").alias("a"))
+    return alike.join(first, "key").where("a != line_id").select("a", F.col("line_id").alias("b")) \
+        .union(_meeting(marked.where("filed AND NOT same"), looking, edits)).union(_meeting(alike, odd, edits))
 
 
 def _meeting(filed: DataFrame, looking: DataFrame, edits: int) -> DataFrame:
@@ -197,9 +218,8 @@ def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, loo
                 F.lit(None).cast("int").alias("size"), F.lit(None).cast("array<int>").alias("cuts"))
     members, pairs = stored(_remainders(lines, edits).join(hot, "key", "left_semi"), "hot-members"), None
     while True:
-        cuts = _group_cuts(members, hot, edits)
-        alike = members.join(cuts, "key", "left_anti")
-        met = _meeting(alike.where("filed"), alike.where("NOT filed"), edits)
+        shapes = _group_shapes(members, hot, edits)
+        cuts, met = shapes.where("cuts IS NOT NULL").select("key", "cuts"), _meeting_alike(members, shapes, edits)
         if cuts.isEmpty():
             return stored((pairs.union(met) if pairs else met).distinct(), "hot-pairs")
         smaller = stored(_remainders(members.join(cuts, "key"), edits), "remainders")
@@ -213,9 +233,9 @@ def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, loo
 
 
 def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of different lines within ``edits`` edits, each once.
+    """Pairs ``a``, ``b`` of different lines within ``edits`` edits, each once: enough to join all such lines into classes.
 
-    ``lines`` is from :func:`_lines`. Only short digests are shuffled; the pairs found have whole ones.
+    Of many near copies of one line, not every pair is listed. ``lines`` is from :func:`_lines`. Only short digests are shuffled; the pairs found have whole ones.
     """
     filed = lines.select("line_id", "parity", F.explode("own").alias("key"))
     looking = lines.select("line_id", "parity", F.explode(F.array_distinct("sought")).alias("key"))
@@ -237,45 +257,46 @@ def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) ->
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2,
-                   shortest: int = SHORTEST) -> DataFrame:
+                   shortest: int = SHORTEST, exact_from: int = 1) -> DataFrame:
     """The lines to remove from each document, because an earlier document or line has them.
 
-    Lines are what ``\\n`` separates; those under ``shortest`` characters are
-    not judged. Lines within ``edits`` edits are linked, and linked lines form
-    a class, of which only the first line stays: the one in the document with
-    the smallest id (null ids come last), and there the topmost. A row per document that loses
-    lines: ``id`` and ``repeats``, an array in line order of ``line_no`` (from 0),
-    ``first_id`` and ``first_line`` (where the class begins), and ``n_links``
-    (different lines that this one is linked to). Null texts have no lines.
-    Repeated rows of a document count as one.
+    Lines are what ``\\n`` separates. Those of ``shortest`` characters or more that
+    lie within ``edits`` edits are linked, and linked lines form a class; shorter
+    ones only with their exact copies, from ``exact_from`` characters on. Of a class
+    only the first line stays: the one in the document with the smallest id (null
+    ids come last), and there the topmost. A row per document that loses lines:
+    ``id`` and ``repeats``, an array in line order of ``line_no`` (from 0),
+    ``first_id`` and ``first_line`` (where the class begins), and ``n_lines`` (the
+    different lines of the class). Null texts have no lines. Repeated rows of a
+    document count as one.
     """
     links = stored(line_links(docs, stored(_lines(docs, text_col, edits, shortest), "lines"), text_col, edits), "line-links")
-    counts = links.select(F.explode(F.array("a", "b")).alias("line_id")).groupBy("line_id").agg(F.count("*").alias("n_links"))
-    linked = stored(components(links).withColumnRenamed("vertex", "line_id").join(counts, "line_id"), "line-classes")
-    placed = _places(docs, id_col, text_col, shortest).join(linked, "line_id", "left") \
-        .select("id", "line_no", F.coalesce("root", "line_id").alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = stored(components(links).withColumnRenamed("vertex", "line_id"), "line-classes")
+    linked = classes.join(classes.groupBy("root").agg(F.count("*").alias("n_lines")), "root")
+    placed = _places(docs, id_col, text_col, exact_from).join(linked, "line_id", "left") \
+        .select("id", "line_no", F.coalesce("root", "line_id").alias("root"), F.coalesce("n_lines", F.lit(1)).alias("n_lines"))
     first = stored(placed.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "line_no")).alias("first"), F.count("*").alias("n"))
                    .where("n > 1").drop("n"), "first-lines")
     later = ~(F.col("id").eqNullSafe(F.col("first.id")) & (F.col("line_no") == F.col("first.line_no")))
     return placed.join(first, "root").where(later).groupBy("id").agg(F.sort_array(F.collect_set(F.struct(
-        "line_no", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_line"), "n_links"))).alias("repeats"))
+        "line_no", F.col("first.id").alias("first_id"), F.col("first.line_no").alias("first_line"), "n_lines"))).alias("repeats"))
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2) -> DataFrame:
-    """``docs`` without the lines that :func:`repeated_lines` finds; documents that add nothing go.
+    """``docs`` without the long lines that :func:`repeated_lines` finds; documents that add nothing go.
 
     A document that loses every judged line stays only if one of its short
     lines is in no document with a smaller id. The other columns stay as they are.
     """
-    found = repeated_lines(docs, id_col, text_col, edits).select(F.col("id").alias(id_col), F.col("repeats.line_no").alias("__repeats"))
-    short = docs.select(F.col(id_col), F.explode(F.split(text_col, "\n")).alias("line")) \
+    found = repeated_lines(docs, id_col, text_col, edits, exact_from=SHORTEST).select(F.col("id").alias("__id"), F.col("repeats.line_no").alias("repeats"))
+    short = docs.select(F.col(id_col).alias("id"), F.explode(F.split(text_col, "\n")).alias("line")) \
         .where((F.length("line") < SHORTEST) & F.col("line").rlike(r"\S"))
-    new = stored(short.groupBy(F.md5("line")).agg(F.min(id_col).alias(id_col)).select(id_col).distinct(), "new-short-lines") \
-        .withColumn("__new", F.lit(True))
-    lines = F.split(text_col, "\n")
-    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__repeats"))
-    text = F.when(F.col("__repeats").isNull(), F.col(text_col)) \
-        .otherwise(F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n"))
-    judged = F.exists(lines, lambda x: (F.length(x) >= SHORTEST) & x.rlike(r"\S"))
-    return docs.join(found, id_col, "left").join(new, id_col, "left").withColumn(text_col, text) \
-        .where(F.col("__repeats").isNull() | F.col("__new") | judged).select(docs.columns)
+    new = stored(short.groupBy(F.md5("line")).agg(F.min("id").alias("__id")).select("__id").distinct(), "new-short-lines").withColumn("new", F.lit(True))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("__id"), F.col(text_col).alias("text")) \
+        .join(found, "__id", "left").join(new, "__id", "left")
+    lines = F.split("text", "\n")
+    rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats"))
+    text = F.when(F.col("repeats").isNull(), F.col("text")).otherwise(F.array_join(F.transform(rest, lambda k: F.get(lines, k)), "\n"))
+    judged = F.exists(F.split("kept", "\n"), lambda x: (F.length(x) >= SHORTEST) & x.rlike(r"\S"))
+    return rows.withColumn("kept", text).where(F.col("repeats").isNull() | F.col("new") | judged) \
+        .select(*[F.col("kept").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])

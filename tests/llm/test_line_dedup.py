@@ -33,21 +33,23 @@ def texts(edits):
 
 
 def expected(rows, edits):
-    """Class and links of every line by comparing all pairs."""
-    places = [(i, n, x) for i, t in enumerate(rows) if t is not None for n, x in enumerate(t.split("\n")) if len(x) >= 20]
+    """Class and class size of every repeated line by comparing all pairs; short lines only equal their copies."""
+    places = [(i, n, x) for i, t in enumerate(rows) if t is not None for n, x in enumerate(t.split("\n"))
+              if len(x) >= 20 or x.strip(" \t\x0b\f\r")]
     lines = sorted({x for _, _, x in places})
-    near = {x: [y for y in lines if x != y and abs(len(x) - len(y)) <= edits and distance(x, y) <= edits] for x in lines}
-    removed, root = {}, {}
+    near = {x: [y for y in lines if x != y and len(x) >= 20 <= len(y) and abs(len(x) - len(y)) <= edits and distance(x, y) <= edits] for x in lines}
+    removed, root, size = {}, {}, {}
     for i, n, x in places:
         if x not in root:
             todo = [x]
             while todo:
                 if (y := todo.pop()) not in root:
                     root[y] = (i, n)
+                    size[i, n] = size.get((i, n), 0) + 1
                     todo += near[y]
         if root[x] != (i, n):
-            removed.setdefault(i, []).append((n, *root[x], len(near[x])))
-    return removed
+            removed.setdefault(i, []).append((n, *root[x], x))
+    return {i: [(n, a, b, size[a, b]) for n, a, b, _ in found] for i, found in removed.items()}
 
 
 @pytest.mark.parametrize("edits, hot", [(0, 200), (1, 200), (1, 2), (2, 2), (3, 200)])
@@ -78,6 +80,24 @@ def test_lines_of_one_template_are_not_all_paired(spark, monkeypatch, edits):
     assert sizes["line-pairs"] < 10 * len(lines)
 
 
+@pytest.mark.parametrize("varied", [1, 2])
+def test_near_copies_are_paired_in_proportion(spark, monkeypatch, varied):
+    sizes = {}
+
+    def counted(df, name, store=line_dedup.stored):
+        out = store(df, name)
+        sizes[name] = sizes.get(name, 0) + out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    letters = [chr(0x4E00 + k) for k in range(1200)]
+    lines = [f"the offer {a if varied == 1 else a + letters[-k]} ends on the last day of this month" for k, a in enumerate(letters)]
+    lines += ["the offer 一 ends on the last day of that month", "the offer ends on the last day of this month", "the offer 一 ends on the last day of his moon"]
+    found, alike = line_dedup.repeated_lines(documents(spark, lines)).collect(), 1202 if varied == 1 else 1200
+    assert sorted(r.id for r in found) == list(range(1, alike)) and found[0].repeats[0].n_lines == alike
+    assert sizes["line-pairs"] < 8 * len(lines) and sizes["hot-pairs"] < 30 * len(lines)
+
+
 def test_lines_with_another_two_digit_number_are_repeats(spark):
     rows = [f"{prose(1, 8)} in 14 days", f"{prose(1, 8)} in 27 days"]
     assert [r.id for r in line_dedup.repeated_lines(documents(spark, rows)).collect()] == [1]
