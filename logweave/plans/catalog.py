@@ -24,6 +24,8 @@ from . import dashboards as D
 from . import point_dashboards as PD
 
 SERIES_INTERVAL = "1 hour"
+EVENT_SCHEMA = ("host string, path string, line_no bigint, log_time timestamp, event_time timestamp, level string, pid string, thread string, "
+                "class_name string, msg string")
 # Offsets of the dashboards' default ranges before "now", in days.
 SQL_RANGE_DAYS = (40, 20)
 POINT_RANGE_DAYS = (40, 30)
@@ -216,9 +218,9 @@ def slowest_pages(spark, data_dir, now=None):
 
 
 def latency_series(spark, data_dir, now=None):
-    """Average duration per hour, empty hours carrying the previous value."""
+    """Average duration per hour in order of time, empty hours carrying the previous value."""
     start, end = sql_range(spark, data_dir, now)
-    return D.latency_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL)
+    return D.order_series(D.latency_series(_measured(spark, data_dir), start, end, SERIES_INTERVAL))
 
 
 def request_count_series(spark, data_dir, now=None):
@@ -375,7 +377,7 @@ def log_file_ingest_job(spark, data_dir):
     from ..session import fresh_dir
     from .batch_jobs import ingest_log_files
     paths = ingest_log_files(_lines(spark, data_dir), fresh_dir(spark, "ingest"))
-    return spark.read.parquet(paths["events"]).drop("event_date")
+    return T.stored_rows(spark, paths["events"], EVENT_SCHEMA)
 
 
 def log_replay_backfill(spark, data_dir, partitions: int = 8):
@@ -423,8 +425,8 @@ def raw_topic_archive(spark, data_dir):
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
                    topic_jobs.archive_writer(f"{out}/records"),
                    shuffle_partitions=state_partitions(spark))
-    return spark.read.parquet(f"{out}/records").select(
-        "topic", "partition", "offset", "key", "value", "timestamp", "record_date")
+    return T.stored_rows(spark, f"{out}/records", "topic string, partition int, offset bigint, key string, value string, "
+                                                  "timestamp timestamp, record_date date")
 
 
 def error_event_routing(spark, data_dir):
@@ -433,7 +435,7 @@ def error_event_routing(spark, data_dir):
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "error_routing")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
-                   topic_jobs.error_router(f"{out}/alerts"),
+                   topic_jobs.error_router(f"{out}/alerts", send=topic_jobs.folder_publisher(f"{out}/topic", "shop.alerts.errors", topic_jobs.SOURCE)),
                    shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/alerts")
 
@@ -441,13 +443,13 @@ def error_event_routing(spark, data_dir):
 def measurement_load_job(spark, data_dir):
     """Topic -> checked measurement rows appended to the date-partitioned table."""
     from ..session import fresh_dir
+    from ..sources.measurements import read_measurements
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "measurement_load")
     topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint",
                    topic_jobs.measurement_loader(f"{out}/measurements", f"{out}/rejects"),
                    shuffle_partitions=state_partitions(spark))
-    return spark.read.parquet(f"{out}/measurements").select(
-        "event_time", "page", "method", "duration", "event_date")
+    return read_measurements(spark, f"{out}/measurements")
 
 
 def point_export_job(spark, data_dir):
@@ -565,7 +567,8 @@ def new_error_alerts(spark, data_dir):
     from ..session import fresh_dir
     from ..streaming import topic_jobs
     out = fresh_dir(spark, "new_errors")
-    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint", topic_jobs.new_error_alerter(f"{out}/alerts"),
+    send = topic_jobs.folder_publisher(f"{out}/topic", "shop.alerts.new_errors", ["class_name", "pattern"])
+    topic_jobs.run(topic_stream(spark, data_dir)(), f"{out}/_checkpoint", topic_jobs.new_error_alerter(f"{out}/alerts", send),
                    shuffle_partitions=state_partitions(spark))
     return spark.read.parquet(f"{out}/alerts")
 
@@ -584,23 +587,19 @@ def corrected_summaries_job(spark, data_dir):
     from ..session import fresh_dir
     from ..streaming import deliveries
     table = deliveries.run_corrected_summaries(topic_stream(spark, data_dir), fresh_dir(spark, "corrected"))
-    return spark.read.parquet(table).drop("event_date")
+    return T.stored_rows(spark, table, deliveries.SUMMARY_SCHEMA).drop("event_date")
 
 
 def alert_topics_job(spark, data_dir):
     """Errors, error spikes and latency anomalies from one read of the topic, each as its alert topic gets it."""
     from ..session import fresh_dir
-    from ..sources.tables import path_exists
-    from ..streaming.alert_topics import run_alert_topics
-    from ..streaming.console import json_line
-    paths = run_alert_topics(topic_stream(spark, data_dir), fresh_dir(spark, "alert_topics"),
-                             state_partitions=state_partitions(spark))
-    out = spark.createDataFrame([], "alert_topic string, value string")
-    for name, path in paths.items():
-        if path_exists(spark, path):
-            alerts = spark.read.parquet(path)
-            out = out.unionByName(alerts.select(F.lit(name).alias("alert_topic"), json_line(alerts).alias("value")))
-    return out
+    from ..streaming.alert_topics import ALERT_TOPICS, run_alert_topics
+    from ..streaming.topic_jobs import folder_publisher
+    out = fresh_dir(spark, "alert_topics")
+    send = {name: folder_publisher(f"{out}/topics/{name}", f"shop.alerts.{name}", key) for name, key in ALERT_TOPICS.items()}
+    run_alert_topics(topic_stream(spark, data_dir), out, send=send, state_partitions=state_partitions(spark))
+    topics = [T.stored_rows(spark, f"{out}/topics/{name}", "value string").select(F.lit(name).alias("alert_topic"), "value") for name in ALERT_TOPICS]
+    return topics[0].unionByName(topics[1]).unionByName(topics[2])
 
 
 # ---- jobs on stored lines and measurements -------------------------------------------

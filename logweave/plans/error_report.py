@@ -51,7 +51,8 @@ def report_errors(lines: DataFrame, out_dir: str, level: str = "ERROR") -> dict[
     heads = rows.filter("is_event").select("path", F.col("line_no").alias("head"))
     below.join(heads, ["path", "head"], "left_anti").select("path", "line_no", F.col("text").alias("value")) \
         .write.mode("overwrite").parquet(paths["orphans"])
-    traces = below.groupBy("path", F.col("head").alias("line_no")) \
+    reported = rows.filter("wanted").select("path", F.col("line_no").alias("head"))      # lines below others are not gathered
+    traces = below.join(reported, ["path", "head"], "left_semi").groupBy("path", F.col("head").alias("line_no")) \
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]).alias("trace"))
     trace = F.coalesce("trace", F.array().cast("array<string>"))
     causes = F.filter(trace, lambda x: x.startswith(CAUSE))

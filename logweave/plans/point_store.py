@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import utc_date
 from ..operators.points import latest_points
-from ..sources.tables import path_exists
+from ..sources.tables import path_exists, stored_rows
 
 DATE_COLUMN = "point_date"
+SCHEMA = "write_seq bigint, measurement string, time timestamp, tags map<string, string>, fields map<string, bigint>, point_date date"
 
 
 def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None:
@@ -27,7 +28,7 @@ def merge_point_batch(spark: SparkSession, store: str, batch: DataFrame) -> None
         # The semi-join on the partition column lets dynamic partition pruning
         # read only the dates the batch touches.
         dates = writes.select(utc_date(F.col("time")).alias(DATE_COLUMN)).distinct()
-        current = (spark.read.parquet(store).join(dates, DATE_COLUMN, "left_semi")
+        current = (stored_rows(spark, store, SCHEMA).join(dates, DATE_COLUMN, "left_semi")
                    .select("write_seq", "measurement", "time", "tags", "fields"))
         writes = current.unionByName(writes)
     merged = latest_points(writes).withColumn(DATE_COLUMN, utc_date(F.col("time")))
@@ -56,4 +57,4 @@ def write_seq_batches(points: DataFrame, batches: int) -> list[DataFrame]:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The stored points, without the partition column."""
-    return spark.read.parquet(store).drop(DATE_COLUMN)
+    return stored_rows(spark, store, SCHEMA).drop(DATE_COLUMN)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..plans.dashboards import range_scan
+from .tables import stored_rows
 
+SCHEMA = "event_time timestamp, page string, method string, duration bigint, event_date date"
 PARTITION_COLUMN = "event_date"
 
 
@@ -22,7 +24,7 @@ def write_measurements(rows: DataFrame, location: str, mode: str = "append") ->
 
 def read_measurements(spark: SparkSession, location: str, start=None, end=None) -> DataFrame:
     """Read the table; with a range, only the ``event_date`` partitions it touches."""
-    rows = spark.read.parquet(location)
+    rows = stored_rows(spark, location, SCHEMA)
     if start is None and end is None:
         return rows
     return range_scan(rows, start, end)

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import interval_micros, utc_date
 from ..sources.kafka import RECORD_KEY
-from ..sources.tables import path_exists
+from ..sources.tables import stored_rows
 from . import runner
 from .summaries import parsed_records
 
+DELIVERY_SCHEMA = "delivery bigint, newest timestamp, batch_id bigint"
+SUMMARY_SCHEMA = ("summary string, window_start timestamp, window_end timestamp, page string, event_count bigint, late_count bigint, "
+                  "min_log_time timestamp, max_log_time timestamp, min_duration bigint, max_duration bigint, event_date date")
+
 EVENT_SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, log_time timestamp, event_time timestamp, "
                 "window_end timestamp, is_request boolean, page string, duration bigint, value string, event_date date")
 
@@ -33,12 +37,16 @@ def land_events(records_stream, out_dir: str, size="5 minutes", available_now: b
     return query
 
 
-def closing_times(events: DataFrame, delivery="6 hours", delay="0 seconds") -> DataFrame:
+def newest_by_delivery(events: DataFrame, delivery="6 hours") -> DataFrame:
+    """The newest event time that each delivery brought."""
+    return events.groupBy(_delivery(delivery)).agg(F.max("event_time").alias("newest"))
+
+
+def closing_times(newest: DataFrame, delay="0 seconds") -> DataFrame:
     """Per delivery: ``closed_until``, the newest event time of all earlier ones minus ``delay``.
 
-    The window runs over one row per delivery.
+    Takes :func:`newest_by_delivery`. The window runs over one row per delivery.
     """
-    newest = events.groupBy(_delivery(delivery)).agg(F.max("event_time").alias("newest"))
     earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
     until = F.unix_micros(F.max("newest").over(earlier)) - F.lit(_micros(delay))
     return newest.select("delivery", F.timestamp_micros(until).alias("closed_until"))
@@ -67,7 +75,7 @@ def late_events(spark: SparkSession, out_dir: str, size="5 minutes", delivery="6
     """One row per landed event whose window had closed before its delivery came."""
     events = read_events(spark, out_dir)
     start = F.timestamp_micros(F.unix_micros("window_end") - F.lit(interval_micros(size)))
-    return with_lateness(events, closing_times(events, delivery, delay), delivery).filter("late") \
+    return with_lateness(events, closing_times(newest_by_delivery(events, delivery), delay), delivery).filter("late") \
         .select(*RECORD_KEY, "event_time", start.alias("window_start"), "closed_until", "value")
 
 
@@ -100,13 +108,14 @@ def run_corrected_summaries(records_stream, out_dir: str, size="5 minutes", deli
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = read_events(spark, out_dir)
-        closed_until = events.agg(F.timestamp_micros(F.unix_micros(F.max("event_time")) - F.lit(_micros(delay)))).first()[0]
+        newest_by_delivery(batch, delivery).write.mode("overwrite").parquet(f"{out_dir}/deliveries/batch_id={batch_id}")
+        known = stored_rows(spark, f"{out_dir}/deliveries", DELIVERY_SCHEMA).groupBy("delivery").agg(F.max("newest").alias("newest"))
+        closed_until = known.agg(F.timestamp_micros(F.unix_micros(F.max("newest")) - F.lit(_micros(delay)))).first()[0]
         dates = [r.event_date for r in batch.select("event_date").distinct().collect()]     # a row per day
         changed = F.col("event_date").isin(dates)
-        if path_exists(spark, table):
-            changed |= F.col("event_date") >= F.lit(spark.read.parquet(table).agg(F.max("event_date")).first()[0])
-        late = with_lateness(events.filter(changed), closing_times(events, delivery, delay), delivery)
+        last = stored_rows(spark, table, SUMMARY_SCHEMA).agg(F.max("event_date")).first()[0]
+        changed |= F.lit(last is None) | (F.col("event_date") >= F.lit(last).cast("date"))
+        late = with_lateness(read_events(spark, out_dir).filter(changed), closing_times(known, delay), delivery)
         (complete_summaries(late, closed_until, size).hint("rebalance", "event_date").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(table))
 

@@ -34,7 +34,7 @@ def _existing(batch: DataFrame, table: str, keys: list[str], group_col: str | No
     bounds = batch.groupBy(*groups).agg(*edges).collect()
     if not bounds:
         return None
-    stored = spark.read.parquet(table)
+    stored = spark.read.schema(batch.schema).parquet(table)     # a partitioned table without rows has no schema of its own
     for c in partition_by:      # a copy lies in the same partition, so others need not be read
         values = [b[f"{n}_{c}"] for b in bounds for n in ("lo", "hi") if b[f"{n}_{c}"] is not None]
         if values:

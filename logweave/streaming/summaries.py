@@ -36,8 +36,11 @@ PARSED_SCHEMA = ("topic string, partition int, offset bigint, log_time timestamp
                  "reject_reason string")
 
 
-def parsed_records(records: DataFrame, size="5 minutes", keep: tuple = ()) -> DataFrame:
-    """Each record with a value in the form of ``PARSED_SCHEMA``, parsed once; ``keep`` names further columns."""
+def parsed_records(records: DataFrame, size="5 minutes", keep: tuple = (), request_columns: tuple = ()) -> DataFrame:
+    """Each record with a value in the form of ``PARSED_SCHEMA``, parsed once.
+
+    ``keep`` names further columns of the records, ``request_columns`` those of the requests in them.
+    """
     lines = records.filter(F.col("value").isNotNull()).select(*RECORD_KEY, "value", *[c for c in keep if c != "value"])
     parsed = P.parse_logs(lines, keep_value=True).withColumnRenamed("reject_reason", "_line_reason")
     parsed = P.parse_requests(parsed.withColumn("_shaped", F.coalesce(F.col("msg").rlike(P.REQUEST_MESSAGE_SHAPE), F.lit(False))))
@@ -50,7 +53,8 @@ def parsed_records(records: DataFrame, size="5 minutes", keep: tuple = ()) -> Da
         F.when(valid, F.col("page")).alias("page"), F.when(valid, F.col("duration")).alias("duration"),
         F.when(bad_line, "line").when(bad_request, "request").alias("kind"),
         F.when(bad_line, F.col("value")).when(bad_request, F.col("msg")).alias("text"),
-        F.coalesce("_line_reason", F.when(bad_request, F.col("reject_reason"))).alias("reject_reason"), *keep)
+        F.coalesce("_line_reason", F.when(bad_request, F.col("reject_reason"))).alias("reject_reason"), *keep,
+        *[F.when(valid, F.col(c)).alias(c) for c in request_columns])
 
 
 def keyed_events(records: DataFrame, size="5 minutes") -> DataFrame:

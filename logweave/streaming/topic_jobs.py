@@ -17,8 +17,10 @@ from ..operators.points import latest_in_batch, line_protocol
 from ..operators.shaping import split_measurements, to_measurements, to_points
 from ..sources.jdbc import load_measurements_once
 from ..sources.kafka import RECORD_KEY, topic_lines
+from ..sources.tables import path_exists
 from . import runner
 from .sinks import append_new, first_deliveries
+from .summaries import parsed_records
 
 SOURCE = ["source_partition", "source_offset"]
 
@@ -68,6 +70,25 @@ def kafka_publisher(servers: str, topic: str):
     return send
 
 
+def folder_publisher(location: str, topic: str, identity: list[str], partitions: int = 8):
+    """A ``send`` function that publishes rows to a folder-backed topic, each once.
+
+    ``identity`` names the columns that tell rows apart. They are stored beside
+    the record, and rows that the topic has already, as after a failure, are left out.
+    """
+    from ..sources.kafka import write_topic_folder
+    from .console import json_line
+
+    def send(rows: DataFrame) -> None:
+        if path_exists(rows.sparkSession, location):
+            rows = rows.join(rows.sparkSession.read.schema(rows.select(identity).schema).parquet(location), identity, "left_anti")
+        value = F.col("value") if "value" in rows.columns else json_line(rows)
+        key = F.col("key") if "key" in rows.columns else F.lit(None).cast("string")
+        records = rows.select(*identity, key.alias("key"), value.alias("value"), F.pmod(F.xxhash64(*identity), F.lit(partitions)).alias("partition"))
+        write_topic_folder(records, location, topic, headers=tuple(identity))
+    return send
+
+
 def error_router(alert_table: str, level: str = "ERROR", send=None):
     """foreachBatch function: route ERROR events to an alert topic.
 
@@ -99,21 +120,14 @@ def new_error_alerter(alert_table: str, send=None):
     return write
 
 
-def measurement_rows(records: DataFrame) -> dict[str, DataFrame]:
-    """Parse a batch of records into measurement rows and rejects (with reasons)."""
-    parsed = P.parse_logs(records.filter(F.col("value").isNotNull()), keep_value=True)
-    line_rejects = P.log_rejects(parsed).select(*RECORD_KEY, F.lit("line").alias("kind"),
-                                                 F.col("value").alias("text"), "reject_reason")
-    reqs = P.parse_requests(P.request_events(P.valid_logs(parsed)))
-    request_rejects = P.request_rejects(reqs).select(*RECORD_KEY, F.lit("request").alias("kind"),
-                                                     F.col("msg").alias("text"), "reject_reason")
-    rows = to_measurements(P.valid_requests(reqs), keep=tuple(RECORD_KEY))
-    valid, bad = split_measurements(rows)
+def measurement_rows(parsed: DataFrame) -> dict[str, DataFrame]:
+    """Measurement rows and rejects (with reasons) of records that :func:`summaries.parsed_records` parsed, with ``method``."""
+    line_rejects = parsed.filter("reject_reason IS NOT NULL").select(*RECORD_KEY, "kind", "text", "reject_reason")
+    valid, bad = split_measurements(to_measurements(parsed.filter("is_request"), keep=tuple(RECORD_KEY)))
     check_rejects = bad.select(*RECORD_KEY, F.lit("measurement").alias("kind"),
                                F.to_json(F.struct("event_time", "page", "method", "duration")).alias("text"),
                                "reject_reason")
-    return {"valid": valid,
-            "rejects": line_rejects.unionByName(request_rejects).unionByName(check_rejects)}
+    return {"valid": valid, "rejects": line_rejects.unionByName(check_rejects)}
 
 
 def measurement_loader(table: str, rejects_table: str, jdbc: dict | None = None):
@@ -125,14 +139,17 @@ def measurement_loader(table: str, rejects_table: str, jdbc: dict | None = None)
     appended over JDBC, each micro-batch in one transaction that happens once.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = _distinct(batch).filter(F.col("value").isNotNull())
+        parsed = parsed_records(_distinct(batch), request_columns=("method",)).filter("is_request OR reject_reason IS NOT NULL").persist()    # parsed once
         out = measurement_rows(parsed)
         send = None
         if jdbc:
             send = lambda new: load_measurements_once(new, jdbc["url"], jdbc["table"], batch_id)
-        append_new(_sourced(out["valid"].drop("topic")), table, SOURCE, "source_offset", group_col="source_partition",
-                   partition_by=("event_date",), send=send)
-        append_new(out["rejects"], rejects_table, [*RECORD_KEY, "kind"], "offset", group_col="partition")
+        try:
+            append_new(_sourced(out["valid"].drop("topic")), table, SOURCE, "source_offset", group_col="source_partition",
+                       partition_by=("event_date",), send=send)
+            append_new(out["rejects"], rejects_table, [*RECORD_KEY, "kind"], "offset", group_col="partition")
+        finally:
+            parsed.unpersist()
     return write
 
 

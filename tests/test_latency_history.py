@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 
 from logweave.plans import latency_sketches as K
-from logweave.plans.catalog import latency_change_points, latency_percentile_rollup_job
+from logweave.plans.catalog import latency_change_points, latency_percentile_rollup_job, latency_series
 from logweave.plans.latency_levels import PENALTY, latency_levels, level_starts
 from tests.conftest import data_dir
 
@@ -89,3 +89,8 @@ def test_every_day_of_the_stored_table_is_in_one_level(spark):
     for r in got:
         counted[r.page] = counted.get(r.page, 0) + r.day_count
     assert counted == days
+
+
+def test_the_latency_series_comes_in_order_of_time(spark):
+    buckets = [r.bucket for r in latency_series(spark, data_dir("sf0.001")).collect()]
+    assert len(buckets) > 300 and buckets == sorted(buckets)
