@@ -24,9 +24,8 @@ KNOWN_WORD = 5              # documents that a word of the dictionary is in, at
 MOST_LABELLED = 100_000     # labelled findings that the forest is trained from
 CANDIDATE = rf"[A-Za-z0-9+/=_@.~-]{{{SHORTEST},}}"
 
-CONTEXT = 200               # characters kept on each side
 NAMED = "key|token|secret|passw|pwd|auth|credential|bearer"
-ASSIGNED = rf"(?i)((?:{NAMED})[\w.-]{{0,60}}[\"'`\])]*[:=]+>?)[\"'`]*([^\"'`\s,;&:=>]+[^\"'`\s,;&]*)"      # within a word
+ASSIGNED = rf"(?i)((?:{NAMED})[\w.-]*+[\"'`\])]*[:=]+>?)[\"'`]*([^\"'`\s,;&:=>]+[^\"'`\s,;&]*)"      # within a word
 
 FEATURES = ["length", "transitions", "distinct", "digits", "coverage", "in_tests", "named", "assigned", "is_quoted", "placeholder"]
 
@@ -38,7 +37,6 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``value``, ``quoted``, and ``before`` and ``after``, the words around it.
     Null and empty texts have none; repeated rows have theirs each.
     """
-    taken = lambda x: x.rlike("[0-9]") & x.rlike(f"^{CANDIDATE}$")
     unquoted = lambda x: F.regexp_replace(x, "[\"'`]+$", "")
 
     def follows(words: Column, i: Column) -> Column:
@@ -54,18 +52,19 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         names, given = (F.regexp_extract_all(word, F.lit(ASSIGNED), F.lit(g)) for g in (1, 2))
         by_name = F.transform(given, lambda x, k: pair(x, F.get(names, k)))
         first = F.when(follows(words, i), F.regexp_extract(word, "^[\"'`(\\[{]*([^\"'`,;]+)", 1)).otherwise("")
-        return F.concat(F.filter(by_shape, lambda x: x["value"].rlike("[0-9]")),
-                        F.filter(F.concat(by_name, F.array(pair(first, F.lit("")))), lambda x: (x["value"] != "") & ~taken(x["value"])))
+        own = F.filter(by_shape, lambda x: x["value"].rlike("[0-9]") & ~x["value"].rlike(ASSIGNED))
+        return bind(own, lambda own: F.concat(own, F.filter(F.concat(by_name, F.array(pair(first, F.lit("")))), lambda x: (
+            x["value"] != "") & ~F.exists(own, lambda y: y["value"] == x["value"]))))
 
     def of_words(words: Column) -> Column:
         spots = F.filter(F.sequence(F.lit(0), F.size(words) - 1), lambda i: (
             (F.length(words[i]) >= SHORTEST) & words[i].rlike("[0-9]") & words[i].rlike(CANDIDATE)) | words[i].rlike(ASSIGNED) | follows(words, i))
         return F.flatten(F.transform(spots, lambda i: F.transform(values(words, i), lambda x: F.struct(
             i.alias("word_no"), x["value"].alias("value"), words[i].rlike("[\"'`]").alias("quoted"),
-            F.right(F.array_join(F.filter(F.concat(
+            F.array_join(F.filter(F.concat(
                 F.slice(words, F.greatest(i - NEIGHBOURS + 1, F.lit(1)), F.least(i, F.lit(NEIGHBOURS))),
-                F.array(unquoted(x["head"]))), lambda w: w != ""), " "), F.lit(CONTEXT)).alias("before"),
-            F.left(F.array_join(F.slice(words, i + 2, NEIGHBOURS), " "), F.lit(CONTEXT)).alias("after")))))
+                F.array(unquoted(x["head"]))), lambda w: w != ""), " ").alias("before"),
+            F.array_join(F.slice(words, i + 2, NEIGHBOURS), " ").alias("after")))))
 
     found = bind(F.split(text_col, f"[{SPACE}]+"), of_words)
     return docs.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), F.explode(found).alias("found")).select("id", "path", "found.*")
@@ -126,17 +125,25 @@ def train(labelled: DataFrame, trees: int = 30, seed: int = 1) -> RandomForestCl
 
 
 def scan(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """All candidates in ``docs`` with the forest's verdict.
+    """All candidates in ``docs`` with the forest's verdict, see :func:`judge`."""
+    found = stored(find_candidates(docs, id_col, text_col, path_col), "candidates")
+    return judge(found, labelled, docs, text_col).withColumnRenamed("id", id_col)
+
+
+def judge(found: DataFrame, labelled: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The verdict on stored candidates ``found``, by a forest that learns from ``labelled``.
 
     ``labelled`` has the columns of :func:`find_candidates` and ``is_secret``,
-    with at least one finding of either kind. Returns per candidate the id,
-    ``word_no``, ``length``, ``value_sha256`` (secrets are not repeated in
-    the result), ``probability`` and ``is_secret``. An empty table gives none.
+    with at least one finding of either kind unless there are no candidates.
+    ``docs`` are the texts that ordinary words are taken from. Returns per
+    candidate the id, ``word_no``, ``length``, ``value_sha256`` (secrets are not
+    repeated in the result), ``probability`` and ``is_secret``.
     """
-    found, labelled = stored(find_candidates(docs, id_col, text_col, path_col), "candidates"), stored(labelled, "labelled")
-    columns = found.columns
-    known = dictionary(found.union(labelled.select(columns)), docs, text_col)
+    result = ["id", "word_no", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256")]
+    if found.isEmpty():
+        return found.select(*result, F.lit(None).cast("double").alias("probability"), F.lit(None).cast("boolean").alias("is_secret"))
+    labelled = stored(labelled.select(*found.columns, "is_secret"), "labelled")
+    known = dictionary(found.union(labelled.select(found.columns)), docs, text_col)
     forest = train(describe(labelled, known))
     scored = forest.transform(_vectors(describe(found, known)))
-    return scored.select(F.col("id").alias(id_col), "word_no", F.length("value").alias("length"), F.sha2("value", 256).alias("value_sha256"),
-                         vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret"))
+    return scored.select(*result, vector_to_array("probability")[1].alias("probability"), (F.col("prediction") == 1).alias("is_secret"))
