@@ -377,7 +377,7 @@ def log_file_ingest_job(spark, data_dir):
     from ..session import fresh_dir
     from .batch_jobs import ingest_log_files
     paths = ingest_log_files(_lines(spark, data_dir), fresh_dir(spark, "ingest"))
-    return T.stored_rows(spark, paths["events"], EVENT_SCHEMA)
+    return T.stored_rows(spark, paths["events"], EVENT_SCHEMA + ", event_date date").drop("event_date")
 
 
 def log_replay_backfill(spark, data_dir, partitions: int = 8):
