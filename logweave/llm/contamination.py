@@ -8,7 +8,6 @@ into spans of words to remove.
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
@@ -23,7 +22,8 @@ from logweave.llm.fm_index import FmIndex
 
 WINDOW = 13
 SHARD_BYTES = 16 << 20          # text indexed at a time
-BENCHMARK_BYTES = 64 << 20      # benchmark text searched in one pass
+BENCHMARK_BYTES = 16 << 20      # benchmark text searched in one pass
+SEARCHED = 1 << 16              # windows searched at a time
 
 #: Lower-cases ASCII letters; everything but digits, letters and non-ASCII bytes becomes a space.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -33,25 +33,55 @@ def split_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(WORD_BYTES).split()
 
 
+@dataclass
+class Windows:
+    """The different windows of one length, by where they first begin in the row of all words, and the items that hold each."""
+
+    begin: np.ndarray
+    cuts: np.ndarray        # where each window's items begin and end in ``holders``
+    holders: np.ndarray     # numbers of items
+
+
 @dataclass
 class Phrases:
-    """Benchmark windows as rows of word numbers, by length, and the items that hold each."""
+    """Benchmark items as one row of word numbers, and their windows by length."""
 
     words: dict[bytes, int]
-    windows: dict[int, np.ndarray]
-    items: dict[int, list[list[str]]]
+    row: np.ndarray
+    items: list[str]
+    windows: dict[int, Windows]
+
+
+def window_ranks(row: np.ndarray, width: int) -> np.ndarray:
+    """Equal numbers for equal windows, from each position; made of those of half the width."""
+    rank, size = np.unique(row, return_inverse=True)[1], 1
+    while size < width:
+        step = min(size, width - size)
+        rank = np.unique(rank[:len(rank) - step] * len(row) + rank[step:], return_inverse=True)[1]
+        size += step
+    return rank
 
 
 def phrases(items: list[tuple[str, bytes]], window: int) -> Phrases:
     words: dict[bytes, int] = {}
-    holders: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-    for item, text in items:
-        numbers = [words.setdefault(w, len(words) + 1) for w in split_words(text)]
-        width = min(window, len(numbers))
-        for k in range(len(numbers) - width + 1 if width else 0):
-            holders[width][tuple(numbers[k:k + width])].add(item)
-    return Phrases(words, {n: np.array(list(w), np.int64) for n, w in holders.items()},
-                   {n: [sorted(x) for x in w.values()] for n, w in holders.items()})
+    numbers = [np.array([words.setdefault(w, len(words) + 1) for w in split_words(text)], np.int32) for _, text in items]
+    row = np.concatenate([np.zeros(0, np.int32), *numbers])
+    sizes = np.array([len(n) for n in numbers], np.int64)
+    first, widths = np.cumsum(sizes) - sizes, np.minimum(sizes, window)
+    found = {}
+    for width in np.unique(widths[widths > 0]).tolist():
+        own = np.flatnonzero(widths == width)
+        counts = sizes[own] - width + 1
+        item = np.repeat(own, counts)
+        begin = np.repeat(first[own] - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        rank = window_ranks(row, width)[begin]
+        order = np.lexsort((item, rank))
+        rank, item, begin = rank[order], item[order], begin[order]
+        new = np.concatenate(([True], rank[1:] != rank[:-1]))
+        kept = new | np.concatenate(([True], item[1:] != item[:-1]))        # an item holds a window once
+        cuts = np.append(np.flatnonzero(new[kept]), kept.sum())
+        found[width] = Windows(begin[new].astype(np.int32), cuts, item[kept].astype(np.int32))
+    return Phrases(words, row, [item for item, _ in items], found)
 
 
 def find(texts: list[bytes | None], sought: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[set[str]]]:
@@ -83,16 +113,17 @@ def find(texts: list[bytes | None], sought: Phrases) -> tuple[np.ndarray, np.nda
     index = FmIndex(row[at])
     begun, ended = [], []
     for width, windows in sought.windows.items():
-        low, high = index.search(windows)
-        count = high - low
-        which = np.repeat(np.arange(len(windows)), count)
-        rows = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
-        place = at[index.locate(rows)]
-        text_of = np.searchsorted(ends + np.arange(1, len(ends) + 1), place, side="right")
-        for doc, w in {*zip(text_of.tolist(), which.tolist())}:
-            items[doc].update(sought.items[width][w])
-        begun.append(place - text_of)               # without the separators between documents
-        ended.append(place - text_of + width)
+        for part in range(0, len(windows.begin), SEARCHED):
+            low, high = index.search(sought.row[windows.begin[part:part + SEARCHED, None] + np.arange(width)])
+            count = high - low
+            which = np.repeat(np.arange(len(count)), count) + part
+            rows = np.repeat(low - np.concatenate(([0], np.cumsum(count)[:-1])), count) + np.arange(count.sum())
+            place = at[index.locate(rows)]
+            text_of = np.searchsorted(ends + np.arange(1, len(ends) + 1), place, side="right")
+            for doc, w in {*zip(text_of.tolist(), which.tolist())}:
+                items[doc].update(sought.items[k] for k in windows.holders[windows.cuts[w]:windows.cuts[w + 1]].tolist())
+            begun.append(place - text_of)               # without the separators between documents
+            ended.append(place - text_of + width)
     return ends, np.concatenate(begun), np.concatenate(ended), items
 
 

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -43,6 +44,7 @@ def tables(spark):
 def test_hits_equal_a_direct_search(spark, monkeypatch, part_bytes, shard_bytes):
     monkeypatch.setattr(contamination, "BENCHMARK_BYTES", part_bytes)
     monkeypatch.setattr(contamination, "SHARD_BYTES", shard_bytes)
+    monkeypatch.setattr(contamination, "SEARCHED", shard_bytes // 500)
     texts, items = tables(spark)
     docs = documents(spark, texts).withColumn("spans", F.lit(1)).withColumn("item_id", F.lit(2))
     got = contamination.find_benchmark_text(docs, spark.createDataFrame(items, "item_id long, text string"))
@@ -73,3 +75,13 @@ def test_index_finds_every_occurrence():
         for phrase, low, high in zip(phrases, *index.search(phrases)):
             want = [i for i in range(len(text) - width + 1) if (text[i:i + width] == phrase).all()]
             assert sorted(index.locate(np.arange(low, high))) == want
+
+
+def test_windows_take_little_memory():
+    items = [(str(i), prose(i, 400).encode()) for i in range(600)]
+    size = sum(len(text) for _, text in items)
+    tracemalloc.start()
+    found = contamination.phrases(items, 13).windows[13]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found.begin) > 100_000 and peak < 25 * size
