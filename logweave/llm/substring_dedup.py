@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from logweave.llm.batches import by_size
 from logweave.llm.storage import stored
-from logweave.llm.suffix_cover import blocks, string_hashes
+from logweave.llm.suffix_cover import GRAM, blocks, string_hashes
 
 PIECE = 1 << 20             # bytes of a text hashed at a time
 BATCH_BYTES = 4 << 20       # text whose records are held at a time
-BUCKETS = 2                 # for each shuffle partition
+BUCKETS = 2                 # for each shuffle partition, at least
+BUCKET_BYTES = 32 << 20     # records sorted at a time, about
 BROADCAST_BYTES = 64 << 20
 
 RECORD = np.dtype([("sample", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("begin", "<i4"), ("end", "<i4")])
@@ -98,16 +99,18 @@ def _places(kind: str, records: np.ndarray) -> list[pa.Array]:
     return [pa.array([kind] * len(records), pa.string()), *(pa.array(np.ascontiguousarray(records[c])) for c in ("doc", "begin", "end"))]
 
 
-def _sort_buckets(texts: DataFrame, length: int) -> DataFrame:
+def _sort_buckets(texts: DataFrame, length: int, n_records: int) -> DataFrame:
     """Sort all records bucket by bucket; return ``repeat`` and ``open`` places.
 
     ``texts`` has ``doc``, ``text`` and ``open``: null to cut the text into
     blocks, else the blocks of which single strings are wanted. Each batch of
     texts is judged by itself first, so that text repeated in very many
     documents reaches its bucket once a batch; what that settles travels in
-    buckets of its own, with negative numbers.
+    buckets of its own, with negative numbers. ``n_records``, about as many as
+    there will be, decides the number of buckets, so that none outgrows memory.
     """
-    n_buckets = BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(BUCKETS * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                    n_records * RECORD.itemsize // BUCKET_BYTES)
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in by_size(whole, "text", BATCH_BYTES)):
@@ -173,9 +176,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
     judged = texts.where("doc IS NOT NULL")
     opened = F.lit(None).cast("array<struct<begin:int,end:int>>").alias("open")
-    places = stored(_sort_buckets(judged.select("doc", "text", opened), length), "suffix-blocks")
+    n_bytes = judged.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_blocks = 2 * n_bytes // max(length - GRAM + 2, 2)         # the smallest of so many hashes changes about as often
+    places = stored(_sort_buckets(judged.select("doc", "text", opened), length, n_blocks), "suffix-blocks")
     open_ = stored(_by_document(places.where("kind = 'open'"), 0), "open-blocks")
-    single = _sort_buckets(judged.join(_small(open_), "doc").select("doc", "text", F.col("spans").alias("open")), length)
+    n_open = open_.agg(F.sum(F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"]))).first()[0] or 0
+    single = _sort_buckets(judged.join(_small(open_), "doc").select("doc", "text", F.col("spans").alias("open")), length, n_open)
     spans = stored(_by_document(places.where("kind = 'repeat'").union(single.where("kind = 'repeat'")), length - 1), "repeated-spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

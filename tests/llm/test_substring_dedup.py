@@ -38,6 +38,7 @@ def texts():
 def test_removed_bytes_equal_a_direct_search(spark, monkeypatch, piece, broadcast):
     monkeypatch.setattr(substring_dedup, "PIECE", piece)
     monkeypatch.setattr(substring_dedup, "BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(substring_dedup, "BUCKET_BYTES", 32 * piece)
     rows = [t for t in texts() if piece > 1000 or len(t or "") < 5000]
     docs = documents(spark, rows).withColumn("spans", F.lit(1)).withColumn("doc", F.lit("x")).repartition(3)
     got = {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), bytes(r.kept)) for r in substring_dedup.remove_repeats(docs).collect()}
