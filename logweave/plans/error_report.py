@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..operators.lines import physical_lines
+from ..operators.lines import mark_copies, one_of_each
 from ..operators.parsing import parse_logs
 
 #: The form of a log time, wherever it stands in a line.
@@ -40,13 +40,13 @@ def report_errors(lines: DataFrame, out_dir: str, level: str = "ERROR") -> dict[
     """
     spark = lines.sparkSession
     paths = {name: f"{out_dir}/{name}" for name in ("parsed", "errors", "orphans")}
-    parsed = parse_logs(physical_lines(lines), keep_value=True).withColumn("continues", ~F.col("value").rlike(LOG_TIME_FORM))
+    parsed = parse_logs(mark_copies(lines), keep_value=True).withColumn("continues", ~F.col("value").rlike(LOG_TIME_FORM))
     event, wanted = F.col("reject_reason").isNull(), F.col("level") == F.lit(level)
-    narrow = parsed.select("host", "path", "line_no", "continues", event.alias("is_event"), F.coalesce(event & wanted, F.lit(False)).alias("wanted"),
+    narrow = parsed.select("host", "path", "line_no", "read_at", "copied", "continues", event.alias("is_event"), F.coalesce(event & wanted, F.lit(False)).alias("wanted"),
                            *[F.when(wanted, F.col(c)).alias(c) for c in ("event_time", "class_name", "msg")],
                            F.when(F.col("continues"), F.col("value")).alias("text"))
-    narrow.write.mode("overwrite").parquet(paths["parsed"])
-    rows = spark.read.schema(narrow.schema).parquet(paths["parsed"])
+    narrow.write.mode("overwrite").partitionBy("copied").parquet(paths["parsed"])
+    rows = one_of_each(spark.read.schema(narrow.schema).parquet(paths["parsed"]))
     below = _with_head(rows.select("path", "line_no", "continues", "text")).filter("continues")
     heads = rows.filter("is_event").select("path", F.col("line_no").alias("head"))
     below.join(heads, ["path", "head"], "left_anti").select("path", "line_no", F.col("text").alias("value")) \
