@@ -5,7 +5,8 @@ at nearly the same place. Every line is filed under its own segments and looks
 up the substrings that could be a segment of a line as long or a little shorter.
 Where many lines share a segment, the edits of near copies lie in what is left of
 them, so these remainders are compared in the same way, until the groups are small.
-Lines that meet are verified with a banded bit-parallel edit distance.
+Then only lines whose remainders are within the limit meet. All lines that meet are
+verified with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweave.llm.components import components
@@ -24,7 +25,7 @@ from logweave.llm.storage import stored
 
 SHORTEST = 20               # characters; shorter lines are alike by chance and are left alone
 BROADCAST_ROWS = 500_000    # of 16-byte line ids
-HOT = 200                   # lines under one key from which their remainders are compared
+HOT = 200                   # lines under one key from which their remainders are divided; from a tenth of it, remainders are compared
 SAMPLE = 50                 # remainders of a group that its segments are chosen from
 
 
@@ -195,16 +196,25 @@ def _meeting_alike(members: DataFrame, shapes: DataFrame, edits: int) -> DataFra
         .union(_meeting(marked.where("filed AND NOT same"), looking, edits)).union(_meeting(alike, odd, edits))
 
 
-def _meeting(filed: DataFrame, looking: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines under one key whose parities allow ``edits`` edits."""
-    x, y = filed.select("key", "line_id", "parity").alias("x"), looking.select("key", "line_id", "parity").alias("y")
+def _meeting(filed: DataFrame, looking: DataFrame, edits: int, also: Column | None = None) -> DataFrame:
+    """Pairs of different lines under one key whose parities allow ``edits`` edits; ``also`` is a further condition on ``x`` filed and ``y`` looking."""
     near = F.bit_count(F.col("x.parity").bitwiseXOR(F.col("y.parity"))) <= 2 * edits
-    return x.join(y, "key").where(near & (F.col("x.line_id") != F.col("y.line_id"))) \
+    near &= F.col("x.line_id") != F.col("y.line_id")
+    return filed.alias("x").join(looking.alias("y"), "key").where(near if also is None else near & also) \
         .select(F.least("x.line_id", "y.line_id").alias("a"), F.greatest("x.line_id", "y.line_id").alias("b"))
 
 
-def _hot_keys(filed: DataFrame) -> DataFrame:
-    return stored(filed.groupBy("key").count().where(F.col("count") > HOT), "hot-keys")
+def _meeting_remainders(rows: DataFrame, edits: int) -> DataFrame:
+    """Pairs under one key whose remainders are within ``edits`` edits.
+
+    Lines of equal length look each other up; one of the two finds is enough.
+    """
+    once = (F.length("y.rest") > F.col("y.size")) | (F.col("x.line_id") < F.col("y.line_id"))
+    return _meeting(rows.where("filed"), rows.where("NOT filed"), edits, once & (F.levenshtein("x.rest", "y.rest", edits) >= 0))
+
+
+def _hot_keys(filed: DataFrame, more_than: int) -> DataFrame:
+    return stored(filed.groupBy("key").count().where(F.col("count") > more_than), "hot-keys")
 
 
 def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, looking: DataFrame, hot: DataFrame, edits: int) -> DataFrame | None:
@@ -218,18 +228,15 @@ def _meeting_in_hot_groups(docs: DataFrame, text_col: str, filed: DataFrame, loo
                 F.lit(None).cast("int").alias("size"), F.lit(None).cast("array<int>").alias("cuts"))
     members, pairs = stored(_remainders(lines, edits).join(hot, "key", "left_semi"), "hot-members"), None
     while True:
-        shapes = _group_shapes(members, hot, edits)
-        cuts, met = shapes.where("cuts IS NOT NULL").select("key", "cuts"), _meeting_alike(members, shapes, edits)
-        if cuts.isEmpty():
+        hot = _hot_keys(members.where("filed"), HOT)
+        met = _meeting_remainders(members.join(hot, "key", "left_anti"), edits)
+        if hot.isEmpty():
             return stored((pairs.union(met) if pairs else met).distinct(), "hot-pairs")
-        smaller = stored(_remainders(members.join(cuts, "key"), edits), "remainders")
-        hot = _hot_keys(smaller.where("filed"))
-        cold = smaller.join(hot, "key", "left_anti")
-        met = met.union(_meeting(cold.where("filed"), cold.where("NOT filed"), edits))
+        members = stored(members.join(hot, "key", "left_semi"), "hot-members")
+        shapes = _group_shapes(members, hot, edits)
+        met = met.union(_meeting_alike(members, shapes, edits))
         pairs = stored((pairs.union(met) if pairs else met).distinct(), "hot-pairs")
-        if hot.isEmpty():
-            return pairs
-        members = stored(smaller.join(hot, "key", "left_semi"), "hot-members")
+        members = stored(_remainders(members.join(shapes.where("cuts IS NOT NULL").select("key", "cuts"), "key"), edits), "remainders")
 
 
 def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) -> DataFrame:
@@ -239,9 +246,9 @@ def line_links(docs: DataFrame, lines: DataFrame, text_col: str, edits: int) ->
     """
     filed = lines.select("line_id", "parity", F.explode("own").alias("key"))
     looking = lines.select("line_id", "parity", F.explode(F.array_distinct("sought")).alias("key"))
-    hot = _hot_keys(filed)
+    hot = _hot_keys(filed, HOT // 10)
     cold = filed.join(hot, "key", "left_anti")
-    met = _meeting(cold, cold, edits).union(_meeting(cold, looking, edits))
+    met = _meeting(cold, cold, edits, F.col("x.line_id") < F.col("y.line_id")).union(_meeting(cold, looking, edits))
     in_hot = _meeting_in_hot_groups(docs, text_col, filed, looking.union(filed), hot, edits)
     pairs = stored((met.union(in_hot) if in_hot else met).distinct(), "line-pairs")
     texts = _texts(docs, text_col, stored(pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct(), "line-ids"))

@@ -98,6 +98,26 @@ def test_near_copies_are_paired_in_proportion(spark, monkeypatch, varied):
     assert sizes["line-pairs"] < 8 * len(lines) and sizes["hot-pairs"] < 30 * len(lines)
 
 
+def test_lines_with_several_words_changed_are_not_paired(spark, monkeypatch):
+    """Of 401 made-up versions of a line, two are within two edits; the others share long passages only."""
+    rng, sizes, words = random.Random(4), {}, prose(1, 60).split(" ")
+
+    def counted(df, name, store=line_dedup.stored):
+        out = store(df, name)
+        sizes[name] = out.count()
+        return out
+
+    monkeypatch.setattr(line_dedup, "stored", counted)
+    lines = []
+    for k in range(400):
+        changed = set(rng.sample(range(60), 3))
+        lines.append(" ".join("".join(rng.choices("aeinorst", k=len(w))) if at in changed else w for at, w in enumerate(words)))
+    lines.append(lines[7][:50] + "é" + lines[7][51:-1])
+    found = line_dedup.repeated_lines(documents(spark, lines)).collect()
+    assert [(r.id, r.repeats[0].first_id) for r in found] == [(400, 7)]
+    assert sizes["line-pairs"] < len(lines)
+
+
 def test_lines_with_another_two_digit_number_are_repeats(spark):
     rows = [f"{prose(1, 8)} in 14 days", f"{prose(1, 8)} in 27 days"]
     assert [r.id for r in line_dedup.repeated_lines(documents(spark, rows)).collect()] == [1]
