@@ -43,3 +43,17 @@ def test_held_out_findings_are_told_apart(spark):
     right = [got[i].is_secret == rows[i][1] for i in range(250, 400)]
     assert sum(right) >= 0.97 * len(right)
     assert secrets.scan(spark.createDataFrame([], DOCS), labelled).count() == 0
+
+
+def test_frequent_words_are_counted_before_they_are_looked_up(spark, monkeypatch):
+    plans = {}
+
+    def seen(df, name, store=secrets.stored):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(secrets, "stored", seen)
+    docs = documents(spark, ["the server server"] * 5 + ["the rare word"] * 4 + [None])
+    findings = spark.createDataFrame([("server-1-rare-2-other",)], "value string")
+    assert [r.word for r in secrets.dictionary(findings, docs).collect()] == ["server"]
+    assert plans["dictionary"].index("Join") < plans["dictionary"].index("Aggregate")
