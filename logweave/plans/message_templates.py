@@ -8,16 +8,20 @@ then among what is left of several parts, so that no task gets all patterns.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.lines import latest_copies
+from ..operators.lines import mark_copies, one_of_each
 from ..operators.parsing import parse_logs
 
 OPEN = "<*>"
+VARIABLE = re.compile("(?<![^ ])[^ 0-9]*+[0-9][^ ]*")      # a word with a digit
+HELD_PATTERNS = 50_000      # a task keeps at most, but for those of one batch, before it passes them on
 PARTS = (64, 1)             # into which the patterns of as many words are divided, pass by pass
 COLUMNS = "words array<string>, event_count bigint, first_micros bigint, last_micros bigint"
 
@@ -67,22 +71,49 @@ def _merged(patterns: DataFrame, parts: int) -> DataFrame:
     return patterns.groupBy(F.size("words").alias("n"), part).applyInArrow(of_group, COLUMNS)
 
 
+def _patterns_in_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The patterns of a part of the events, a row for each; one that is rare may get several rows.
+
+    Memory follows the number of different patterns, not of events, and is bounded by ``HELD_PATTERNS``.
+    """
+    def rows() -> pa.RecordBatch:
+        split = {pattern: pattern.split(" ") for pattern in found}
+        words = [[row[0].get(k, w) for k, w in enumerate(split[pattern])] for pattern, row in found.items()]
+        return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(words, pa.list_(pa.string())),
+                                           *[pa.array([row[k] for row in found.values()], pa.int64()) for k in (1, 2, 3)]], names)
+
+    names = ["pattern", *(c.split()[0] for c in COLUMNS.split(", "))]
+    found: dict[str, list] = {}         # words that vary between patterns but not yet in this one, by place; count, first, last
+    for batch in batches:
+        for msg, micros in zip(*(column.to_pylist() for column in batch.columns)):
+            pattern = VARIABLE.sub(OPEN, msg)
+            row = found.get(pattern)
+            if row is None:
+                places = enumerate(zip(msg.split(" "), pattern.split(" ")))
+                found[pattern] = [{k: word for k, (word, shown) in places if word != shown}, 1, micros, micros]
+                continue
+            if row[0]:
+                words = msg.split(" ")
+                row[0] = {k: word for k, word in row[0].items() if words[k] == word}
+            row[1:] = row[1] + 1, min(row[2], micros), max(row[3], micros)
+        if len(found) >= HELD_PATTERNS:
+            yield rows()
+            found.clear()
+    yield rows()
+
+
 def message_patterns(events: DataFrame) -> DataFrame:
     """One row per pattern of ``msg``, its words as in ``COLUMNS``; a word with digits stays if all events have the same.
 
-    Each event counts once for its pattern and once for every word that may vary,
-    all in one aggregation.
+    The events are counted where they are read, so that only patterns are shuffled and sorted.
     """
-    words, varies = F.split("msg", " ", -1), lambda w: w.rlike("[0-9]") | (w == OPEN)
-    variable = F.filter(F.transform(words, lambda w, k: F.struct(k.alias("place"), w.alias("word"))), lambda x: varies(x["word"]))
-    whole = F.array(F.struct(F.lit(-1).alias("place"), F.lit(None).cast("string").alias("word")))
-    places = events.select(F.transform(words, lambda w: F.when(varies(w), OPEN).otherwise(w)).alias("pattern"),
-                           F.unix_micros("event_time").alias("micros"), F.explode(F.concat(whole, variable)).alias("at")) \
-        .groupBy("pattern", "at.place").agg(F.count("*").alias("n"), F.min("micros").alias("first"), F.max("micros").alias("last"),
-                                            F.min("at.word").alias("least"), F.max("at.word").alias("most"))
-    fixed = F.map_from_entries(F.collect_list(F.when(F.col("least") == F.col("most"), F.struct("place", "least"))))
-    return places.groupBy("pattern").agg(F.max("n").alias("event_count"), F.min("first").alias("first_micros"), F.max("last").alias("last_micros"), fixed.alias("fixed")) \
-        .select(F.transform("pattern", lambda w, k: F.coalesce(F.try_element_at("fixed", k), w)).alias("words"), "event_count", "first_micros", "last_micros")
+    def common(a, b):
+        return F.zip_with(a, b, lambda x, y: F.when(x == y, x).otherwise(OPEN))
+
+    return events.select("msg", F.unix_micros("event_time")).mapInArrow(_patterns_in_part, f"pattern string, {COLUMNS}") \
+        .groupBy("pattern").agg(F.collect_set("words").alias("found"), F.sum("event_count").alias("event_count"),
+                                F.min("first_micros").alias("first_micros"), F.max("last_micros").alias("last_micros")) \
+        .select(F.reduce("found", F.col("found")[0], common).alias("words"), "event_count", "first_micros", "last_micros")
 
 
 def mine_templates(lines: DataFrame) -> DataFrame:
@@ -91,8 +122,7 @@ def mine_templates(lines: DataFrame) -> DataFrame:
     Words stand between single spaces; ``<*>`` takes the place of those that
     differ. Each physical line counts once, as it was read last.
     """
-    parsed = parse_logs(lines).select("path", "line_no", "read_at", "event_time", "msg")
-    found = message_patterns(latest_copies(parsed).where("msg IS NOT NULL"))
+    found = message_patterns(parse_logs(one_of_each(mark_copies(lines))).where("msg IS NOT NULL"))
     for parts in PARTS:
         found = _merged(found, parts)
     return found.select(F.array_join("words", " ").alias("template"), "event_count", F.timestamp_micros("first_micros").alias("first_event_time"),

@@ -3,8 +3,10 @@
 import random
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
+from logweave.plans import message_templates as MT
 from logweave.plans.catalog import log_events, message_templates
 from logweave.plans.message_templates import OPEN, Templates, message_patterns, mine_templates
 from tests.conftest import data_dir
@@ -55,6 +57,22 @@ def test_patterns_keep_words_that_never_change(spark):
     assert [r.words for r in message_patterns(events).collect()] == [["at", OPEN, "of", "9"]]
 
 
+def test_only_patterns_are_shuffled_and_sorted(spark, monkeypatch):
+    """However many events a task reads, it passes on a row per pattern; more patterns than it keeps are passed on early."""
+    def batches():
+        for k in range(50):
+            yield pa.RecordBatch.from_pydict({"msg": [f"took {k} of 7 ms", "port  80 open", "<*> 1"] * 20, "micros": [k] * 60})
+
+    once = [row for batch in MT._patterns_in_part(batches()) for row in batch.to_pylist()]
+    assert [(r["words"], r["event_count"], r["first_micros"], r["last_micros"]) for r in once] == [
+        (["took", OPEN, "of", "7", "ms"], 1000, 0, 49), (["port", "", "80", "open"], 1000, 0, 49), ([OPEN, "1"], 1000, 0, 49)]
+    monkeypatch.setattr(MT, "HELD_PATTERNS", 3)
+    early = [row for batch in MT._patterns_in_part(batches()) for row in batch.to_pylist()]
+    assert len(early) == 150 and sum(r["event_count"] for r in early) == 3000
+    plan = message_patterns(spark.range(9).selectExpr("concat('took ', id) AS msg", "current_timestamp() AS event_time"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan[plan.index("MapInArrow"):]       # events are not sorted
+
+
 def test_a_new_pattern_joins_the_template_it_shares_most_with():
     found = Templates()
     for words in (["a", "b", "c", "d"], ["x", "y", "z", "d"], ["a", "b", "z", "d"], ["p", "q", "r", "s"]):
